@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import aggregates as agg
-from orderlens.operators import joins
-from orderlens.operators.dedup import distinct_rows
+from orderlens.operators import audits, checks, joins, profiles, sketches
+from orderlens.operators.dedup import dedup_report, distinct_rows
 from orderlens.operators.filters import drop_cancelled, drop_suspicious
+from orderlens.schemas import CUSTOMER_INTAKE, SOURCE_TABLES
 from orderlens.sources.tables import extract, read_table, table_row_counts
 
 
@@ -38,7 +39,8 @@ def line_total(spark: SparkSession, source) -> DataFrame:
     t = _tables(spark, source, "order_items", "products")
     items = distinct_rows(t["order_items"])
     products = distinct_rows(t["products"], ["product_id", "category", "unit_price"])
-    return joins.with_line_total(joins.join_products(items, products, ("category", "unit_price")))
+    return joins.with_line_total(joins.join_products(items, products, ("category", "unit_price"))).select(
+        "item_id", "order_id", "product_id", "quantity", "category", "unit_price", "line_total")
 
 
 def filter_cancelled(spark: SparkSession, source) -> DataFrame:
@@ -104,3 +106,129 @@ def customer_summary(spark: SparkSession, source) -> DataFrame:
     customers = read_table(spark, source, "customers")
     return agg.customer_summary(_lines(spark, source),
                                 distinct_rows(customers, ["customer_id", "customer_name", "city"]))
+
+
+# --- quality checks on the summary -------------------------------------------------
+
+def _check_report(spark: SparkSession, source, names: tuple[str, ...]) -> DataFrame:
+    chosen = tuple(c for c in checks.SUMMARY_CHECKS if c.name in names)
+    return checks.check_report(customer_summary(spark, source), chosen)
+
+
+def check_not_null(spark: SparkSession, source) -> DataFrame:
+    """Summary rows with a null customer_id, and with a null customer_name."""
+    return _check_report(spark, source, ("customer_id_not_null", "customer_name_not_null"))
+
+
+def check_revenue_positive(spark: SparkSession, source) -> DataFrame:
+    """Summary rows whose total_revenue is null, zero or negative."""
+    return _check_report(spark, source, ("total_revenue_positive",))
+
+
+def check_unique_customer(spark: SparkSession, source) -> DataFrame:
+    """Summary rows minus distinct customer ids."""
+    return _check_report(spark, source, ("customer_id_unique",))
+
+
+def check_orders_positive(spark: SparkSession, source) -> DataFrame:
+    """Summary rows whose total_orders is null, zero or negative."""
+    return _check_report(spark, source, ("total_orders_positive",))
+
+
+def validation_report(spark: SparkSession, source) -> DataFrame:
+    """The five summary checks; raises ``ValidationError`` naming every
+    failed check once the report is made."""
+    rows = checks.check_report(customer_summary(spark, source)).collect()
+    checks.raise_on_failure(rows)
+    return spark.createDataFrame(rows, "check_name string, violations bigint, passed boolean")
+
+
+# --- audits of the source tables ---------------------------------------------------
+
+def audit_not_null(spark: SparkSession, source) -> DataFrame:
+    """Nulls in every declared not-null column of the four source tables."""
+    return audits.audit_not_null(extract(spark, source))
+
+
+def audit_primary_key(spark: SparkSession, source) -> DataFrame:
+    """Null or repeated primary keys per source table."""
+    return audits.audit_primary_key(extract(spark, source))
+
+
+def audit_unique_email(spark: SparkSession, source) -> DataFrame:
+    """Email addresses held by more than one customer."""
+    return audits.audit_unique_email(read_table(spark, source, "customers"))
+
+
+def audit_foreign_key(spark: SparkSession, source) -> DataFrame:
+    """Dangling references per declared foreign key."""
+    return audits.audit_foreign_key(extract(spark, source))
+
+
+def audit_positive(spark: SparkSession, source) -> DataFrame:
+    """Non-positive prices and quantities."""
+    return audits.audit_positive(extract(spark, source, ("products", "order_items")),
+                                 {n: SOURCE_TABLES[n] for n in ("products", "order_items")})
+
+
+def audit_status_domain(spark: SparkSession, source) -> DataFrame:
+    """Order statuses outside the allowed four, with their counts."""
+    return audits.audit_status_domain(read_table(spark, source, "customer_orders"))
+
+
+def audit_type_bounds(spark: SparkSession, source) -> DataFrame:
+    """Text values longer than their declared column length, in the loaded
+    tables and the raw sign-up rows."""
+    specs = {**SOURCE_TABLES, "customer_intake": CUSTOMER_INTAKE}
+    specs = {n: s for n, s in specs.items() if s.max_lengths}
+    return audits.audit_type_bounds(extract(spark, source, tuple(specs)), specs)
+
+
+def source_audit(spark: SparkSession, source) -> DataFrame:
+    """The full data-quality report over the four source tables."""
+    return audits.source_audit(extract(spark, source))
+
+
+def quarantine_bad_rows(spark: SparkSession, source) -> DataFrame:
+    """Distinct source rows that break a declared rule, with the rules."""
+    return audits.quarantined_rows(audits.flag_rows(extract(spark, source)))
+
+
+def exact_row_dedup(spark: SparkSession, source) -> DataFrame:
+    """Rows, distinct rows and removed repeats per table."""
+    names = (*SOURCE_TABLES, "order_updates")
+    return dedup_report(extract(spark, source, names))
+
+
+def order_status_profile(spark: SparkSession, source) -> DataFrame:
+    """Distinct orders per stored status value, with their share."""
+    return profiles.status_profile(read_table(spark, source, "customer_orders"))
+
+
+def excluded_lines(spark: SparkSession, source) -> DataFrame:
+    """Order lines the analytics drop, with the reasons."""
+    t = _tables(spark, source, "customer_orders", "order_items")
+    return profiles.excluded_lines(t["customer_orders"], t["order_items"])
+
+
+def orders_without_lines(spark: SparkSession, source) -> DataFrame:
+    """Non-cancelled orders that keep no surviving line."""
+    t = _tables(spark, source, "customer_orders", "order_items", "products")
+    return profiles.orders_without_lines(t["customer_orders"], t["order_items"], t["products"])
+
+
+def revenue_reconciliation(spark: SparkSession, source) -> DataFrame:
+    """Surviving revenue against the revenue that reaches the summary."""
+    t = extract(spark, source)
+    return profiles.revenue_reconciliation(t["customers"], t["products"], t["customer_orders"],
+                                           t["order_items"])
+
+
+def approx_buyers_per_category(spark: SparkSession, source) -> DataFrame:
+    """Approximate distinct buyers per category over surviving lines."""
+    return sketches.approx_buyers_per_category(_lines(spark, source))
+
+
+def order_value_quantiles(spark: SparkSession, source) -> DataFrame:
+    """Approximate quartiles and 99th percentile of order value."""
+    return sketches.order_value_quantiles(_lines(spark, source))
