@@ -103,9 +103,7 @@ def top_category(spark: SparkSession, source) -> DataFrame:
 def customer_summary(spark: SparkSession, source) -> DataFrame:
     """The customer analytics table: one row per known customer with a
     surviving line."""
-    customers = read_table(spark, source, "customers")
-    return agg.customer_summary(_lines(spark, source),
-                                distinct_rows(customers, ["customer_id", "customer_name", "city"]))
+    return agg.customer_summary(_lines(spark, source), read_table(spark, source, "customers"))
 
 
 # --- quality checks on the summary -------------------------------------------------
