@@ -50,7 +50,7 @@ def trim_to_null(c: Column | str) -> Column:
 def parse_iso_date(c: Column | str) -> Column:
     """Trimmed ``yyyy-mm-dd`` text naming a real calendar day, else null."""
     text = trim_to_null(c)
-    return F.when(text.rlike(_ISO_DAY), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(_ISO_DAY), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def char_len(c: Column | str) -> Column:

@@ -25,11 +25,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.operators.aggregates import customer_summary
 from orderlens.operators.checks import SUMMARY_CHECKS, validate
-from orderlens.plans import queries
+from orderlens.operators.joins import surviving_lines
 from orderlens.schemas import SUMMARY_SCHEMA
 from orderlens.session import JDBC_URL_CONF, build_session, new_run_id, output_path
 from orderlens.sources.jdbc import resolve_url
+from orderlens.sources.tables import extract
 from orderlens.sources.sinks import (
     _Files,
     read_back_table,
@@ -50,6 +52,7 @@ class Targets:
     csv_path: str
     url: str | None = None
     properties: tuple[tuple[str, str], ...] = ()
+    path: str | None = None
 
     @property
     def props(self) -> dict[str, str]:
@@ -61,7 +64,8 @@ def default_targets(spark: SparkSession, table: str = DEFAULT_TABLE, csv_path: s
     """Targets from arguments, session configuration and the environment."""
     url = url or resolve_url(spark.conf.get(JDBC_URL_CONF, None))
     return Targets(table=table, url=url,
-                   csv_path=csv_path or output_path(spark, "output", f"{DEFAULT_TABLE}.csv"))
+                   csv_path=csv_path or output_path(spark, "output", f"{DEFAULT_TABLE}.csv"),
+                   path=None if url else table_location(spark, table))
 
 
 class PublishLog:
@@ -69,7 +73,7 @@ class PublishLog:
 
     def __init__(self, spark: SparkSession, targets: Targets):
         self.spark = spark
-        self.root = output_path(spark, "_publish", targets.table)
+        self.root = f"{targets.path}_publish" if targets.path else output_path(spark, "_publish", targets.table)
         self.files = _Files(spark, self.root)
 
     def staged(self, run_id: str) -> str:
@@ -96,7 +100,7 @@ class PublishLog:
 
 
 def _publish(spark: SparkSession, staged: DataFrame, targets: Targets, fail_between_writes: bool) -> None:
-    write_table(staged, targets.table, url=targets.url, properties=targets.props)
+    write_table(staged, targets.table, url=targets.url, properties=targets.props, path=targets.path)
     if fail_between_writes:
         raise RuntimeError("stopped between the table write and the CSV write")
     write_csv_file(staged, targets.csv_path, sort_by=["customer_id"])
@@ -114,6 +118,14 @@ def recover(spark: SparkSession, targets: Targets) -> str | None:
     return run_id
 
 
+def build_summary(spark: SparkSession, source) -> DataFrame:
+    """Extract the four tables with their declared schemas and build the
+    customer summary as one lazy plan."""
+    t = extract(spark, source)
+    lines = surviving_lines(t["customer_orders"], t["order_items"], t["products"])
+    return customer_summary(lines, t["customers"])
+
+
 def run_pipeline(spark: SparkSession, source, targets: Targets | None = None, *,
                  fail_between_writes: bool = False) -> dict[str, bool]:
     """Run the whole job; returns ``{check_name: passed}``."""
@@ -122,7 +134,7 @@ def run_pipeline(spark: SparkSession, source, targets: Targets | None = None, *,
     log = PublishLog(spark, targets)
     run_id = new_run_id()
     staged_path = log.staged(run_id)
-    queries.customer_summary(spark, source).write.mode("overwrite").parquet(staged_path)
+    build_summary(spark, source).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.schema(SUMMARY_SCHEMA).parquet(staged_path)
     try:
         report = validate(staged, SUMMARY_CHECKS)
@@ -138,11 +150,30 @@ def run_pipeline(spark: SparkSession, source, targets: Targets | None = None, *,
 def read_outputs(spark: SparkSession, targets: Targets) -> tuple[DataFrame, DataFrame]:
     """The analytics table and the parsed CSV file, with the summary types."""
     table = read_back_table(spark, targets.table, SUMMARY_SCHEMA, url=targets.url,
-                            properties=targets.props,
-                            path=None if targets.url else table_location(spark, targets.table))
+                            properties=targets.props, path=targets.path)
     return table, read_csv_file(spark, targets.csv_path, SUMMARY_SCHEMA)
 
 
+def compare_outputs(table: DataFrame, csv: DataFrame) -> DataFrame:
+    """One row per customer in either output: ``in_table``, ``in_csv`` and
+    ``identical`` (all seven columns equal, nulls equal to nulls; an empty
+    name or city in the CSV reads back as null)."""
+    from pyspark.sql import functions as F
+
+    def tagged(df: DataFrame, tag: str) -> DataFrame:
+        return df.select("customer_id", F.struct(*[F.col(c) for c in df.columns]).alias(tag))
+
+    both = tagged(table, "t").join(tagged(csv, "c"), "customer_id", "full_outer")
+    blank_to_null = F.struct(*[
+        (F.when(F.col(f"t.{c}") == F.lit(""), F.lit(None)).otherwise(F.col(f"t.{c}")).alias(c)
+         if c in ("customer_name", "city") else F.col(f"t.{c}").alias(c))
+        for c in SUMMARY_SCHEMA.fieldNames()])
+    return both.select("customer_id", F.col("t").isNotNull().alias("in_table"),
+                       F.col("c").isNotNull().alias("in_csv"),
+                       F.coalesce(blank_to_null.eqNullSafe(F.col("c")) & F.col("t").isNotNull()
+                                  & F.col("c").isNotNull(), F.lit(False)).alias("identical"))
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Build, check and publish the customer analytics.")
     parser.add_argument("--source", required=True,

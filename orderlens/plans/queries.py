@@ -11,11 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import aggregates as agg
-from orderlens.operators import audits, checks, joins, profiles, sketches
-from orderlens.operators.dedup import dedup_report, distinct_rows
+from orderlens.operators import audits, changes, checks, intake, joins, profiles, sketches
+from orderlens.operators.dedup import distinct_rows
 from orderlens.operators.filters import drop_cancelled, drop_suspicious
-from orderlens.schemas import CUSTOMER_INTAKE, SOURCE_TABLES
-from orderlens.sources.tables import extract, read_table, table_row_counts
+from orderlens.plans import jobs, pipeline
+from orderlens.schemas import CUSTOMER_INTAKE, SOURCE_TABLES, SUMMARY_SCHEMA
+from orderlens.sources.sinks import (
+    VersionedTable,
+    read_back_table,
+    read_csv_file,
+    write_csv_file,
+    write_table,
+)
+from orderlens.sources.tables import as_source, extract, read_table, table_row_counts
+from orderlens.streaming import intake as stream_intake
+from orderlens.streaming import order_status as stream_order_status
+from orderlens.streaming import summary as stream_summary
 
 
 def _tables(spark: SparkSession, source, *names: str) -> dict[str, DataFrame]:
@@ -183,19 +194,21 @@ def audit_type_bounds(spark: SparkSession, source) -> DataFrame:
 
 
 def source_audit(spark: SparkSession, source) -> DataFrame:
-    """The full data-quality report over the four source tables."""
-    return audits.source_audit(extract(spark, source))
+    """The full data-quality report over the four source tables, written
+    as a table and read back."""
+    return jobs.write_source_audit(spark, source)
 
 
 def quarantine_bad_rows(spark: SparkSession, source) -> DataFrame:
-    """Distinct source rows that break a declared rule, with the rules."""
-    return audits.quarantined_rows(audits.flag_rows(extract(spark, source)))
+    """Distinct source rows that break a declared rule, with the rules; the
+    clean rows and the quarantined rows are written as tables."""
+    return jobs.write_quarantine(spark, source)
 
 
 def exact_row_dedup(spark: SparkSession, source) -> DataFrame:
-    """Rows, distinct rows and removed repeats per table."""
-    names = (*SOURCE_TABLES, "order_updates")
-    return dedup_report(extract(spark, source, names))
+    """Write a copy of each table without exact repeats; report the rows,
+    distinct rows and removed repeats per table."""
+    return jobs.write_deduplicated(spark, source)
 
 
 def order_status_profile(spark: SparkSession, source) -> DataFrame:
@@ -230,3 +243,132 @@ def approx_buyers_per_category(spark: SparkSession, source) -> DataFrame:
 def order_value_quantiles(spark: SparkSession, source) -> DataFrame:
     """Approximate quartiles and 99th percentile of order value."""
     return sketches.order_value_quantiles(_lines(spark, source))
+
+
+# --- sign-up intake ------------------------------------------------------------------
+
+def typed_ingest(spark: SparkSession, source) -> DataFrame:
+    """Raw sign-up rows conformed to the customer types, with ``valid``."""
+    return intake.conform_intake(read_table(spark, source, "customer_intake"))
+
+
+def surrogate_keys(spark: SparkSession, source) -> DataFrame:
+    """Valid sign-up rows numbered 1..N in load order."""
+    return intake.number_valid_rows(typed_ingest(spark, source))
+
+
+def customer_intake_load(spark: SparkSession, source) -> DataFrame:
+    """Load sign-up rows into the store's customers table; returns each
+    intake row with its outcome and new key."""
+    return jobs.load_customer_intake(spark, source)
+
+
+# --- the order change feed ---------------------------------------------------------
+
+def order_status_merge(spark: SparkSession, source) -> DataFrame:
+    """The store's orders table after merging the change feed in place."""
+    return jobs.merge_order_status(spark, source)
+
+
+def late_order_updates(spark: SparkSession, source) -> DataFrame:
+    """Feed rows that arrived more than a day late, and whether a newer
+    change of the same order had already arrived."""
+    return changes.late_changes(read_table(spark, source, "order_updates"))
+
+
+def summary_change_set(spark: SparkSession, source) -> DataFrame:
+    """Customers whose analytics row changes when the feed is applied."""
+    t = extract(spark, source)
+    before = customer_summary(spark, source)
+    now = jobs.current_orders(spark, source)
+    after = agg.customer_summary(joins.surviving_lines(now, t["order_items"], t["products"]),
+                                 t["customers"])
+    return changes.summary_changes(before, after)
+
+
+def incremental_customer_summary(spark: SparkSession, source) -> DataFrame:
+    """The store's analytics table refreshed for the change feed, touching
+    only affected customers."""
+    return jobs.refresh_customer_summary(spark, source)
+
+
+# --- writing and publishing --------------------------------------------------------
+
+def clean_order_lines(spark: SparkSession, source) -> DataFrame:
+    """The surviving order lines written as a fact table, read back."""
+    return jobs.write_clean_order_lines(spark, source)
+
+
+def table_sink(spark: SparkSession, source) -> DataFrame:
+    """Overwrite the analytics table with the summary; returns the table."""
+    targets = _store_targets(spark, source)
+    write_table(customer_summary(spark, source), targets.table, url=targets.url,
+                properties=targets.props, path=targets.path)
+    return read_back_table(spark, targets.table, SUMMARY_SCHEMA, url=targets.url,
+                           properties=targets.props, path=targets.path)
+
+
+def csv_sink(spark: SparkSession, source) -> DataFrame:
+    """Write the summary as one CSV file; returns the file parsed back."""
+    path = jobs.store_path(spark, source, "output", "customer_analytics.csv")
+    write_csv_file(customer_summary(spark, source), path, sort_by=["customer_id"])
+    return read_csv_file(spark, path, SUMMARY_SCHEMA)
+
+
+def _store_targets(spark: SparkSession, source) -> pipeline.Targets:
+    """Publish targets inside this source's store (a JDBC table when a
+    database is configured)."""
+    base = pipeline.default_targets(
+        spark, csv_path=jobs.store_path(spark, source, "output", "customer_analytics.csv"))
+    return pipeline.Targets(table=base.table, csv_path=base.csv_path, url=base.url,
+                            properties=base.properties,
+                            path=None if base.url else jobs.store_path(spark, source, base.table))
+
+
+def customer_analytics_etl(spark: SparkSession, source) -> DataFrame:
+    """Run the whole batch job; returns the rows of the analytics table."""
+    targets = _store_targets(spark, source)
+    pipeline.run_pipeline(spark, source, targets)
+    return pipeline.read_outputs(spark, targets)[0]
+
+
+def two_sink_consistent_load(spark: SparkSession, source) -> DataFrame:
+    """Run the batch job, then compare its two outputs row by row: one row
+    per customer in either output with ``in_table``, ``in_csv`` and
+    ``identical``."""
+    targets = _store_targets(spark, source)
+    pipeline.run_pipeline(spark, source, targets)
+    return pipeline.compare_outputs(*pipeline.read_outputs(spark, targets))
+
+
+# --- streams -------------------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, source, name: str) -> tuple[str, str]:
+    return jobs.store_path(spark, source, name), jobs.store_path(spark, source, "_streams", name)
+
+
+def streaming_order_status(spark: SparkSession, source) -> DataFrame:
+    """Each order's current status, maintained from the feed read as a stream."""
+    table, checkpoint = _stream_paths(spark, source, "order_status_current")
+    feed = as_source(source)
+    stream_order_status.run_order_status_stream(spark, feed.path("order_updates"), table, checkpoint)
+    return VersionedTable(spark, table).read()
+
+
+def streaming_customer_summary(spark: SparkSession, source) -> DataFrame:
+    """The analytics table kept current from order lines read as a stream."""
+    t = extract(spark, source)
+    table, checkpoint = _stream_paths(spark, source, "customer_analytics_streaming")
+    stream_summary.run_summary_stream(
+        spark, as_source(source).path("order_items"), t["customer_orders"], t["products"],
+        t["customers"], table, jobs.store_path(spark, source, "streamed_lines"), checkpoint)
+    return VersionedTable(spark, table).read(SUMMARY_SCHEMA)
+
+
+def streaming_intake_load(spark: SparkSession, source) -> DataFrame:
+    """Sign-up rows loaded continuously as they arrive."""
+    results, checkpoint = _stream_paths(spark, source, "customer_intake_streamed")
+    stream_intake.run_intake_stream(
+        spark, as_source(source).path("customer_intake"), read_table(spark, source, "customers"),
+        results, jobs.store_path(spark, source, "customers_streamed"), checkpoint)
+    return stream_intake.read_results(spark, results)

@@ -55,16 +55,15 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; fails when the cluster names none."""
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``; when
+    the session names none, a folder under the output folder, which is
+    shared storage on a cluster."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
-    if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
-    sc.setCheckpointDir(configured)
+    sc.setCheckpointDir(configured or output_path(spark, "_checkpoints"))
     return sc.getCheckpointDir()
 
 

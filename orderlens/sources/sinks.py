@@ -14,6 +14,9 @@ old one only after it is complete.
 
 from __future__ import annotations
 
+import json
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -42,17 +45,67 @@ def table_location(spark: SparkSession, table: str) -> str:
     return output_path(spark, "tables", table)
 
 
+class VersionedTable:
+    """A Parquet table whose contents are replaced atomically.
+
+    Every write goes to a fresh version folder; a small ``_CURRENT`` file,
+    replaced by rename once the version is complete, names the version
+    readers see. A job that stops while writing leaves the previous
+    version in place, and a job may read the table and write its next
+    version in one plan. ``_CURRENT`` also carries free-form ``notes``
+    (for example, which change batches a version already includes).
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.files = _Files(spark, self.path)
+
+    def _pointer(self) -> dict:
+        text = self.files.read_text(f"{self.path}/_CURRENT")
+        return json.loads(text) if text else {}
+
+    def version(self) -> str | None:
+        return self._pointer().get("version")
+
+    def notes(self) -> dict:
+        return self._pointer().get("notes", {})
+
+    def exists(self) -> bool:
+        return self.version() is not None
+
+    def read(self, schema: T.StructType | None = None) -> DataFrame:
+        version = self.version()
+        if version is None:
+            raise FileNotFoundError(f"table at {self.path} has no version yet")
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(f"{self.path}/{version}")
+
+    def write(self, df: DataFrame, notes: dict | None = None) -> str:
+        version = f"v-{int(time.time() * 1000):013d}-{new_run_id()}"
+        df.write.mode("errorifexists").parquet(f"{self.path}/{version}")
+        pointer = json.dumps({"version": version, "notes": notes or {}})
+        staged = f"{self.path}/_CURRENT.{version}"
+        self.files.write_text(staged, pointer)
+        if self.files.exists(f"{self.path}/_CURRENT"):
+            self.files.delete(f"{self.path}/_CURRENT", recursive=False)
+        if not self.files.rename(staged, f"{self.path}/_CURRENT"):
+            raise OSError(f"could not switch table {self.path} to version {version}")
+        return version
+
+
 def write_table(df: DataFrame, table: str, *, url: str | None = None,
-                properties: dict[str, str] | None = None, path: str | None = None) -> None:
+                properties: dict[str, str] | None = None, path: str | None = None,
+                notes: dict | None = None) -> None:
     """Replace the contents of ``table`` with the rows of ``df``.
 
     With a JDBC ``url`` the rows go to that database table; otherwise to a
-    Parquet table at ``path`` (default: the output folder).
+    versioned Parquet table at ``path`` (default: the output folder).
     """
     if url:
         write_jdbc(df, url, table, mode="overwrite", properties=properties)
     else:
-        df.write.mode("overwrite").parquet(path or table_location(df.sparkSession, table))
+        VersionedTable(df.sparkSession, path or table_location(df.sparkSession, table)).write(df, notes)
 
 
 def read_back_table(spark: SparkSession, table: str, schema: T.StructType, *,
@@ -66,7 +119,7 @@ def read_back_table(spark: SparkSession, table: str, schema: T.StructType, *,
         lower = {c.lower(): c for c in df.columns}
         return df.select(*[F.col(lower[f.name.lower()]).cast(f.dataType).alias(f.name)
                            for f in schema.fields])
-    return spark.read.schema(schema).parquet(path or table_location(spark, table))
+    return VersionedTable(spark, path or table_location(spark, table)).read(schema)
 
 
 class _Files:
