@@ -32,7 +32,6 @@ CSV_OPTIONS = {
     "escape": '"',
     "escapeQuotes": "true",
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
