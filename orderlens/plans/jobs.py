@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import aggregates as agg
 from orderlens.operators import audits
-from orderlens.operators.changes import apply_changes
+from orderlens.operators.changes import apply_changes, latest_changes
 from orderlens.operators.dedup import dedup_report, distinct_rows
 from orderlens.operators.intake import as_customers, conform_intake, load_intake, max_customer_id
 from orderlens.operators.joins import surviving_lines
 from orderlens.schemas import ORDERS, SOURCE_TABLES, SUMMARY_SCHEMA
-from orderlens.session import output_path
+from orderlens.session import cut_lineage, output_path
 from orderlens.sources.sinks import VersionedTable
 from orderlens.sources.tables import extract, read_table
 
@@ -101,6 +101,48 @@ def merge_order_status(spark: SparkSession, source) -> DataFrame:
     return table.read(ORDERS.schema)
 
 
+def affected_customers(orders: DataFrame, feed: DataFrame) -> DataFrame:
+    """Customers whose orders the feed touches: the stored owner and the new
+    owner of every changed order. Materialised in the checkpoint folder,
+    since every later step filters by it."""
+    touched = feed.select("order_id").distinct()
+    before = orders.join(touched, "order_id", "left_semi").select("customer_id")
+    after = latest_changes(feed).select("customer_id")
+    return cut_lineage(before.unionByName(after).where(F.col("customer_id").isNotNull()).distinct())
+
+
+def current_orders_of(orders: DataFrame, feed: DataFrame, customers: DataFrame) -> DataFrame:
+    """Current rows (feed applied) of the orders that ``customers`` own.
+
+    Only those customers' stored orders and the changed orders enter the
+    merge, so the work follows the size of the change, not of the table.
+    """
+    candidates = (orders.join(customers, "customer_id", "left_semi").select("order_id")
+                  .unionByName(feed.select("order_id")).distinct())
+    merged = apply_changes(orders.join(candidates, "order_id", "left_semi"),
+                           feed.join(candidates, "order_id", "left_semi"))
+    return merged.join(customers, "customer_id", "left_semi")
+
+
+def summary_of(customers_subset: DataFrame, orders: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Summary rows of ``customers_subset`` over ``orders`` (which must hold
+    all of their orders)."""
+    own = orders.join(customers_subset, "customer_id", "left_semi")
+    lines = surviving_lines(own, tables["order_items"], tables["products"])
+    return agg.customer_summary(lines, tables["customers"].join(customers_subset, "customer_id", "left_semi"))
+
+
+def feed_impact(spark: SparkSession, source) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(affected, before, after)``: the customers the change feed touches
+    and their summary rows before and after it is applied."""
+    t = extract(spark, source)
+    feed = read_table(spark, source, "order_updates")
+    affected = affected_customers(t["customer_orders"], feed)
+    before = summary_of(affected, t["customer_orders"], t)
+    after = summary_of(affected, current_orders_of(t["customer_orders"], feed, affected), t)
+    return affected, before, after
+
+
 def refresh_customer_summary(spark: SparkSession, source) -> DataFrame:
     """Bring the store's ``customer_analytics`` table up to date with the
     change feed, recomputing only the customers whose orders changed.
@@ -111,24 +153,16 @@ def refresh_customer_summary(spark: SparkSession, source) -> DataFrame:
     customers left with no surviving line disappear. The result equals a
     full rebuild over the current orders.
     """
-    t = extract(spark, source)
     table = store_table(spark, source, "customer_analytics")
     if not table.exists():
+        t = extract(spark, source)
         lines = surviving_lines(t["customer_orders"], t["order_items"], t["products"])
         table.write(agg.customer_summary(lines, t["customers"]), notes={"feed_applied": False})
     if table.notes().get("feed_applied"):
         return table.read(SUMMARY_SCHEMA)
-    feed = read_table(spark, source, "order_updates")
-    now = apply_changes(t["customer_orders"], feed)
-    touched = feed.select("order_id").distinct()
-    owners_before = t["customer_orders"].join(touched, "order_id", "left_semi").select("customer_id")
-    owners_after = now.join(touched, "order_id", "left_semi").select("customer_id")
-    affected = owners_before.unionByName(owners_after).where(F.col("customer_id").isNotNull()).distinct()
-    affected_orders = now.join(affected, "customer_id", "left_semi")
-    lines = surviving_lines(affected_orders, t["order_items"], t["products"])
-    recomputed = agg.customer_summary(lines, t["customers"].join(affected, "customer_id", "left_semi"))
+    affected, _, after = feed_impact(spark, source)
     kept = table.read(SUMMARY_SCHEMA).join(affected, "customer_id", "left_anti")
-    table.write(kept.unionByName(recomputed), notes={"feed_applied": True})
+    table.write(kept.unionByName(after), notes={"feed_applied": True})
     return table.read(SUMMARY_SCHEMA)
 
 

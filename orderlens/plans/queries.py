@@ -277,12 +277,12 @@ def late_order_updates(spark: SparkSession, source) -> DataFrame:
 
 
 def summary_change_set(spark: SparkSession, source) -> DataFrame:
-    """Customers whose analytics row changes when the feed is applied."""
-    t = extract(spark, source)
-    before = customer_summary(spark, source)
-    now = jobs.current_orders(spark, source)
-    after = agg.customer_summary(joins.surviving_lines(now, t["order_items"], t["products"]),
-                                 t["customers"])
+    """Customers whose analytics row changes when the feed is applied.
+
+    Only customers the feed touches can change, so only their rows are
+    built, before and after.
+    """
+    _, before, after = jobs.feed_impact(spark, source)
     return changes.summary_changes(before, after)
 
 
