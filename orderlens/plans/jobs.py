@@ -63,8 +63,16 @@ def write_deduplicated(spark: SparkSession, source) -> DataFrame:
 
 def write_quarantine(spark: SparkSession, source) -> DataFrame:
     """Split each source table into clean rows and quarantined rows with the
-    rules they break; write both and return the quarantined rows."""
-    flagged = audits.flag_rows(extract(spark, source))
+    rules they break; write both and return the quarantined rows.
+
+    Each table's rows are checked once and written with their rules; the
+    clean and quarantined tables are then cut from that written copy.
+    """
+    flagged = {}
+    for name, df in audits.flag_rows(extract(spark, source)).items():
+        checked = store_table(spark, source, f"{name}_checked")
+        checked.write(df)
+        flagged[name] = checked.read()
     for name, df in audits.clean_rows(flagged).items():
         store_table(spark, source, f"{name}_clean").write(df)
     table = store_table(spark, source, "quarantine")

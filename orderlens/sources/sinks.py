@@ -74,16 +74,21 @@ class VersionedTable:
         return self.version() is not None
 
     def read(self, schema: T.StructType | None = None) -> DataFrame:
-        version = self.version()
+        """The current version; with no ``schema`` given, the one it was
+        written with (so no footer has to be read to plan the scan)."""
+        pointer = self._pointer()
+        version = pointer.get("version")
         if version is None:
             raise FileNotFoundError(f"table at {self.path} has no version yet")
+        if schema is None and pointer.get("schema"):
+            schema = T.StructType.fromJson(json.loads(pointer["schema"]))
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(f"{self.path}/{version}")
 
     def write(self, df: DataFrame, notes: dict | None = None) -> str:
         version = f"v-{int(time.time() * 1000):013d}-{new_run_id()}"
         df.write.mode("errorifexists").parquet(f"{self.path}/{version}")
-        pointer = json.dumps({"version": version, "notes": notes or {}})
+        pointer = json.dumps({"version": version, "notes": notes or {}, "schema": df.schema.json()})
         staged = f"{self.path}/_CURRENT.{version}"
         self.files.write_text(staged, pointer)
         if self.files.exists(f"{self.path}/_CURRENT"):

@@ -61,6 +61,20 @@ def conform_to_spec(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*cols)
 
 
+# Stored schemas already read, by (path, modification time): planning a
+# scan of an unchanged table needs no second footer read.
+_STORED_SCHEMAS: dict[tuple[str, int], T.StructType] = {}
+
+
+def _modification_time(spark: SparkSession, path: str) -> int | None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    return int(fs.getFileStatus(hpath).getModificationTime())
+
+
 @dataclass(frozen=True)
 class ParquetSource:
     """A folder holding one Parquet table per name."""
@@ -71,10 +85,19 @@ class ParquetSource:
         return f"{self.root.rstrip('/')}/{name}.parquet"
 
     def read_raw(self, spark: SparkSession, name: str) -> DataFrame:
+        path = self.path(name)
+        stamp = _modification_time(spark, path)
+        if stamp is None:
+            raise SourceError(f"table {name} is missing at {path}")
+        known = _STORED_SCHEMAS.get((path, stamp))
+        if known is not None:
+            return spark.read.schema(known).parquet(path)
         try:
-            return spark.read.parquet(self.path(name))
+            df = spark.read.parquet(path)
         except AnalysisException as exc:
-            raise SourceError(f"table {name} is missing at {self.path(name)}") from exc
+            raise SourceError(f"table {name} cannot be read at {path}") from exc
+        _STORED_SCHEMAS[(path, stamp)] = df.schema
+        return df
 
 
 @dataclass(frozen=True)
