@@ -5,9 +5,10 @@ Each arriving line is de-duplicated against every line seen before (the
 stream's state store holds the distinct rows, so a repeat that arrives
 much later still counts once), filtered, and joined to its order and
 product (stream-static joins). Per micro-batch the new surviving lines are
-stored under their batch id, and only the customers they touch are
-recomputed from all stored lines and replaced in the analytics table. Any
-arrival order or batch split gives the same final table as the batch job.
+stored under their batch id, partitioned by a hash bucket of the customer;
+only the customers they touch are recomputed, from the stored lines of
+their buckets alone, and replaced in the analytics table. Any arrival order
+or batch split gives the same final table as the batch job.
 """
 
 from __future__ import annotations
@@ -25,6 +26,17 @@ from orderlens.streaming.common import applied_batch, file_stream, run_to_end, s
 
 LINE_COLUMNS = ["item_id", "order_id", "product_id", "quantity", "customer_id", "category",
                 "unit_price", "line_total"]
+# Hash buckets of customer_id that partition the stored lines; a batch
+# rereads only the buckets of the customers it touches.
+LINE_BUCKETS = 64
+
+
+LINE_SCHEMA = ("item_id bigint, order_id bigint, product_id bigint, quantity int, customer_id bigint, "
+               "category string, unit_price decimal(10,2), line_total decimal(21,2), customer_bucket int")
+
+
+def customer_bucket(buckets: int = LINE_BUCKETS):
+    return F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int")
 
 
 def surviving_line_stream(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -46,10 +58,17 @@ def run_summary_stream(spark: SparkSession, items_path: str, orders: DataFrame,
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= applied_batch(table):
             return
-        batch.write.mode("overwrite").parquet(f"{lines_path}/batch={batch_id}")
-        new_lines = spark.read.parquet(f"{lines_path}/batch={batch_id}")
+        staged = f"{lines_path}/batch={batch_id}"
+        (batch.withColumn("customer_bucket", customer_bucket()).repartition("customer_bucket")
+         .write.mode("overwrite").partitionBy("customer_bucket").parquet(staged))
+        new_lines = spark.read.schema(LINE_SCHEMA).parquet(staged)
+        # At most LINE_BUCKETS numbers reach the Spark driver.
+        touched = [r[0] for r in new_lines.select("customer_bucket").distinct().collect()]
+        if not touched:
+            return
         affected = new_lines.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-        all_lines = spark.read.parquet(lines_path).select(*LINE_COLUMNS)
+        all_lines = (spark.read.parquet(lines_path).where(F.col("customer_bucket").isin(touched))
+                     .select(*LINE_COLUMNS))
         recomputed = agg.customer_summary(all_lines.join(affected, "customer_id", "left_semi"),
                                           customers.join(affected, "customer_id", "left_semi"))
         if table.exists():
