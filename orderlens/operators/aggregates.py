@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import round_half_up_cents
-from orderlens.operators.dedup import distinct_rows
+from orderlens.operators.dedup import distinct_by_key
 from orderlens.operators.joins import join_customers
 from orderlens.schemas import MONEY, SUMMARY_COLUMNS
 
@@ -126,9 +126,10 @@ def customer_summary(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """One analytics row per known customer with a surviving line.
 
     The customer join runs after the aggregation, on one row per customer;
-    repeated customer rows count once.
+    repeated customer rows count once. Both sides come out hash-partitioned
+    on ``customer_id``, so the join itself shuffles nothing more.
     """
-    known = distinct_rows(customers, ["customer_id", "customer_name", "city"])
+    known = distinct_by_key(customers, "customer_id", ["customer_name", "city"])
     return project_summary(join_customers(customer_aggregates(lines), known))
 
 

@@ -25,6 +25,21 @@ def distinct_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.distinct()
 
 
+def distinct_by_key(df: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``key`` value, for tables whose rows that share a key are
+    copies of each other (every source table of the order model).
+
+    That equals removing exact repeats, but the result comes out
+    hash-partitioned on ``key`` alone, so a following join or aggregation on
+    the key reuses the partitioning instead of shuffling again. Copies still
+    combine map side before the shuffle. Filters on other columns should be
+    applied before this step so they reach the scan.
+    """
+    if columns:
+        df = df.select(*dict.fromkeys([key, *columns]))
+    return df.dropDuplicates([key])
+
+
 def copy_counts(df: DataFrame) -> DataFrame:
     """One row per distinct row of ``df`` with ``copies``, its number of
     stored copies."""

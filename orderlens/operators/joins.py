@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from orderlens.functions.columns import line_total
-from orderlens.operators.dedup import distinct_rows
-from orderlens.operators.filters import plausible_items, revenue_orders
+from orderlens.operators.dedup import distinct_by_key
+from orderlens.operators.filters import drop_cancelled, drop_suspicious
 from orderlens.schemas import MAX_PLAUSIBLE_QUANTITY
 
 ITEM_COLUMNS = ["item_id", "order_id", "product_id", "quantity"]
@@ -53,12 +53,14 @@ def surviving_lines(orders: DataFrame, items: DataFrame, products: DataFrame, *,
 
     A line survives when its order exists with a non-null status other than
     ``cancelled``, its quantity is non-null and at most ``max_quantity``, and
-    its product exists. Each table counts exact repeats once. Filters run
-    before the joins, so only surviving rows are shuffled.
+    its product exists. Each table counts exact repeats once. The filters
+    run first (inside the scans), each table is then reduced to one row per
+    key, which leaves orders hash-partitioned on ``order_id`` for the join
+    with the lines, and only surviving rows are shuffled.
     """
-    o = revenue_orders(orders, ["order_id", *dict.fromkeys(("status", *order_columns))])
-    i = plausible_items(items, ITEM_COLUMNS, max_quantity)
-    p = distinct_rows(products, ["product_id", *dict.fromkeys(("category", "unit_price",
-                                                               *product_columns))])
+    o = distinct_by_key(drop_cancelled(orders), "order_id", list(order_columns))
+    i = distinct_by_key(drop_suspicious(items, max_quantity), "item_id", ITEM_COLUMNS[1:])
+    p = distinct_by_key(products, "product_id", list(dict.fromkeys(("category", "unit_price",
+                                                                    *product_columns))))
     lines = i.join(o, "order_id", "inner").join(p, "product_id", "inner")
     return with_line_total(lines)
