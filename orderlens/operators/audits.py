@@ -99,6 +99,18 @@ def audit_unique_email(customers: DataFrame) -> DataFrame:
     return shared_values(customers, "email", "customer_id").withColumnRenamed("owners", "customers")
 
 
+def audit_unique(tables: dict[str, DataFrame], specs=SOURCE_TABLES) -> DataFrame:
+    """Per column declared unique: non-null rows minus distinct values, rows
+    as stored (so an exact repeat counts too)."""
+    parts = []
+    for name, spec in specs.items():
+        for c in spec.unique:
+            parts.append(tables[name].agg(
+                (F.count(F.col(c)) - F.count_distinct(F.col(c))).alias("violations"))
+                .select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "violations"))
+    return _union(parts)
+
+
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Distinct non-null values of ``column`` with the rows holding each."""
     return (df.where(F.col(column).isNotNull()).groupBy(column)

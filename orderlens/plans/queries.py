@@ -117,6 +117,16 @@ def customer_summary(spark: SparkSession, source) -> DataFrame:
     return agg.customer_summary(_lines(spark, source), read_table(spark, source, "customers"))
 
 
+def summary_projection(spark: SparkSession, source) -> DataFrame:
+    """The projection step of the summary: the per-customer aggregates joined
+    to their customer, cut to the seven output columns in order with their
+    declared types."""
+    t = extract(spark, source)
+    lines = joins.surviving_lines(t["customer_orders"], t["order_items"], t["products"])
+    joined = joins.join_customers(agg.customer_aggregates(lines), t["customers"].dropDuplicates(["customer_id"]))
+    return agg.project_summary(joined)
+
+
 # --- quality checks on the summary -------------------------------------------------
 
 def _check_report(spark: SparkSession, source, names: tuple[str, ...]) -> DataFrame:
@@ -169,6 +179,11 @@ def audit_unique_email(spark: SparkSession, source) -> DataFrame:
     return audits.audit_unique_email(read_table(spark, source, "customers"))
 
 
+def audit_unique(spark: SparkSession, source) -> DataFrame:
+    """Surplus rows in every column declared unique (the customer email)."""
+    return audits.audit_unique(extract(spark, source))
+
+
 def audit_foreign_key(spark: SparkSession, source) -> DataFrame:
     """Dangling references per declared foreign key."""
     return audits.audit_foreign_key(extract(spark, source))
@@ -332,6 +347,12 @@ def customer_analytics_etl(spark: SparkSession, source) -> DataFrame:
     return pipeline.read_outputs(spark, targets)[0]
 
 
+def etl_pipeline(spark: SparkSession, source) -> DataFrame:
+    """Extract, transform, validate and load: the batch job, returning the
+    rows it published."""
+    return customer_analytics_etl(spark, source)
+
+
 def two_sink_consistent_load(spark: SparkSession, source) -> DataFrame:
     """Run the batch job, then compare its two outputs row by row: one row
     per customer in either output with ``in_table``, ``in_csv`` and
