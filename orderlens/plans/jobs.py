@@ -187,6 +187,7 @@ def load_customer_intake(spark: SparkSession, source) -> DataFrame:
     if not customers.exists():
         customers.write(read_table(spark, source, "customers"), notes={"loaded_through": None})
     results = store_table(spark, source, "customer_intake_results")
+    rejected = store_table(spark, source, "customer_intake_rejected")
     through = customers.notes().get("loaded_through")
     raw = read_table(spark, source, "customer_intake")
     if through is not None:
@@ -198,12 +199,14 @@ def load_customer_intake(spark: SparkSession, source) -> DataFrame:
     batch = staged.read()
     last = batch.agg(F.max("load_seq")).collect()[0][0]
     if last is not None:
-        earlier = results.read() if results.exists() else None
-        # Upsert by load_seq: a rerun after a stop recomputes the same batch.
-        results.write(batch if earlier is None else
-                      earlier.join(batch.select("load_seq"), "load_seq", "left_anti").unionByName(batch))
-        store_table(spark, source, "customer_intake_rejected").write(
-            results.read().where(~F.col("accepted")).select(
-                "load_seq", "customer_name", "email", "city", "registration_date"))
-        customers.write(current.unionByName(as_customers(batch)), notes={"loaded_through": int(last)})
+        # The customers table commits the load. The other two record it
+        # first under the same mark, so a rerun after a stop skips what a
+        # stopped run already appended instead of adding it twice.
+        mark = {"through": int(last)}
+        if results.notes() != mark:
+            results.append(batch, notes=mark)
+        if rejected.notes() != mark:
+            rejected.append(batch.where(~F.col("accepted")).select(
+                "load_seq", "customer_name", "email", "city", "registration_date"), notes=mark)
+        customers.append(as_customers(batch), notes={"loaded_through": int(last)})
     return results.read() if results.exists() else batch

@@ -45,14 +45,16 @@ def table_location(spark: SparkSession, table: str) -> str:
 
 
 class VersionedTable:
-    """A Parquet table whose contents are replaced atomically.
-
-    Every write goes to a fresh version folder; a small ``_CURRENT`` file,
-    replaced by rename once the version is complete, names the version
-    readers see. A job that stops while writing leaves the previous
-    version in place, and a job may read the table and write its next
-    version in one plan. ``_CURRENT`` also carries free-form ``notes``
-    (for example, which change batches a version already includes).
+    """A Parquet table whose contents change atomically.
+
+    The table is a set of part folders. A small ``_CURRENT`` file, replaced
+    by rename once new parts are complete, lists the parts readers see.
+    :meth:`write` replaces the contents with one new part; :meth:`append`
+    adds a part and keeps the others, so an append costs only the new rows.
+    A job that stops while writing leaves the previous contents in place,
+    and a job may read the table and write its next contents in one plan.
+    ``_CURRENT`` also carries the schema and free-form ``notes`` (for
+    example, which change batches the contents already include).
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -64,38 +66,56 @@ class VersionedTable:
         text = self.files.read_text(f"{self.path}/_CURRENT")
         return json.loads(text) if text else {}
 
+    def parts(self) -> list[str]:
+        return self._pointer().get("parts", [])
+
     def version(self) -> str | None:
-        return self._pointer().get("version")
+        parts = self.parts()
+        return parts[-1] if parts else None
 
     def notes(self) -> dict:
         return self._pointer().get("notes", {})
 
     def exists(self) -> bool:
-        return self.version() is not None
+        return bool(self.parts())
 
     def read(self, schema: T.StructType | None = None) -> DataFrame:
-        """The current version; with no ``schema`` given, the one it was
+        """The current contents; with no ``schema`` given, the one they were
         written with (so no footer has to be read to plan the scan)."""
         pointer = self._pointer()
-        version = pointer.get("version")
-        if version is None:
+        parts = pointer.get("parts", [])
+        if not parts:
             raise FileNotFoundError(f"table at {self.path} has no version yet")
         if schema is None and pointer.get("schema"):
             schema = T.StructType.fromJson(json.loads(pointer["schema"]))
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(f"{self.path}/{version}")
+        return reader.parquet(*[f"{self.path}/{p}" for p in parts])
 
-    def write(self, df: DataFrame, notes: dict | None = None) -> str:
-        version = f"v-{int(time.time() * 1000):013d}-{new_run_id()}"
-        df.write.mode("errorifexists").parquet(f"{self.path}/{version}")
-        pointer = json.dumps({"version": version, "notes": notes or {}, "schema": df.schema.json()})
-        staged = f"{self.path}/_CURRENT.{version}"
+    def _commit(self, parts: list[str], schema: T.StructType, notes: dict | None) -> None:
+        pointer = json.dumps({"parts": parts, "notes": notes or {}, "schema": schema.json()})
+        staged = f"{self.path}/_CURRENT.{parts[-1]}"
         self.files.write_text(staged, pointer)
         if self.files.exists(f"{self.path}/_CURRENT"):
             self.files.delete(f"{self.path}/_CURRENT", recursive=False)
         if not self.files.rename(staged, f"{self.path}/_CURRENT"):
-            raise OSError(f"could not switch table {self.path} to version {version}")
-        return version
+            raise OSError(f"could not switch table {self.path} to part {parts[-1]}")
+
+    def _write_part(self, df: DataFrame) -> str:
+        part = f"v-{int(time.time() * 1000):013d}-{new_run_id()}"
+        df.write.mode("errorifexists").parquet(f"{self.path}/{part}")
+        return part
+
+    def write(self, df: DataFrame, notes: dict | None = None) -> str:
+        """Replace the contents with the rows of ``df``."""
+        part = self._write_part(df)
+        self._commit([part], df.schema, notes)
+        return part
+
+    def append(self, df: DataFrame, notes: dict | None = None) -> str:
+        """Add the rows of ``df`` to the contents."""
+        part = self._write_part(df)
+        self._commit([*self.parts(), part], df.schema, notes)
+        return part
 
 
 def write_table(df: DataFrame, table: str, *, url: str | None = None,
