@@ -4,8 +4,10 @@ Intake rows stream in load order. Each micro-batch is conformed and
 decided against every email taken so far: the customers as they stood
 before the first row plus all rows accepted in earlier batches. Keys
 continue after the largest key so far, so they follow load order whatever
-the batch split. The results table (one row per intake row processed) is
-the commit point; the customers table is rebuilt from it after each batch.
+the batch split. Each batch appends its outcomes to the results table (one
+row per intake row processed), which is the commit point, and then appends
+its accepted rows to the customers table; only after a stop between the
+two is the customers table rebuilt from the results.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from orderlens.operators.intake import as_customers, conform_intake, load_intake, max_customer_id
 from orderlens.schemas import CUSTOMER_INTAKE
 from orderlens.sources.sinks import VersionedTable
-from orderlens.streaming.common import applied_batch, file_stream, run_to_end, start, upsert
+from orderlens.streaming.common import applied_batch, file_stream, run_to_end, start
 
 RESULT_SCHEMA = ("load_seq bigint, customer_id bigint, customer_name string, email string, "
                  "city string, registration_date date, accepted boolean")
@@ -30,23 +32,37 @@ def run_intake_stream(spark: SparkSession, intake_path: str, customers: DataFram
     results = VersionedTable(spark, results_path)
     loaded_customers = VersionedTable(spark, customers_path)
 
-    def sync_customers() -> None:
-        done = applied_batch(results)
-        if done > applied_batch(loaded_customers) and results.exists():
+    def sync_customers(new_part: str | None = None) -> None:
+        """Bring the customers table up to the results: append the accepted
+        rows of the newest part, or rebuild after a stop left it behind."""
+        done, have = applied_batch(results), applied_batch(loaded_customers)
+        if done <= have or not results.exists():
+            return
+        parts = results.parts()
+        if new_part is not None and parts[-1] == new_part and have == done_before.get("batch", -2):
+            fresh = spark.read.schema(RESULT_SCHEMA).parquet(f"{results.path}/{new_part}")
+            if not loaded_customers.exists():
+                loaded_customers.write(customers, notes={"batch": -1})
+            loaded_customers.append(as_customers(fresh), notes={"batch": done})
+        else:
             loaded_customers.write(customers.unionByName(as_customers(results.read())),
                                    notes={"batch": done})
 
+    done_before: dict[str, int] = {}
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > applied_batch(results):
-            earlier = results.read() if results.exists() else None
+        new_part = None
+        done_before["batch"] = applied_batch(results)
+        if batch_id > done_before["batch"]:
             taken = customers.select("email")
             first_key = max_customer_id(customers) + 1
-            if earlier is not None:
-                accepted = earlier.where(F.col("accepted"))
+            if results.exists():
+                accepted = results.read().where(F.col("accepted"))
                 taken = taken.unionByName(accepted.select("email"))
                 first_key = max(first_key, max_customer_id(accepted) + 1)
-            upsert(results, load_intake(conform_intake(batch), taken, first_key), "load_seq", batch_id)
-        sync_customers()
+            new_part = results.append(load_intake(conform_intake(batch), taken, first_key),
+                                      notes={"batch": batch_id})
+        sync_customers(new_part)
 
     intake = file_stream(spark, intake_path, CUSTOMER_INTAKE.schema,
                          max_files_per_trigger=max_files_per_trigger)
