@@ -100,3 +100,21 @@ def revenue_reconciliation(customers: DataFrame, products: DataFrame, orders: Da
                    zero).alias("summary_revenue"),
         F.coalesce(F.sum(F.when(F.col("_customer_ok").isNull(), F.col("revenue"))).cast(MONEY),
                    zero).alias("unattributed_revenue"))
+
+
+def category_monthly_revenue(lines: DataFrame) -> DataFrame:
+    """Per order month and category of surviving lines: revenue, distinct
+    orders and distinct buyers.
+
+    The distinct counts are computed as two plain aggregations (first to
+    one row per month, category, order and buyer, then per month and
+    category), so a best-selling category or a wholesale buyer is combined
+    inside map tasks before each shuffle.
+    """
+    per_order = (lines.withColumn("month", F.trunc("order_date", "month"))
+                 .groupBy("month", "category", "order_id", "customer_id")
+                 .agg(F.sum("line_total").alias("order_revenue")))
+    return (per_order.groupBy("month", "category")
+            .agg(F.sum("order_revenue").cast(MONEY).alias("revenue"),
+                 F.count_distinct("order_id").alias("orders"),
+                 F.count_distinct("customer_id").alias("buyers")))

@@ -250,6 +250,12 @@ def revenue_reconciliation(spark: SparkSession, source) -> DataFrame:
                                            t["order_items"])
 
 
+def category_monthly_revenue(spark: SparkSession, source) -> DataFrame:
+    """Per order month and category: revenue, orders and distinct buyers of
+    surviving lines, to follow the category mix over time."""
+    return profiles.category_monthly_revenue(_lines(spark, source, order_columns=("customer_id", "order_date")))
+
+
 def approx_buyers_per_category(spark: SparkSession, source) -> DataFrame:
     """Approximate distinct buyers per category over surviving lines."""
     return sketches.approx_buyers_per_category(_lines(spark, source))

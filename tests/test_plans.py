@@ -18,6 +18,7 @@ LAZY_QUERIES = [
     "audit_status_domain", "audit_type_bounds", "order_status_profile", "excluded_lines",
     "orders_without_lines", "revenue_reconciliation", "approx_buyers_per_category",
     "order_value_quantiles", "typed_ingest", "late_order_updates", "summary_change_set",
+    "category_monthly_revenue", "summary_projection", "audit_unique",
 ]
 
 
