@@ -17,6 +17,7 @@ from orderlens.operators.filters import drop_cancelled, drop_suspicious
 from orderlens.plans import jobs, pipeline
 from orderlens.schemas import CUSTOMER_INTAKE, SOURCE_TABLES, SUMMARY_SCHEMA
 from orderlens.sources.sinks import (
+    BucketedTable,
     VersionedTable,
     read_back_table,
     read_csv_file,
@@ -389,7 +390,7 @@ def streaming_customer_summary(spark: SparkSession, source) -> DataFrame:
     stream_summary.run_summary_stream(
         spark, as_source(source).path("order_items"), t["customer_orders"], t["products"],
         t["customers"], table, jobs.store_path(spark, source, "streamed_lines"), checkpoint)
-    return VersionedTable(spark, table).read(SUMMARY_SCHEMA)
+    return BucketedTable(spark, table, "customer_id", buckets=stream_summary.LINE_BUCKETS).read(SUMMARY_SCHEMA)
 
 
 def streaming_intake_load(spark: SparkSession, source) -> DataFrame:

@@ -118,6 +118,87 @@ class VersionedTable:
         return part
 
 
+class BucketedTable:
+    """A Parquet table split into hash buckets of one key column, whose
+    buckets are replaced atomically.
+
+    Rows live in bucket folders of write parts; ``_CURRENT`` maps every
+    bucket to the folder holding its rows. :meth:`replace` rewrites only the
+    buckets given, so refreshing a few keys costs the rows of their buckets,
+    not the whole table. Readers see whole versions only.
+    """
+
+    BUCKET = "_bucket"
+
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+        self.files = _Files(spark, self.path)
+
+    def bucket_of(self, column: str | None = None):
+        from pyspark.sql import functions as F
+
+        return F.pmod(F.xxhash64(F.col(column or self.key)), F.lit(self.buckets)).cast("int")
+
+    def _pointer(self) -> dict:
+        text = self.files.read_text(f"{self.path}/_CURRENT")
+        return json.loads(text) if text else {}
+
+    def exists(self) -> bool:
+        return "folders" in self._pointer()
+
+    def notes(self) -> dict:
+        return self._pointer().get("notes", {})
+
+    def read(self, schema: T.StructType | None = None, buckets=None) -> DataFrame:
+        """All rows, or those of ``buckets`` only."""
+        pointer = self._pointer()
+        if "folders" not in pointer:
+            raise FileNotFoundError(f"table at {self.path} has no version yet")
+        schema = schema or T.StructType.fromJson(json.loads(pointer["schema"]))
+        folders = pointer["folders"]
+        chosen = [f for b, f in folders.items() if buckets is None or int(b) in set(buckets)]
+        if not chosen:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{f}" for f in chosen])
+
+    def _write_part(self, df: DataFrame) -> tuple[str, dict[str, str]]:
+        part = f"v-{int(time.time() * 1000):013d}-{new_run_id()}"
+        (df.withColumn(self.BUCKET, self.bucket_of()).repartition(self.BUCKET)
+         .write.mode("errorifexists").partitionBy(self.BUCKET).parquet(f"{self.path}/{part}"))
+        written = {}
+        for status in self.files.fs.listStatus(self.files.path(f"{self.path}/{part}")):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{self.BUCKET}="):
+                written[name.split("=", 1)[1]] = f"{part}/{name}"
+        return part, written
+
+    def _commit(self, folders: dict[str, str], schema: T.StructType, notes: dict | None, tag: str) -> None:
+        pointer = json.dumps({"folders": folders, "notes": notes or {}, "schema": schema.json()})
+        staged = f"{self.path}/_CURRENT.{tag}"
+        self.files.write_text(staged, pointer)
+        if self.files.exists(f"{self.path}/_CURRENT"):
+            self.files.delete(f"{self.path}/_CURRENT", recursive=False)
+        if not self.files.rename(staged, f"{self.path}/_CURRENT"):
+            raise OSError(f"could not switch table {self.path} to {tag}")
+
+    def write(self, df: DataFrame, notes: dict | None = None) -> None:
+        """Replace every bucket with the rows of ``df``."""
+        part, written = self._write_part(df)
+        self._commit(written, df.schema, notes, part)
+
+    def replace(self, df: DataFrame, buckets, notes: dict | None = None) -> None:
+        """Replace the rows of ``buckets`` with ``df``, which must hold every
+        row those buckets keep (and no row of another bucket)."""
+        part, written = self._write_part(df)
+        folders = {b: f for b, f in self._pointer().get("folders", {}).items()
+                   if int(b) not in set(buckets)}
+        folders.update(written)
+        self._commit(folders, df.schema, notes, part)
+
+
 def write_table(df: DataFrame, table: str, *, url: str | None = None,
                 properties: dict[str, str] | None = None, path: str | None = None,
                 notes: dict | None = None) -> None:

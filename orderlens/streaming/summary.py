@@ -7,8 +7,9 @@ much later still counts once), filtered, and joined to its order and
 product (stream-static joins). Per micro-batch the new surviving lines are
 stored under their batch id, partitioned by a hash bucket of the customer;
 only the customers they touch are recomputed, from the stored lines of
-their buckets alone, and replaced in the analytics table. Any arrival order
-or batch split gives the same final table as the batch job.
+their buckets alone, and only those buckets of the analytics table are
+rewritten. Any arrival order or batch split gives the same final table as
+the batch job.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from orderlens.operators.filters import drop_suspicious, revenue_orders
 from orderlens.operators.dedup import distinct_rows
 from orderlens.operators.joins import with_line_total
 from orderlens.schemas import ORDER_ITEMS, SUMMARY_SCHEMA
-from orderlens.sources.sinks import VersionedTable
+from orderlens.sources.sinks import BucketedTable
 from orderlens.streaming.common import applied_batch, file_stream, run_to_end, start
 
 LINE_COLUMNS = ["item_id", "order_id", "product_id", "quantity", "customer_id", "category",
@@ -36,6 +37,8 @@ LINE_SCHEMA = ("item_id bigint, order_id bigint, product_id bigint, quantity int
 
 
 def customer_bucket(buckets: int = LINE_BUCKETS):
+    """The hash bucket of ``customer_id``; the analytics table uses the same
+    buckets, so a batch replaces exactly the buckets it rereads."""
     return F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int")
 
 
@@ -53,7 +56,7 @@ def run_summary_stream(spark: SparkSession, items_path: str, orders: DataFrame,
                        max_files_per_trigger: int | None = None, available_now: bool = True,
                        processing_time: str | None = None):
     """Keep the analytics table at ``table_path`` current with the line stream."""
-    table = VersionedTable(spark, table_path)
+    table = BucketedTable(spark, table_path, "customer_id", buckets=LINE_BUCKETS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= applied_batch(table):
@@ -72,9 +75,10 @@ def run_summary_stream(spark: SparkSession, items_path: str, orders: DataFrame,
         recomputed = agg.customer_summary(all_lines.join(affected, "customer_id", "left_semi"),
                                           customers.join(affected, "customer_id", "left_semi"))
         if table.exists():
-            kept = table.read(SUMMARY_SCHEMA).join(affected, "customer_id", "left_anti")
-            recomputed = kept.unionByName(recomputed)
-        table.write(recomputed, notes={"batch": batch_id})
+            kept = table.read(SUMMARY_SCHEMA, buckets=touched).join(affected, "customer_id", "left_anti")
+            table.replace(kept.unionByName(recomputed), touched, notes={"batch": batch_id})
+        else:
+            table.write(recomputed, notes={"batch": batch_id})
 
     items = file_stream(spark, items_path, ORDER_ITEMS.schema, max_files_per_trigger=max_files_per_trigger)
     query = start(surviving_line_stream(items, orders, products), handle, checkpoint,

@@ -125,3 +125,20 @@ def test_stop_between_writes_is_repaired_by_next_run(spark, out_dir, tmp_path):
     assert rows(table) == rows(csv)
     assert all(r.identical for r in pipeline.compare_outputs(table, csv).collect())
     assert {r.customer_id: r.total_orders for r in table.collect()}[5] == 2
+
+
+def test_bucketed_table_replaces_only_given_buckets(spark, out_dir):
+    from pyspark.sql import functions as F
+
+    from orderlens.sources.sinks import BucketedTable
+
+    table = BucketedTable(spark, f"{out_dir}/b", "k", buckets=8)
+    table.write(spark.range(0, 200).select(F.col("id").alias("k"), F.lit("old").alias("v")))
+    touched = spark.createDataFrame([(3,), (150,)], "k bigint")
+    buckets = [r[0] for r in touched.select(table.bucket_of().alias("b")).distinct().collect()]
+    kept = table.read(buckets=buckets).join(touched, "k", "left_anti")
+    table.replace(kept.unionByName(touched.withColumn("v", F.lit("new"))), buckets)
+    got = {r.k: r.v for r in table.read().collect()}
+    assert len(got) == 200
+    assert {k for k, v in got.items() if v == "new"} == {3, 150}
+    assert table.read(buckets=buckets).count() < 200
