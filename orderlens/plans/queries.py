@@ -380,7 +380,7 @@ def streaming_order_status(spark: SparkSession, source) -> DataFrame:
     table, checkpoint = _stream_paths(spark, source, "order_status_current")
     feed = as_source(source)
     stream_order_status.run_order_status_stream(spark, feed.path("order_updates"), table, checkpoint)
-    return VersionedTable(spark, table).read()
+    return BucketedTable(spark, table, "order_id", buckets=stream_order_status.STATUS_BUCKETS).read()
 
 
 def streaming_customer_summary(spark: SparkSession, source) -> DataFrame:

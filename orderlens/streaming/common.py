@@ -11,21 +11,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.sources.sinks import VersionedTable, _Files
+from orderlens.sources.sinks import BucketedTable, VersionedTable, _Files
 
 
-def applied_batch(table: VersionedTable) -> int:
+def applied_batch(table: VersionedTable | BucketedTable) -> int:
     """Last stream batch id included in ``table``, or -1."""
     return int(table.notes().get("batch", -1)) if table.exists() else -1
 
 
-def upsert(table: VersionedTable, rows: DataFrame, key: str, batch_id: int) -> None:
-    """Replace the rows of ``table`` that share ``key`` with ``rows``, and add
-    the others, as the version for ``batch_id``."""
-    if table.exists():
-        current = table.read(rows.schema)
-        rows = current.join(rows.select(key), key, "left_anti").unionByName(rows)
-    table.write(rows, notes={"batch": batch_id})
+def upsert_buckets(table: BucketedTable, rows: DataFrame, batch_id: int) -> None:
+    """Replace the rows of ``table`` that share the table's key with
+    ``rows`` and add the others, rewriting only the buckets ``rows`` fall in."""
+    key = table.key
+    if not table.exists():
+        table.write(rows, notes={"batch": batch_id})
+        return
+    # One number per bucket, at most table.buckets of them.
+    buckets = [r[0] for r in rows.select(table.bucket_of().alias("b")).distinct().collect()]
+    if not buckets:
+        table.write(table.read(rows.schema), notes={"batch": batch_id})
+        return
+    kept = table.read(rows.schema, buckets=buckets).join(rows.select(key), key, "left_anti")
+    table.replace(kept.unionByName(rows), buckets, notes={"batch": batch_id})
 
 
 def start(stream: DataFrame, handler, checkpoint: str, *, output_mode: str = "append",

@@ -9,7 +9,7 @@ from orderlens.operators.intake import intake_load
 from orderlens.schemas import CUSTOMER_INTAKE, CUSTOMERS, ORDER_ITEMS, ORDER_UPDATES, SUMMARY_SCHEMA
 from orderlens.sources.sinks import BucketedTable, VersionedTable
 from orderlens.streaming.intake import read_results, run_intake_stream
-from orderlens.streaming.order_status import run_order_status_stream
+from orderlens.streaming.order_status import STATUS_BUCKETS, run_order_status_stream
 from orderlens.streaming.summary import LINE_BUCKETS, run_summary_stream
 
 
@@ -50,7 +50,7 @@ def test_order_status_stream_keeps_latest_change(spark, tmp_path):
     drop_file(spark, rows[3:] + rows[:1], ORDER_UPDATES.schema, feed, "b")
     run_order_status_stream(spark, f"{feed}/*", str(tmp_path / "t"), str(tmp_path / "cp"),
                             max_files_per_trigger=1)
-    got = sorted_rows(VersionedTable(spark, str(tmp_path / "t")).read())
+    got = sorted_rows(BucketedTable(spark, str(tmp_path / "t"), "order_id", buckets=STATUS_BUCKETS).read())
     expected = sorted_rows(latest_changes(spark.createDataFrame(rows, ORDER_UPDATES.schema)))
     assert got == expected
     assert {r[0]: r[3] for r in got} == {1: "completed", 2: "cancelled", 3: None}
