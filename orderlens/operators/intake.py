@@ -15,36 +15,58 @@ so one email repeated across a large share of the rows stays cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.functions.columns import char_len, parse_iso_date, trim_to_null
 from orderlens.operators.keys import assign_dense_ids
-from orderlens.schemas import CUSTOMERS
+from orderlens.schemas import CUSTOMERS, TableSpec
+
+
+def _from_text(c: str, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.StringType):
+        return trim_to_null(c)
+    if isinstance(dtype, T.DateType):
+        return parse_iso_date(c)
+    return trim_to_null(c).try_cast(dtype)
 
-_LENGTHS = CUSTOMERS.max_lengths
+
+def conform_text(raw: DataFrame, spec: TableSpec, passthrough: tuple[str, ...] = (),
+                 skip: tuple[str, ...] = ()) -> DataFrame:
+    """Raw text rows conformed to a table's declared types, with ``valid``.
+
+    Text is trimmed and an empty value becomes null; dates must be
+    ``yyyy-mm-dd`` naming a real day; other types are converted when the
+    text fits them, else null. A row is valid when every declared not-null
+    column has a value, every text value fits its declared length, and no
+    non-empty text failed to convert. ``passthrough`` columns are copied
+    first; ``skip`` names declared columns the raw rows do not carry.
+    """
+    fields = [f for f in spec.schema.fields if f.name not in skip]
+    typed = [_from_text(f.name, f.dataType).alias(f.name) for f in fields]
+    conformed = raw.select(*passthrough, *typed, *[trim_to_null(f.name).alias(f"_raw_{f.name}")
+                                                   for f in fields])
+    checks = [F.col(c).isNotNull() for c in spec.not_null if c not in skip]
+    checks += [F.col(c).isNull() | (char_len(c) <= F.lit(n)) for c, n in spec.max_lengths.items()
+               if c not in skip]
+    checks += [F.col(f"_raw_{f.name}").isNull() | F.col(f.name).isNotNull() for f in fields]
+    valid = reduce(lambda a, b: a & b, checks, F.lit(True))
+    return (conformed.withColumn("valid", F.coalesce(valid, F.lit(False)))
+            .drop(*[f"_raw_{f.name}" for f in fields]))
 
 
 def conform_intake(raw: DataFrame) -> DataFrame:
-    """Raw sign-up rows with conformed fields and a ``valid`` flag.
+    """Raw sign-up rows conformed to the customer columns, with ``valid``.
 
     Valid rows have a name and an email within their declared lengths, a
-    city that is null or within its length, and a real registration day.
-    Email uniqueness is not checked here.
+    city that is null or within its length, and a real registration day:
+    exactly the declared constraints of the customers table. Email
+    uniqueness is not checked here.
     """
-    conformed = raw.select(
-        "load_seq", "source",
-        trim_to_null("customer_name").alias("customer_name"),
-        trim_to_null("email").alias("email"),
-        trim_to_null("city").alias("city"),
-        parse_iso_date("registration_date").alias("registration_date"))
-    valid = (F.col("customer_name").isNotNull()
-             & (char_len("customer_name") <= F.lit(_LENGTHS["customer_name"]))
-             & F.col("email").isNotNull()
-             & (char_len("email") <= F.lit(_LENGTHS["email"]))
-             & (F.col("city").isNull() | (char_len("city") <= F.lit(_LENGTHS["city"])))
-             & F.col("registration_date").isNotNull())
-    return conformed.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    return conform_text(raw, CUSTOMERS, passthrough=("load_seq", "source"), skip=("customer_id",))
 
 
 def number_valid_rows(conformed: DataFrame, start: int = 1) -> DataFrame:

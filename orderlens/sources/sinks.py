@@ -301,9 +301,17 @@ def _csv_header(columns: list[str]) -> str:
     return ",".join(quote(c) for c in columns) + "\n"
 
 
-def write_csv_file(df: DataFrame, path: str, *, sort_by: list[str]) -> None:
+def write_csv_file(df: DataFrame, path: str, *, sort_by: list[str], single_file: bool = True) -> None:
     """Write ``df`` as one UTF-8 CSV file with a header, sorted by ``sort_by``,
-    replacing any earlier file at ``path``."""
+    replacing any earlier file at ``path``.
+
+    With ``single_file=False`` the output is a folder of sorted parts, each
+    with a header, written fully in parallel (for outputs too large for one
+    file); part names follow the sort order.
+    """
+    if not single_file:
+        df.orderBy(*sort_by).write.mode("overwrite").options(**CSV_OPTIONS).option("header", "true").csv(path)
+        return
     spark = df.sparkSession
     files = _Files(spark, path)
     run = new_run_id()

@@ -67,3 +67,23 @@ def test_dense_ids_do_not_collect_rows_into_one_range(spark):
     df = spark.range(0, 20_000).withColumnRenamed("id", "k")
     numbered = assign_dense_ids(df, ["k"], "id", rows_per_range=2_000)
     assert numbered.agg(F.min("id"), F.max("id"), F.count_distinct("id")).first() == (1, 20_000, 20_000)
+
+
+def test_conform_text_to_declared_types(spark):
+    from orderlens.operators.intake import conform_text
+    from orderlens.schemas import ORDER_ITEMS
+
+    # Made-up raw order lines as text.
+    raw = spark.createDataFrame([(" 1 ", "10", "7", " 3 "), ("2", "10", "x", "1"), ("3", "", "7", "2"),
+                                 ("4", "11", "8", None)], "item_id string, order_id string, product_id string, quantity string")
+    got = {r.item_id: (r.order_id, r.product_id, r.quantity, r.valid) for r in conform_text(raw, ORDER_ITEMS).collect()}
+    assert got == {1: (10, 7, 3, True), 2: (10, None, 1, False), 3: (None, 7, 2, False), 4: (11, 8, None, False)}
+
+
+def test_csv_parts_mode(spark, tmp_path):
+    from orderlens.sources.sinks import write_csv_file
+
+    df = spark.range(0, 50).selectExpr("id AS k", "CAST(id * 2 AS STRING) AS v").repartition(4)
+    write_csv_file(df, str(tmp_path / "parts"), sort_by=["k"], single_file=False)
+    back = spark.read.option("header", "true").csv(str(tmp_path / "parts"))
+    assert sorted(int(r.k) for r in back.collect()) == list(range(50))
