@@ -380,7 +380,7 @@ def streaming_order_status(spark: SparkSession, source) -> DataFrame:
     table, checkpoint = _stream_paths(spark, source, "order_status_current")
     feed = as_source(source)
     stream_order_status.run_order_status_stream(spark, feed.path("order_updates"), table, checkpoint)
-    return BucketedTable(spark, table, "order_id", buckets=stream_order_status.STATUS_BUCKETS).read()
+    return BucketedTable(spark, table, "order_id").read()
 
 
 def streaming_customer_summary(spark: SparkSession, source) -> DataFrame:
@@ -390,7 +390,7 @@ def streaming_customer_summary(spark: SparkSession, source) -> DataFrame:
     stream_summary.run_summary_stream(
         spark, as_source(source).path("order_items"), t["customer_orders"], t["products"],
         t["customers"], table, jobs.store_path(spark, source, "streamed_lines"), checkpoint)
-    return BucketedTable(spark, table, "customer_id", buckets=stream_summary.LINE_BUCKETS).read(SUMMARY_SCHEMA)
+    return BucketedTable(spark, table, "customer_id").read(SUMMARY_SCHEMA)
 
 
 def streaming_intake_load(spark: SparkSession, source) -> DataFrame:

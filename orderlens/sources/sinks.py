@@ -39,6 +39,10 @@ CSV_OPTIONS = {
 }
 
 
+BUCKETS_CONF = "spark.orderlens.table.buckets"
+DEFAULT_BUCKETS = 16
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     """Folder of a Parquet table in the output folder."""
     return output_path(spark, "tables", table)
@@ -130,12 +134,17 @@ class BucketedTable:
 
     BUCKET = "_bucket"
 
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int | None = None):
+        """``buckets`` applies to a new table; an existing table keeps the
+        count it was created with. The default comes from
+        ``spark.orderlens.table.buckets`` (16); raise it on a large cluster
+        so one refresh rewrites a smaller share of the table."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
-        self.buckets = buckets
         self.files = _Files(spark, self.path)
+        stored = self._pointer().get("buckets")
+        self.buckets = int(stored or buckets or spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
 
     def bucket_of(self, column: str | None = None):
         from pyspark.sql import functions as F
@@ -176,7 +185,8 @@ class BucketedTable:
         return part, written
 
     def _commit(self, folders: dict[str, str], schema: T.StructType, notes: dict | None, tag: str) -> None:
-        pointer = json.dumps({"folders": folders, "notes": notes or {}, "schema": schema.json()})
+        pointer = json.dumps({"folders": folders, "notes": notes or {}, "schema": schema.json(),
+                              "key": self.key, "buckets": self.buckets})
         staged = f"{self.path}/_CURRENT.{tag}"
         self.files.write_text(staged, pointer)
         if self.files.exists(f"{self.path}/_CURRENT"):

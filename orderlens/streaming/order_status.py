@@ -19,9 +19,6 @@ from orderlens.sources.sinks import BucketedTable
 from orderlens.streaming.common import applied_batch, file_stream, run_to_end, start, upsert_buckets
 
 CURRENT_STATUS_COLUMNS = ["order_id", "customer_id", "order_date", "status", "changed_at"]
-# Hash buckets of order_id in the current-status table; a batch rewrites
-# only the buckets of the orders it changed.
-STATUS_BUCKETS = 64
 CURRENT_STATUS_SCHEMA = ("order_id bigint, customer_id bigint, order_date date, status string, "
                          "changed_at timestamp")
 
@@ -35,7 +32,7 @@ def run_order_status_stream(spark: SparkSession, feed_path: str, table_path: str
                             max_files_per_trigger: int | None = None, available_now: bool = True,
                             processing_time: str | None = None):
     """Upsert every order's current status into the table at ``table_path``."""
-    table = BucketedTable(spark, table_path, "order_id", buckets=STATUS_BUCKETS)
+    table = BucketedTable(spark, table_path, "order_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= applied_batch(table):

@@ -27,18 +27,14 @@ from orderlens.streaming.common import applied_batch, file_stream, run_to_end, s
 
 LINE_COLUMNS = ["item_id", "order_id", "product_id", "quantity", "customer_id", "category",
                 "unit_price", "line_total"]
-# Hash buckets of customer_id that partition the stored lines; a batch
-# rereads only the buckets of the customers it touches.
-LINE_BUCKETS = 64
-
-
 LINE_SCHEMA = ("item_id bigint, order_id bigint, product_id bigint, quantity int, customer_id bigint, "
                "category string, unit_price decimal(10,2), line_total decimal(21,2), customer_bucket int")
 
 
-def customer_bucket(buckets: int = LINE_BUCKETS):
-    """The hash bucket of ``customer_id``; the analytics table uses the same
-    buckets, so a batch replaces exactly the buckets it rereads."""
+def customer_bucket(buckets: int):
+    """The hash bucket of ``customer_id``; the stored lines and the analytics
+    table use the same buckets, so a batch replaces exactly the buckets it
+    rereads."""
     return F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int")
 
 
@@ -56,16 +52,16 @@ def run_summary_stream(spark: SparkSession, items_path: str, orders: DataFrame,
                        max_files_per_trigger: int | None = None, available_now: bool = True,
                        processing_time: str | None = None):
     """Keep the analytics table at ``table_path`` current with the line stream."""
-    table = BucketedTable(spark, table_path, "customer_id", buckets=LINE_BUCKETS)
+    table = BucketedTable(spark, table_path, "customer_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= applied_batch(table):
             return
         staged = f"{lines_path}/batch={batch_id}"
-        (batch.withColumn("customer_bucket", customer_bucket()).repartition("customer_bucket")
+        (batch.withColumn("customer_bucket", customer_bucket(table.buckets)).repartition("customer_bucket")
          .write.mode("overwrite").partitionBy("customer_bucket").parquet(staged))
         new_lines = spark.read.schema(LINE_SCHEMA).parquet(staged)
-        # At most LINE_BUCKETS numbers reach the Spark driver.
+        # At most table.buckets numbers reach the Spark driver.
         touched = [r[0] for r in new_lines.select("customer_bucket").distinct().collect()]
         if not touched:
             return

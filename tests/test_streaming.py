@@ -9,8 +9,8 @@ from orderlens.operators.intake import intake_load
 from orderlens.schemas import CUSTOMER_INTAKE, CUSTOMERS, ORDER_ITEMS, ORDER_UPDATES, SUMMARY_SCHEMA
 from orderlens.sources.sinks import BucketedTable, VersionedTable
 from orderlens.streaming.intake import read_results, run_intake_stream
-from orderlens.streaming.order_status import STATUS_BUCKETS, run_order_status_stream
-from orderlens.streaming.summary import LINE_BUCKETS, run_summary_stream
+from orderlens.streaming.order_status import run_order_status_stream
+from orderlens.streaming.summary import run_summary_stream
 
 
 def drop_file(spark, rows, schema, folder: str, name: str) -> None:
@@ -34,7 +34,7 @@ def test_summary_stream_matches_batch_with_repeats_and_restart(spark, tmp_path):
     run_summary_stream(*args, max_files_per_trigger=1)
     drop_file(spark, items[4:6] + items[:2], ORDER_ITEMS.schema, feed, "b3")
     run_summary_stream(*args, max_files_per_trigger=1)   # restart from the checkpoint
-    table = BucketedTable(spark, str(tmp_path / "table"), "customer_id", buckets=LINE_BUCKETS)
+    table = BucketedTable(spark, str(tmp_path / "table"), "customer_id")
     assert sorted_rows(table.read(SUMMARY_SCHEMA)) == EDGE_SUMMARY
     run_summary_stream(*args)                             # nothing new: nothing changes
     assert sorted_rows(table.read(SUMMARY_SCHEMA)) == EDGE_SUMMARY
@@ -50,7 +50,7 @@ def test_order_status_stream_keeps_latest_change(spark, tmp_path):
     drop_file(spark, rows[3:] + rows[:1], ORDER_UPDATES.schema, feed, "b")
     run_order_status_stream(spark, f"{feed}/*", str(tmp_path / "t"), str(tmp_path / "cp"),
                             max_files_per_trigger=1)
-    got = sorted_rows(BucketedTable(spark, str(tmp_path / "t"), "order_id", buckets=STATUS_BUCKETS).read())
+    got = sorted_rows(BucketedTable(spark, str(tmp_path / "t"), "order_id").read())
     expected = sorted_rows(latest_changes(spark.createDataFrame(rows, ORDER_UPDATES.schema)))
     assert got == expected
     assert {r[0]: r[3] for r in got} == {1: "completed", 2: "cancelled", 3: None}
