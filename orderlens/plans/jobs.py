@@ -24,7 +24,7 @@ from orderlens.operators.intake import as_customers, conform_intake, load_intake
 from orderlens.operators.joins import surviving_lines
 from orderlens.schemas import ORDERS, SOURCE_TABLES, SUMMARY_SCHEMA
 from orderlens.session import cut_lineage, output_path
-from orderlens.sources.sinks import BucketedTable, VersionedTable
+from orderlens.sources.sinks import VersionedTable
 from orderlens.sources.tables import extract, read_table
 
 FACT_COLUMNS = ["item_id", "order_id", "customer_id", "order_date", "status", "product_id",
@@ -155,15 +155,16 @@ def refresh_customer_summary(spark: SparkSession, source) -> DataFrame:
     """Bring the store's ``customer_analytics`` table up to date with the
     change feed, recomputing only the customers whose orders changed.
 
-    The table starts as the full summary over the stored orders, split into
-    hash buckets of the customer. Customers touched by the feed (old and new
-    owners of every changed order) are recomputed over the current orders
-    and replace their old rows; customers left with no surviving line
-    disappear; only the buckets holding touched customers are rewritten.
-    The result equals a full rebuild over the current orders.
+    The table starts as the full summary over the stored orders. Customers
+    touched by the feed (old and new owners of every changed order) are
+    recomputed over the current orders and replace their old rows;
+    customers left with no surviving line disappear. The expensive part,
+    the joins over order lines, covers only the touched customers; the
+    table itself (one row per customer) is rewritten by a map-only pass,
+    since a feed touches customers in nearly every part of it. The result
+    equals a full rebuild over the current orders.
     """
-    table = BucketedTable(spark, store_path(spark, source, "customer_analytics_incremental"),
-                          "customer_id")
+    table = store_table(spark, source, "customer_analytics_incremental")
     if not table.exists():
         t = extract(spark, source)
         lines = surviving_lines(t["customer_orders"], t["order_items"], t["products"])
@@ -171,10 +172,8 @@ def refresh_customer_summary(spark: SparkSession, source) -> DataFrame:
     if table.notes().get("feed_applied"):
         return table.read(SUMMARY_SCHEMA)
     affected, _, after = feed_impact(spark, source)
-    # One number per bucket, at most table.buckets of them.
-    buckets = [r[0] for r in affected.select(table.bucket_of().alias("b")).distinct().collect()]
-    kept = table.read(SUMMARY_SCHEMA, buckets=buckets).join(affected, "customer_id", "left_anti")
-    table.replace(kept.unionByName(after), buckets, notes={"feed_applied": True})
+    kept = table.read(SUMMARY_SCHEMA).join(affected, "customer_id", "left_anti")
+    table.write(kept.unionByName(after), notes={"feed_applied": True})
     return table.read(SUMMARY_SCHEMA)
 
 
