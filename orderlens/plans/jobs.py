@@ -65,19 +65,24 @@ def write_quarantine(spark: SparkSession, source) -> DataFrame:
     """Split each source table into clean rows and quarantined rows with the
     rules they break; write both and return the quarantined rows.
 
-    Each table's rows are checked once and written with their rules; the
-    clean and quarantined tables are then cut from that written copy.
+    Each table's rows are checked once and written in one job, in two
+    folders: ``quarantined=false`` holds the clean rows, ``quarantined=true``
+    the rows with their rules (see :func:`read_checked`).
     """
-    flagged = {}
     for name, df in audits.flag_rows(extract(spark, source)).items():
-        checked = store_table(spark, source, f"{name}_checked")
-        checked.write(df)
-        flagged[name] = checked.read()
-    for name, df in audits.clean_rows(flagged).items():
-        store_table(spark, source, f"{name}_clean").write(df)
-    table = store_table(spark, source, "quarantine")
-    table.write(audits.quarantined_rows(flagged))
-    return table.read()
+        store_table(spark, source, f"{name}_checked").write(
+            df.withColumn("quarantined", F.size("rules") > F.lit(0)), partition_by="quarantined")
+    return audits.quarantined_rows({name: read_checked(spark, source, name, quarantined=True)
+                                    for name in SOURCE_TABLES})
+
+
+def read_checked(spark: SparkSession, source, name: str, quarantined: bool) -> DataFrame:
+    """The clean (``quarantined=False``) or quarantined rows of one source
+    table as last written by :func:`write_quarantine`; clean rows come in
+    the table's declared columns, quarantined ones with their ``rules``."""
+    rows = store_table(spark, source, f"{name}_checked").read() \
+        .where(F.col("quarantined") == F.lit(quarantined)).drop("quarantined")
+    return rows if quarantined else rows.select(*SOURCE_TABLES[name].columns)
 
 
 def write_source_audit(spark: SparkSession, source) -> DataFrame:

@@ -104,14 +104,19 @@ class VersionedTable:
         if not self.files.rename(staged, f"{self.path}/_CURRENT"):
             raise OSError(f"could not switch table {self.path} to part {parts[-1]}")
 
-    def _write_part(self, df: DataFrame) -> str:
+    def _write_part(self, df: DataFrame, partition_by: str | None = None) -> str:
         part = f"v-{int(time.time() * 1000):013d}-{new_run_id()}"
-        df.write.mode("errorifexists").parquet(f"{self.path}/{part}")
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(f"{self.path}/{part}")
         return part
 
-    def write(self, df: DataFrame, notes: dict | None = None) -> str:
-        """Replace the contents with the rows of ``df``."""
-        part = self._write_part(df)
+    def write(self, df: DataFrame, notes: dict | None = None, partition_by: str | None = None) -> str:
+        """Replace the contents with the rows of ``df``, optionally in folders
+        by the value of ``partition_by`` (reads filtering on it skip the
+        other folders)."""
+        part = self._write_part(df, partition_by)
         self._commit([part], df.schema, notes)
         return part
 
