@@ -31,9 +31,3 @@ def drop_suspicious(items: DataFrame, max_quantity: int = MAX_PLAUSIBLE_QUANTITY
 def revenue_orders(orders: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Distinct non-cancelled orders."""
     return drop_cancelled(distinct_rows(orders, columns))
-
-
-def plausible_items(items: DataFrame, columns: list[str] | None = None,
-                    max_quantity: int = MAX_PLAUSIBLE_QUANTITY) -> DataFrame:
-    """Distinct order lines with a plausible quantity."""
-    return drop_suspicious(distinct_rows(items, columns), max_quantity)

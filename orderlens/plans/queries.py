@@ -8,7 +8,6 @@ acts on it. They are the public entry points a scheduler or notebook calls.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlens.operators import aggregates as agg
 from orderlens.operators import audits, changes, checks, intake, joins, profiles, sketches
@@ -18,7 +17,6 @@ from orderlens.plans import jobs, pipeline
 from orderlens.schemas import CUSTOMER_INTAKE, SOURCE_TABLES, SUMMARY_SCHEMA
 from orderlens.sources.sinks import (
     BucketedTable,
-    VersionedTable,
     read_back_table,
     read_csv_file,
     write_csv_file,
