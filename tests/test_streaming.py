@@ -72,3 +72,20 @@ def test_intake_stream_matches_batch_load_over_batches(spark, tmp_path):
     assert got == expected
     loaded = VersionedTable(spark, str(tmp_path / "cust")).read()
     assert loaded.count() == 1 + sum(1 for r in got if r[6])
+
+
+def test_intake_stream_rebuilds_customers_left_behind_by_a_stop(spark, tmp_path):
+    # Made-up sign-up rows in two arrivals.
+    raw = [(i, "web_form", f"Name {i}", f"v{i}@example.com", None, "2025-07-01") for i in range(1, 9)]
+    customers = spark.createDataFrame([(50, "Old", "old@example.com", None, dt.date(2020, 1, 1))],
+                                      CUSTOMERS.schema)
+    feed, cust = str(tmp_path / "intake"), str(tmp_path / "cust")
+    args = (spark, f"{feed}/*", customers, str(tmp_path / "res"), cust, str(tmp_path / "cp"))
+    drop_file(spark, raw[:4], CUSTOMER_INTAKE.schema, feed, "p0")
+    run_intake_stream(*args)
+    # A stop after the results were committed but before the customers caught up.
+    VersionedTable(spark, cust).write(customers, notes={"batch": -1})
+    drop_file(spark, raw[4:], CUSTOMER_INTAKE.schema, feed, "p1")
+    run_intake_stream(*args)
+    ids = sorted(r.customer_id for r in VersionedTable(spark, cust).read().collect())
+    assert ids == [50, 51, 52, 53, 54, 55, 56, 57, 58]
