@@ -12,6 +12,8 @@ complete and current, or the old one still is.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +43,15 @@ def store_table(spark: SparkSession, source, name: str) -> VersionedTable:
     return VersionedTable(spark, store_path(spark, source, name))
 
 
+def run_together(actions) -> list:
+    """Run independent Spark actions at once, one thread each, so the
+    scheduler overlaps their stages; returns their results in order and
+    re-raises the first failure."""
+    actions = list(actions)
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        return [f.result() for f in [pool.submit(a) for a in actions]]
+
+
 def write_clean_order_lines(spark: SparkSession, source) -> DataFrame:
     """Write the surviving order lines, with order and product attributes
     and line totals, as the ``clean_order_lines`` fact table."""
@@ -56,8 +67,8 @@ def write_deduplicated(spark: SparkSession, source) -> DataFrame:
     """Write a copy of each table without exact repeats; report the counts."""
     names = (*SOURCE_TABLES, "order_updates")
     tables = extract(spark, source, names)
-    for name, df in tables.items():
-        store_table(spark, source, f"{name}_distinct").write(distinct_rows(df))
+    run_together(partial(store_table(spark, source, f"{name}_distinct").write, distinct_rows(df))
+                 for name, df in tables.items())
     return dedup_report(tables)
 
 
@@ -69,9 +80,10 @@ def write_quarantine(spark: SparkSession, source) -> DataFrame:
     folders: ``quarantined=false`` holds the clean rows, ``quarantined=true``
     the rows with their rules (see :func:`read_checked`).
     """
-    for name, df in audits.flag_rows(extract(spark, source)).items():
-        store_table(spark, source, f"{name}_checked").write(
-            df.withColumn("quarantined", F.size("rules") > F.lit(0)), partition_by="quarantined")
+    run_together(
+        partial(store_table(spark, source, f"{name}_checked").write,
+                df.withColumn("quarantined", F.size("rules") > F.lit(0)), partition_by="quarantined")
+        for name, df in audits.flag_rows(extract(spark, source)).items())
     return audits.quarantined_rows({name: read_checked(spark, source, name, quarantined=True)
                                     for name in SOURCE_TABLES})
 

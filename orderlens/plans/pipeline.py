@@ -9,8 +9,8 @@ Run order:
 3. Run the five quality checks on the staged rows. A failed check raises
    :class:`~orderlens.operators.checks.ValidationError` naming every failure,
    and neither output is touched.
-4. Publish: record the run as pending, overwrite the analytics table, write
-   the CSV file, then record the run as committed.
+4. Publish: record the run as pending, overwrite the analytics table and
+   write the CSV file (both at once), then record the run as committed.
 
 The publish log makes the two outputs agree even when a run stops between
 the two writes: the next run (or :func:`recover`) finds the pending run and
@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators.aggregates import customer_summary
 from orderlens.operators.checks import SUMMARY_CHECKS, validate
 from orderlens.operators.joins import surviving_lines
+from orderlens.plans.jobs import run_together
 from orderlens.schemas import SUMMARY_SCHEMA
 from orderlens.session import JDBC_URL_CONF, build_session, new_run_id, output_path
 from orderlens.sources.jdbc import resolve_url
@@ -100,10 +101,18 @@ class PublishLog:
 
 
 def _publish(spark: SparkSession, staged: DataFrame, targets: Targets, fail_between_writes: bool) -> None:
-    write_table(staged, targets.table, url=targets.url, properties=targets.props, path=targets.path)
+    """Write both outputs from the staged rows. The run is already marked
+    pending, so the two writes are independent and run at the same time."""
+    def table() -> None:
+        write_table(staged, targets.table, url=targets.url, properties=targets.props, path=targets.path)
+
+    def csv() -> None:
+        write_csv_file(staged, targets.csv_path, sort_by=["customer_id"])
+
     if fail_between_writes:
+        table()
         raise RuntimeError("stopped between the table write and the CSV write")
-    write_csv_file(staged, targets.csv_path, sort_by=["customer_id"])
+    run_together([table, csv])
 
 
 def recover(spark: SparkSession, targets: Targets) -> str | None:
