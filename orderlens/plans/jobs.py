@@ -157,12 +157,14 @@ def summary_of(customers_subset: DataFrame, orders: DataFrame, tables: dict[str,
     return agg.customer_summary(lines, tables["customers"].join(customers_subset, "customer_id", "left_semi"))
 
 
-def feed_impact(spark: SparkSession, source) -> tuple[DataFrame, DataFrame, DataFrame]:
+def feed_impact(spark: SparkSession, source,
+                affected: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(affected, before, after)``: the customers the change feed touches
     and their summary rows before and after it is applied."""
     t = extract(spark, source)
     feed = read_table(spark, source, "order_updates")
-    affected = affected_customers(t["customer_orders"], feed)
+    if affected is None:
+        affected = affected_customers(t["customer_orders"], feed)
     before = summary_of(affected, t["customer_orders"], t)
     after = summary_of(affected, current_orders_of(t["customer_orders"], feed, affected), t)
     return affected, before, after
@@ -182,13 +184,20 @@ def refresh_customer_summary(spark: SparkSession, source) -> DataFrame:
     equals a full rebuild over the current orders.
     """
     table = store_table(spark, source, "customer_analytics_incremental")
-    if not table.exists():
-        t = extract(spark, source)
-        lines = surviving_lines(t["customer_orders"], t["order_items"], t["products"])
-        table.write(agg.customer_summary(lines, t["customers"]), notes={"feed_applied": False})
     if table.notes().get("feed_applied"):
         return table.read(SUMMARY_SCHEMA)
-    affected, _, after = feed_impact(spark, source)
+    t = extract(spark, source)
+
+    def build() -> None:
+        lines = surviving_lines(t["customer_orders"], t["order_items"], t["products"])
+        table.write(agg.customer_summary(lines, t["customers"]), notes={"feed_applied": False})
+
+    def touched() -> DataFrame:
+        return affected_customers(t["customer_orders"], read_table(spark, source, "order_updates"))
+
+    # The first build and the affected set are independent: run them together.
+    affected = run_together([build, touched])[1] if not table.exists() else touched()
+    affected, _, after = feed_impact(spark, source, affected)
     kept = table.read(SUMMARY_SCHEMA).join(affected, "customer_id", "left_anti")
     table.write(kept.unionByName(after), notes={"feed_applied": True})
     return table.read(SUMMARY_SCHEMA)
