@@ -58,3 +58,14 @@ def test_late_changes_match_brute_force_across_buckets(spark):
     for bucket in (3600, 86_400):
         got = {tuple(r) for r in late_changes(df, 86_400, bucket_seconds=bucket).collect()}
         assert got == brute_force_late(rows, 86_400)
+
+
+def test_lateness_boundary_and_rounding(spark):
+    day = dt.timedelta(days=1)
+    rows = [
+        (1, 1, dt.date(2025, 1, 1), "shipped", ts(0), ts(0) + day),                               # exactly L
+        (2, 1, dt.date(2025, 1, 1), "shipped", ts(0), ts(0) + day + dt.timedelta(microseconds=1)),
+        (3, 1, dt.date(2025, 1, 1), "shipped", ts(0), ts(0) + day + dt.timedelta(seconds=2.9)),
+    ]
+    got = {r.order_id: r.delay_seconds for r in late_changes(spark.createDataFrame(rows, ORDER_UPDATES.schema)).collect()}
+    assert got == {2: 86_400, 3: 86_402}
