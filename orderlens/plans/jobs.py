@@ -214,19 +214,23 @@ def load_customer_intake(spark: SparkSession, source) -> DataFrame:
     """
     customers = store_table(spark, source, "customers")
     if not customers.exists():
-        customers.write(read_table(spark, source, "customers"), notes={"loaded_through": None})
+        base = read_table(spark, source, "customers")
+        customers.write(base, notes={"loaded_through": None, "max_customer_id": max_customer_id(base)})
     results = store_table(spark, source, "customer_intake_results")
     rejected = store_table(spark, source, "customer_intake_rejected")
-    through = customers.notes().get("loaded_through")
+    notes = customers.notes()
+    through, top = notes.get("loaded_through"), int(notes.get("max_customer_id", 0))
     raw = read_table(spark, source, "customer_intake")
     if through is not None:
         raw = raw.where(F.col("load_seq") > F.lit(through))
     current = customers.read(SOURCE_TABLES["customers"].schema)
-    batch = load_intake(conform_intake(raw), current.select("email"), max_customer_id(current) + 1)
+    # The largest key so far travels in the table's notes, so a load never
+    # rescans the customers for it.
+    batch = load_intake(conform_intake(raw), current.select("email"), top + 1)
     staged = store_table(spark, source, "customer_intake_batch")
     staged.write(batch)
     batch = staged.read()
-    last = batch.agg(F.max("load_seq")).collect()[0][0]
+    last, new_top = batch.agg(F.max("load_seq"), F.max("customer_id")).collect()[0]
     if last is not None:
         # The customers table commits the load. The other two record it
         # first under the same mark, so a rerun after a stop skips what a
@@ -237,5 +241,6 @@ def load_customer_intake(spark: SparkSession, source) -> DataFrame:
         if rejected.notes() != mark:
             rejected.append(batch.where(~F.col("accepted")).select(
                 "load_seq", "customer_name", "email", "city", "registration_date"), notes=mark)
-        customers.append(as_customers(batch), notes={"loaded_through": int(last)})
+        customers.append(as_customers(batch), notes={"loaded_through": int(last),
+                                                     "max_customer_id": max(top, int(new_top or 0))})
     return results.read() if results.exists() else batch

@@ -49,19 +49,29 @@ def run_intake_stream(spark: SparkSession, intake_path: str, customers: DataFram
                                    notes={"batch": done})
 
     done_before: dict[str, int] = {}
+    known_top: list[int] = []
+
+    def base_top() -> int:
+        if not known_top:
+            known_top.append(max_customer_id(customers))
+        return known_top[0]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new_part = None
         done_before["batch"] = applied_batch(results)
         if batch_id > done_before["batch"]:
             taken = customers.select("email")
-            first_key = max_customer_id(customers) + 1
+            # The largest key so far travels in the results' notes.
+            top = int(results.notes().get("max_customer_id", base_top())) if results.exists() else base_top()
             if results.exists():
-                accepted = results.read().where(F.col("accepted"))
-                taken = taken.unionByName(accepted.select("email"))
-                first_key = max(first_key, max_customer_id(accepted) + 1)
-            new_part = results.append(load_intake(conform_intake(batch), taken, first_key),
-                                      notes={"batch": batch_id})
+                taken = taken.unionByName(results.read().where(F.col("accepted")).select("email"))
+            loaded = load_intake(conform_intake(batch), taken, top + 1)
+            staged = VersionedTable(spark, f"{results_path}_batch")
+            staged.write(loaded)
+            loaded = staged.read()
+            new_top = loaded.agg(F.max("customer_id")).collect()[0][0]
+            new_part = results.append(loaded, notes={"batch": batch_id,
+                                                     "max_customer_id": max(top, int(new_top or 0))})
         sync_customers(new_part)
 
     intake = file_stream(spark, intake_path, CUSTOMER_INTAKE.schema,
