@@ -117,3 +117,20 @@ def test_audit_counts_repeats_as_stored(spark):
     assert got[("customer_orders", "not_null:customer_id")] == 2
     assert got[("customer_orders", "not_null:status")] == 2
     assert got[("customer_orders", "primary_key:order_id")] == 1
+
+
+def test_quarantine_job_writes_clean_and_quarantined_rows(spark, out_dir, tmp_path):
+    from conftest import write_tables
+
+    from orderlens.plans import jobs
+
+    tables = copy.deepcopy(EDGE)
+    change("order_items", 0, product_id=99)(tables)
+    repeat("order_items", 1)(tables)
+    source = write_tables(spark, tables, str(tmp_path / "src"))
+    bad = {(r.table_name, r.row_key) for r in jobs.write_quarantine(spark, source).collect()}
+    assert bad == {("order_items", 1)}
+    clean = jobs.read_checked(spark, source, "order_items", quarantined=False)
+    assert clean.columns == SOURCE_TABLES["order_items"].columns
+    assert sorted(r.item_id for r in clean.collect()) == list(range(2, 13))
+    assert jobs.read_checked(spark, source, "customers", quarantined=False).count() == 6
