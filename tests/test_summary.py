@@ -114,3 +114,21 @@ def test_validation_error_names_every_failure(spark):
     with pytest.raises(ValidationError) as err:
         validate(df)
     assert set(err.value.failed) == {"customer_name_not_null", "total_orders_positive"}
+
+
+def test_summary_does_not_depend_on_partitioning(spark):
+    t = frames(spark, EDGE)
+    for n in (1, 5):
+        parts = {k: v.repartition(n) for k, v in t.items()}
+        lines = surviving_lines(parts["customer_orders"], parts["order_items"], parts["products"])
+        assert sorted(tuple(r) for r in agg.customer_summary(lines, parts["customers"]).collect()) == EDGE_SUMMARY
+
+
+def test_revenue_reconciles_on_sample_tables(spark):
+    from conftest import data_dir
+
+    for folder in ("sf0.01", "odd"):
+        row = q.revenue_reconciliation(spark, data_dir(folder)).first()
+        assert row.surviving_revenue == row.summary_revenue + row.unattributed_revenue
+        total = q.customer_summary(spark, data_dir(folder)).agg({"total_revenue": "sum"}).first()[0]
+        assert total == row.summary_revenue
