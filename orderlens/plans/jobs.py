@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import aggregates as agg
 from orderlens.operators import audits
 from orderlens.operators.changes import apply_changes, latest_changes
-from orderlens.operators.dedup import dedup_report, distinct_rows
+from orderlens.operators.dedup import distinct_rows
 from orderlens.operators.intake import as_customers, conform_intake, load_intake, max_customer_id
 from orderlens.operators.joins import surviving_lines
 from orderlens.schemas import ORDERS, SOURCE_TABLES, SUMMARY_SCHEMA
@@ -64,12 +64,20 @@ def write_clean_order_lines(spark: SparkSession, source) -> DataFrame:
 
 
 def write_deduplicated(spark: SparkSession, source) -> DataFrame:
-    """Write a copy of each table without exact repeats; report the counts."""
+    """Write a copy of each table without exact repeats; report the counts.
+
+    The report counts the stored rows and the rows of each written copy;
+    both counts come from Parquet metadata, so the report costs no second
+    pass over the data.
+    """
     names = (*SOURCE_TABLES, "order_updates")
     tables = extract(spark, source, names)
-    run_together(partial(store_table(spark, source, f"{name}_distinct").write, distinct_rows(df))
-                 for name, df in tables.items())
-    return dedup_report(tables)
+    copies = {name: store_table(spark, source, f"{name}_distinct") for name in names}
+    run_together(partial(copies[name].write, distinct_rows(df)) for name, df in tables.items())
+    counts = run_together([tables[n].count for n in names] + [copies[n].read().count for n in names])
+    rows = [(n, counts[i], counts[len(names) + i], counts[i] - counts[len(names) + i])
+            for i, n in enumerate(names)]
+    return spark.createDataFrame(rows, "table_name string, total_rows bigint, distinct_rows bigint, removed bigint")
 
 
 def write_quarantine(spark: SparkSession, source) -> DataFrame:
