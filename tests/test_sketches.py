@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -10,8 +11,9 @@ from orderlens.operators import sketches
 from orderlens.plans import queries as q
 
 
-def test_buyers_within_ten_percent(spark):
-    source = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_buyers_within_ten_percent(spark, folder):
+    source = data_dir(folder)
     lines = q._lines(spark, source)
     exact = {r.category: r.n for r in lines.groupBy("category")
              .agg(F.count_distinct("customer_id").alias("n")).collect()}
