@@ -23,7 +23,7 @@ def _digits(value: Column) -> Column:
 
 def is_card(value: Column) -> Column:
     """16 to 19 digits that pass the Luhn check."""
-    return F.length(_digits(value)).between(16, 19) & F.luhn_check(_digits(value))
+    return F.length(_digits(value)).between(16, 19) & F.call_function("luhn_check", _digits(value))
 
 
 def is_account(value: Column) -> Column:
