@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.storage import documents, free_name
+from orderlens.llm.storage import documents, free_name, stored
 
 BLOCK_BITS = 32768  # bits of one bitmap made by bitmap_construct_agg
 RESULT = ["keep_id", "group_size", "kept", "text_sha256"]
@@ -74,8 +74,10 @@ def mark_copies(docs: DataFrame, bits_per_row: int = 16, max_filter_mb: int = 12
         *docs.columns, F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), sha.alias("text_sha256"))
     maybe = rows.where(repeated).select(*docs.columns, sha.alias("text_sha256"))
-    groups = maybe.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"),
-                                              F.count(F.lit(1)).alias("group_size"))
+    # Written first, so that the join is one of two plain inputs: a small one is
+    # broadcast, and otherwise Spark splits the rows of a text with very many copies.
+    groups = stored(maybe.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"),
+                                                     F.count(F.lit(1)).alias("group_size")), "copy-groups")
     return unique.unionByName(
         maybe.join(groups, "text_sha256")
         .select(*docs.columns, "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
