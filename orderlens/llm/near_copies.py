@@ -44,7 +44,7 @@ def sketches(sets: list[np.ndarray], bins: int = BANDS * BAND_ROWS) -> np.ndarra
     for turn in range(2 * bins):
         if not len(shingles):
             break
-        hashed = mixed(shingles + SEEDS[0] * np.uint64(turn + 1))
+        hashed = mixed(shingles + np.uint64(int(SEEDS[0]) * (turn + 1) % 2**64))
         place = ((hashed >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)).astype(np.int64) if turn < bins else turn - bins
         value = np.uint64(turn << 32) | (hashed & np.uint64(0xFFFFFFFF))
         np.minimum.at(out.reshape(-1), owner * bins + place, value)  # earlier rounds have smaller values
