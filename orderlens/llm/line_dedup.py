@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.storage import complete_folders, documents, free_name, new_folder
+from orderlens.llm.storage import complete_folders, documents, free_name, new_folder, stored
 
 BLANKS = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -122,7 +122,7 @@ def drop_repeated_lines(docs: DataFrame, runs: LineRuns, min_length: int = 20) -
     lose the same lines; a null ``doc_id`` ranks below all others.
     """
     docs = docs.drop(*RESULT)
-    repeated = runs.repeated()
+    repeated = stored(runs.repeated(), "repeated-lines")
     version = F.xxhash64("text")
     lines = docs.select("doc_id", version.alias("version"), F.posexplode(lines_of(F.col("text"))).alias("at", "text"))
     lines = lines.withColumn("key", line_key(F.col("text"))).where(F.length("key") >= min_length)
