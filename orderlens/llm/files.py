@@ -26,7 +26,7 @@ def new_file(folder: str, ending: str) -> Iterator[tuple[str, BinaryIO]]:
     system, path = _open(folder)
     system.create_dir(path, recursive=True)
     name = f"{uuid.uuid4().hex}{ending}"
-    with system.open_output_stream(f"{path}/{name}") as out:
+    with system.open_output_stream(f"{path}/{name}", compression=None) as out:
         yield name, out
 
 
