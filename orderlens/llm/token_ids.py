@@ -97,13 +97,14 @@ def encoder(path: str) -> WordEncoder:
 
 def train_dictionary(docs: DataFrame, tokenizer: str, samples: int = 1000, sample_chars: int = 8192,
                      size: int = 32768) -> bytes:
-    """A dictionary trained on the ids of ``samples`` documents, picked by a hash of their text.
+    """A dictionary trained on the ids of about ``samples`` documents, picked by a hash of ``doc_id``.
 
-    At most ``sample_chars`` characters of each are looked at; this bounds what
-    reaches the driver. With too little to learn from, the dictionary is empty.
+    At most twice as many, and ``sample_chars`` characters of each, reach the
+    driver. With too little to learn from, the dictionary is empty.
     """
-    text = F.substring("text", 1, sample_chars)
-    rows = docs.where("text is not null").select(text.alias("text"), F.xxhash64(text).alias("at")).orderBy("at").limit(samples)
+    one_in = max(1, docs.count() // samples)
+    picked = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).where("text is not null")
+    rows = picked.select(F.substring("text", 1, sample_chars).alias("text")).limit(2 * samples)
     ids = encoder(tokenizer).encode([r["text"] for r in rows.collect()])
     try:
         return zstandard.train_dictionary(size, [x for x in ids if x]).as_bytes()
