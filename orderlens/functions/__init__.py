@@ -1,24 +1 @@
-"""Column expressions shared by the operators; all are built-in Spark SQL
-functions, so they stay inside whole-stage code generation."""
-
-from orderlens.functions.columns import (
-    char_len,
-    is_plausible_quantity,
-    is_revenue_status,
-    line_total,
-    null_safe_differs,
-    parse_iso_date,
-    round_half_up_cents,
-    trim_to_null,
-)
-
-__all__ = [
-    "char_len",
-    "is_plausible_quantity",
-    "is_revenue_status",
-    "line_total",
-    "null_safe_differs",
-    "parse_iso_date",
-    "round_half_up_cents",
-    "trim_to_null",
-]
+"""Column expressions of the order model."""

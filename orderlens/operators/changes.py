@@ -37,17 +37,33 @@ def latest_changes(updates: DataFrame) -> DataFrame:
             .select("order_id", "w.customer_id", "w.order_date", "w.status", "w.changed_at"))
 
 
+CHANGE_TIMES = ["changed_at", "received_at"]
+
+
 def apply_changes(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """Orders after applying the feed: each order in the feed takes its latest
     change (new orders are added); other orders keep their stored row.
 
-    Feed rows outrank stored rows; stored rows carry no change time.
+    The result also has the ``changed_at`` and ``received_at`` of the change
+    each row comes from, null for a row of the snapshot. ``orders`` may be such
+    a result: a feed row then wins only if it is later than the one stored, so
+    deliveries may come in any order, in parts or again.
     """
-    no_time = F.lit(None).cast("timestamp")
-    stored = orders.select("order_id", _latest(F.lit(0), no_time, no_time).alias("v"))
-    feed = updates.select("order_id", _latest(F.lit(1), F.col("changed_at"), F.col("received_at")).alias("v"))
-    return (stored.unionByName(feed).groupBy("order_id").agg(F.max("v").alias("w"))
-            .select("order_id", "w.customer_id", "w.order_date", "w.status"))
+    if "changed_at" not in orders.columns:
+        orders = orders.withColumns({c: F.lit(None).cast("timestamp") for c in CHANGE_TIMES})
+    known = F.col("changed_at").isNotNull().cast("int")
+    rows = orders.select("order_id", _latest(known, *map(F.col, CHANGE_TIMES)).alias("v")).unionByName(
+        updates.select("order_id", _latest(F.lit(1), *map(F.col, CHANGE_TIMES)).alias("v")))
+    return rows.groupBy("order_id").agg(F.max("v").alias("w")).select(
+        *(F.col("order_id") if c == "order_id" else F.col(f"w.{c}") for c in ORDER_COLUMNS + CHANGE_TIMES))
+
+
+def customers_of_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Customers who own an order, before or after, that differs between the two."""
+    both = before.select(*ORDER_COLUMNS, F.lit(1).alias("side")).unionByName(
+        after.select(*ORDER_COLUMNS, F.lit(2).alias("side")))
+    changed = both.groupBy(*ORDER_COLUMNS).agg(F.bit_or("side").alias("sides")).where("sides <> 3")
+    return changed.where("customer_id is not null").select("customer_id").distinct()
 
 
 def late_changes(updates: DataFrame, lateness_seconds: int = 86_400,

@@ -9,7 +9,6 @@ on one reducer.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def distinct_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -38,28 +37,3 @@ def distinct_by_key(df: DataFrame, key: str, columns: list[str] | None = None) -
     if columns:
         df = df.select(*dict.fromkeys([key, *columns]))
     return df.dropDuplicates([key])
-
-
-def copy_counts(df: DataFrame) -> DataFrame:
-    """One row per distinct row of ``df`` with ``copies``, its number of
-    stored copies."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
-
-
-def dedup_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table: rows as stored, distinct rows, and repeats removed.
-
-    One pass per table: rows are grouped with their copies (partially, map
-    side), and both counts come from the grouped rows.
-    """
-    parts = []
-    for name, df in tables.items():
-        parts.append(copy_counts(df)
-                     .agg(F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("total_rows"),
-                          F.count(F.lit(1)).alias("distinct_rows"))
-                     .select(F.lit(name).alias("table_name"), "total_rows", "distinct_rows",
-                             (F.col("total_rows") - F.col("distinct_rows")).alias("removed")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -116,3 +116,9 @@ def intake_load(raw: DataFrame, customers: DataFrame) -> DataFrame:
 def as_customers(loaded: DataFrame) -> DataFrame:
     """Accepted intake rows in the customers table layout."""
     return loaded.where(F.col("accepted")).select(*CUSTOMERS.columns)
+
+
+def as_rejected(loaded: DataFrame) -> DataFrame:
+    """Rejected intake rows, as far as they could be read."""
+    return loaded.where(~F.col("accepted")).select(
+        "load_seq", "customer_name", "email", "city", "registration_date")

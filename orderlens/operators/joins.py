@@ -54,12 +54,13 @@ def surviving_lines(orders: DataFrame, items: DataFrame, products: DataFrame, *,
     A line survives when its order exists with a non-null status other than
     ``cancelled``, its quantity is non-null and at most ``max_quantity``, and
     its product exists. Each table counts exact repeats once. The filters
-    run first (inside the scans), each table is then reduced to one row per
-    key, which leaves orders hash-partitioned on ``order_id`` for the join
-    with the lines, and only surviving rows are shuffled.
+    run first (inside the scans), and only surviving rows are shuffled. Lines
+    are dealt by ``order_id`` once: repeats of a line name the same order, so
+    they meet there too, and the join with the orders needs no other shuffle.
     """
     o = distinct_by_key(drop_cancelled(orders), "order_id", list(order_columns))
-    i = distinct_by_key(drop_suspicious(items, max_quantity), "item_id", ITEM_COLUMNS[1:])
+    i = (drop_suspicious(items, max_quantity).select(*ITEM_COLUMNS).repartition("order_id")
+         .dropDuplicates(["order_id", "item_id"]))
     p = distinct_by_key(products, "product_id", list(dict.fromkeys(("category", "unit_price",
                                                                     *product_columns))))
     lines = i.join(o, "order_id", "inner").join(p, "product_id", "inner")

@@ -1,65 +1,38 @@
 """Dense surrogate keys 1..N in a given order, computed in parallel.
 
-A global ``row_number()`` would pull every row into one task. Instead the
-ordering column is cut into value ranges at approximate quantiles (one
-small aggregate), each row is placed in its range with a binary search on
-the JVM, and every range is numbered on its own. The row count of each
-range (one row per range) gives its offset, so the keys are exactly
-1..N with no gaps, whatever the data size. Ranges hold about the same
-number of rows, so no task gets more than its share.
+A global ``row_number()`` would pull every row into one task. Instead the rows
+are dealt into ranges of the ordering columns, each range is numbered on its
+own, and the row counts of the ranges before it (one row per range) are added.
+The keys are exactly 1..N with no gaps, whatever the number of ranges.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows a range should hold at most, on average; sets the number of ranges.
-ROWS_PER_RANGE = 2_000_000
-# Relative rank error of the range boundaries.
-QUANTILE_ERROR = 0.001
-
+from orderlens.session import cut_lineage
 
-def _boundaries(df: DataFrame, column: str, ranges: int) -> list[float]:
-    if ranges <= 1:
-        return []
-    probs = [i / ranges for i in range(1, ranges)]
-    row = df.agg(F.percentile_approx(F.col(column).cast("double"), probs,
-                                     int(1 / QUANTILE_ERROR)).alias("q")).collect()[0]
-    return sorted(set(row["q"] or []))
+RANGES_CONF = "spark.orderlens.key.ranges"
 
 
 def assign_dense_ids(df: DataFrame, order_by: list[str], id_col: str, *, start: int = 1,
-                     rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                     ranges: int | None = None) -> DataFrame:
     """Add ``id_col`` numbering the rows ``start, start+1, ...`` in the order
-    of ``order_by`` (ties broken by the later columns); the first column
-    must be numeric and non-null.
+    of ``order_by`` (ties broken by the later columns).
 
-    Runs two small driver-side reads: the row count and the range
-    boundaries (at most ``count / rows_per_range`` numbers).
+    ``ranges`` defaults to the setting ``spark.orderlens.key.ranges``, and that
+    to the number of shuffle partitions. Rows are evaluated once and kept in the
+    checkpoint folder, so that counting and numbering see the same ranges.
     """
-    lead = order_by[0]
-    total = df.count()
-    ranges = max(1, math.ceil(total / rows_per_range))
-    inner = _boundaries(df, lead, ranges)
-    if inner:
-        keyed = df.withColumn("_key", F.col(lead).cast("double"))
-        bucketed = Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol="_key",
-                              outputCol="_range", handleInvalid="keep").transform(keyed).drop("_key")
-    else:
-        bucketed = df.withColumn("_range", F.lit(0.0))
-    counts = bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per range: the window below sees at most len(splits) rows.
-    offsets = counts.select(
-        "_range",
-        (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_before"))
+    conf = df.sparkSession.conf
+    ranges = ranges or int(conf.get(RANGES_CONF, conf.get("spark.sql.shuffle.partitions")))
+    dealt = cut_lineage(df.repartitionByRange(ranges, *order_by).withColumn("_range", F.spark_partition_id()))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = dealt.groupBy("_range").count().select(
+        "_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
     within = Window.partitionBy("_range").orderBy(*order_by)
-    numbered = bucketed.withColumn("_rank", F.row_number().over(within))
-    return (numbered.join(F.broadcast(offsets), "_range", "inner")
-            .withColumn(id_col, (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_rank")
-                                 + F.lit(start - 1)).cast("bigint"))
+    return (dealt.withColumn("_rank", F.row_number().over(within))
+            .join(F.broadcast(offsets), "_range", "inner")
+            .withColumn(id_col, (F.col("_before") + F.col("_rank") + F.lit(start - 1)).cast("bigint"))
             .drop("_range", "_rank", "_before"))

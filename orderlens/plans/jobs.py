@@ -22,9 +22,9 @@ from orderlens.operators import aggregates as agg
 from orderlens.operators import audits
 from orderlens.operators.changes import apply_changes, latest_changes
 from orderlens.operators.dedup import distinct_rows
-from orderlens.operators.intake import as_customers, conform_intake, load_intake, max_customer_id
+from orderlens.operators.intake import as_customers, as_rejected, conform_intake, load_intake, max_customer_id
 from orderlens.operators.joins import surviving_lines
-from orderlens.schemas import ORDERS, SOURCE_TABLES, SUMMARY_SCHEMA
+from orderlens.schemas import INTAKE_RESULTS, ORDERS, SOURCE_TABLES
 from orderlens.session import cut_lineage, output_path
 from orderlens.sources.sinks import VersionedTable
 from orderlens.sources.tables import extract, read_table
@@ -112,26 +112,18 @@ def write_source_audit(spark: SparkSession, source) -> DataFrame:
     return table.read()
 
 
-def current_orders(spark: SparkSession, source) -> DataFrame:
-    """Orders as stored with the change feed applied."""
-    return apply_changes(read_table(spark, source, "customer_orders"),
-                         read_table(spark, source, "order_updates"))
-
-
 def merge_order_status(spark: SparkSession, source) -> DataFrame:
     """Merge the change feed into the store's orders table in place.
 
-    The table starts as the source snapshot. Applying the feed is a
-    per-order maximum, so applying it again, or after a stop, gives the same
-    table.
+    The table starts as the source snapshot and keeps the change times of its
+    rows. Applying the feed is a per-order maximum over them, so every
+    delivery counts, an older change never wins, and applying one again, or
+    after a stop, gives the same table.
     """
     table = store_table(spark, source, "customer_orders")
-    if not table.exists():
-        table.write(read_table(spark, source, "customer_orders"), notes={"feed_applied": False})
-    if not table.notes().get("feed_applied"):
-        merged = apply_changes(table.read(ORDERS.schema), read_table(spark, source, "order_updates"))
-        table.write(merged, notes={"feed_applied": True})
-    return table.read(ORDERS.schema)
+    orders = table.read() if table.exists() else read_table(spark, source, "customer_orders")
+    table.write(apply_changes(orders, read_table(spark, source, "order_updates")))
+    return table.read().select(*ORDERS.columns)
 
 
 def affected_customers(orders: DataFrame, feed: DataFrame) -> DataFrame:
@@ -154,14 +146,16 @@ def current_orders_of(orders: DataFrame, feed: DataFrame, customers: DataFrame)
                   .unionByName(feed.select("order_id")).distinct())
     merged = apply_changes(orders.join(candidates, "order_id", "left_semi"),
                            feed.join(candidates, "order_id", "left_semi"))
-    return merged.join(customers, "customer_id", "left_semi")
+    return merged.join(customers, "customer_id", "left_semi").select(*ORDERS.columns)
 
 
 def summary_of(customers_subset: DataFrame, orders: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Summary rows of ``customers_subset`` over ``orders`` (which must hold
-    all of their orders)."""
+    all of their orders). Order lines are cut to those orders before anything
+    else is done with them."""
     own = orders.join(customers_subset, "customer_id", "left_semi")
-    lines = surviving_lines(own, tables["order_items"], tables["products"])
+    items = tables["order_items"].join(own.select("order_id"), "order_id", "left_semi")
+    lines = surviving_lines(own, items, tables["products"])
     return agg.customer_summary(lines, tables["customers"].join(customers_subset, "customer_id", "left_semi"))
 
 
@@ -178,77 +172,36 @@ def feed_impact(spark: SparkSession, source,
     return affected, before, after
 
 
-def refresh_customer_summary(spark: SparkSession, source) -> DataFrame:
-    """Bring the store's ``customer_analytics`` table up to date with the
-    change feed, recomputing only the customers whose orders changed.
-
-    The table starts as the full summary over the stored orders. Customers
-    touched by the feed (old and new owners of every changed order) are
-    recomputed over the current orders and replace their old rows;
-    customers left with no surviving line disappear. The expensive part,
-    the joins over order lines, covers only the touched customers; the
-    table itself (one row per customer) is rewritten by a map-only pass,
-    since a feed touches customers in nearly every part of it. The result
-    equals a full rebuild over the current orders.
-    """
-    table = store_table(spark, source, "customer_analytics_incremental")
-    if table.notes().get("feed_applied"):
-        return table.read(SUMMARY_SCHEMA)
-    t = extract(spark, source)
-
-    def build() -> None:
-        lines = surviving_lines(t["customer_orders"], t["order_items"], t["products"])
-        table.write(agg.customer_summary(lines, t["customers"]), notes={"feed_applied": False})
-
-    def touched() -> DataFrame:
-        return affected_customers(t["customer_orders"], read_table(spark, source, "order_updates"))
-
-    # The first build and the affected set are independent: run them together.
-    affected = run_together([build, touched])[1] if not table.exists() else touched()
-    affected, _, after = feed_impact(spark, source, affected)
-    kept = table.read(SUMMARY_SCHEMA).join(affected, "customer_id", "left_anti")
-    table.write(kept.unionByName(after), notes={"feed_applied": True})
-    return table.read(SUMMARY_SCHEMA)
-
-
 def load_customer_intake(spark: SparkSession, source) -> DataFrame:
     """Load raw sign-up rows into the store's customers table.
 
-    Accepted rows are appended with new keys; rejected rows go to the
-    ``customer_intake_rejected`` table with their load_seq. The customers
-    table records the last load_seq it has taken in, so a rerun skips rows
-    already loaded and never loads a row twice. Returns every intake row
-    processed so far with its outcome.
+    The outcomes of a load are appended to ``customer_intake_results`` in one
+    step. That commits the load: a row is new when the results lack its
+    ``load_seq``, whatever came before it. The customers table (accepted rows
+    with their new keys) and ``customer_intake_rejected`` follow the results,
+    after a stop as well. Returns every intake row so far with its outcome.
     """
     customers = store_table(spark, source, "customers")
-    if not customers.exists():
-        base = read_table(spark, source, "customers")
-        customers.write(base, notes={"loaded_through": None, "max_customer_id": max_customer_id(base)})
     results = store_table(spark, source, "customer_intake_results")
     rejected = store_table(spark, source, "customer_intake_rejected")
-    notes = customers.notes()
-    through, top = notes.get("loaded_through"), int(notes.get("max_customer_id", 0))
+    if not customers.exists():
+        customers.write(read_table(spark, source, "customers"))
+    if results.exists():
+        customers.follow(results, as_customers)
+        rejected.follow(results, as_rejected)
     raw = read_table(spark, source, "customer_intake")
-    if through is not None:
-        raw = raw.where(F.col("load_seq") > F.lit(through))
+    if results.exists():
+        raw = raw.join(results.read().select("load_seq"), "load_seq", "left_anti")
     current = customers.read(SOURCE_TABLES["customers"].schema)
-    # The largest key so far travels in the table's notes, so a load never
-    # rescans the customers for it.
-    batch = load_intake(conform_intake(raw), current.select("email"), top + 1)
-    staged = store_table(spark, source, "customer_intake_batch")
-    staged.write(batch)
-    batch = staged.read()
-    last, new_top = batch.agg(F.max("load_seq"), F.max("customer_id")).collect()[0]
-    if last is not None:
-        # The customers table commits the load. The other two record it
-        # first under the same mark, so a rerun after a stop skips what a
-        # stopped run already appended instead of adding it twice.
-        mark = {"through": int(last)}
-        if results.notes() != mark:
-            results.append(batch, notes=mark)
-        if rejected.notes() != mark:
-            rejected.append(batch.where(~F.col("accepted")).select(
-                "load_seq", "customer_name", "email", "city", "registration_date"), notes=mark)
-        customers.append(as_customers(batch), notes={"loaded_through": int(last),
-                                                     "max_customer_id": max(top, int(new_top or 0))})
-    return results.read() if results.exists() else batch
+    # The largest key so far travels in the results' notes, so only the first
+    # load looks for it in the customers.
+    top = results.notes().get("max_customer_id")
+    top = max_customer_id(current) if top is None else top
+    part = results.stage(load_intake(conform_intake(raw), current.select("email"), top + 1))
+    batch = results.read(INTAKE_RESULTS, parts=[part])
+    rows, new_top = batch.agg(F.count("load_seq"), F.max("customer_id")).first()
+    if rows or not results.exists():
+        results.switch([*results.parts(), part], INTAKE_RESULTS, {"max_customer_id": max(top, new_top or 0)})
+        customers.follow(results, as_customers)
+        rejected.follow(results, as_rejected)
+    return results.read()

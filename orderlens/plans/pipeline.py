@@ -9,38 +9,42 @@ Run order:
 3. Run the five quality checks on the staged rows. A failed check raises
    :class:`~orderlens.operators.checks.ValidationError` naming every failure,
    and neither output is touched.
-4. Publish: record the run as pending, overwrite the analytics table and
-   write the CSV file (both at once), then record the run as committed.
+4. Publish: write both outputs aside, note the run as pending, switch the
+   analytics table and the CSV file to them, and note the run as committed.
 
-The publish log makes the two outputs agree even when a run stops between
-the two writes: the next run (or :func:`recover`) finds the pending run and
-publishes its staged rows to both sinks again before doing anything else.
-Reruns are idempotent because both sinks are overwritten.
+A publish that fails between the two switches is finished before the error
+goes on, and one whose process died is finished by the next reader
+(:func:`read_outputs`) or run. So both outputs always hold the same run.
+:func:`refresh_customer_summary` publishes in the same way.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.aggregates import customer_summary
+from orderlens.operators.changes import customers_of_changes
 from orderlens.operators.checks import SUMMARY_CHECKS, validate
 from orderlens.operators.joins import surviving_lines
-from orderlens.plans.jobs import run_together
-from orderlens.schemas import SUMMARY_SCHEMA
-from orderlens.session import JDBC_URL_CONF, build_session, new_run_id, output_path
-from orderlens.sources.jdbc import resolve_url
-from orderlens.sources.tables import extract
+from orderlens.plans.jobs import merge_order_status, run_together, store_table, summary_of
+from orderlens.schemas import ORDERS, SUMMARY_SCHEMA
+from orderlens.session import JDBC_URL_CONF, build_session, cut_lineage, new_run_id, output_path
+from orderlens.sources.jdbc import DATABASE_URL_ENV, resolve_url
 from orderlens.sources.sinks import (
-    _Files,
+    Files,
+    VersionedTable,
     read_back_table,
     read_csv_file,
+    stage_csv_file,
     table_location,
-    write_csv_file,
     write_table,
 )
+from orderlens.sources.tables import JdbcSource, extract, is_database
 
 DEFAULT_TABLE = "customer_analytics"
 
@@ -70,61 +74,75 @@ def default_targets(spark: SparkSession, table: str = DEFAULT_TABLE, csv_path: s
 
 
 class PublishLog:
-    """Pending and committed run markers for one pair of targets."""
+    """What has been published to one pair of targets, and what is under way."""
 
     def __init__(self, spark: SparkSession, targets: Targets):
-        self.spark = spark
         self.root = f"{targets.path}_publish" if targets.path else output_path(spark, "_publish", targets.table)
-        self.files = _Files(spark, self.root)
+        self.files = Files(spark, self.root)
 
     def staged(self, run_id: str) -> str:
         return f"{self.root}/staged/{run_id}"
 
-    def pending(self) -> str | None:
-        return self.files.read_text(f"{self.root}/PENDING")
+    def read(self) -> dict:
+        """``pending`` and ``committed`` runs, each None or a dict."""
+        text = self.files.read_text(f"{self.root}/RUNS")
+        return json.loads(text) if text else {"pending": None, "committed": None}
 
-    def committed(self) -> str | None:
-        return self.files.read_text(f"{self.root}/COMMITTED")
+    def write(self, **runs: dict | None) -> None:
+        self.files.write_text(f"{self.root}/RUNS", json.dumps(self.read() | runs))
 
-    def begin(self, run_id: str) -> None:
-        self.files.write_text(f"{self.root}/PENDING", run_id)
-
-    def commit(self, run_id: str) -> None:
-        previous = self.committed()
-        self.files.write_text(f"{self.root}/COMMITTED", run_id)
-        self.files.delete(f"{self.root}/PENDING", recursive=False)
-        if previous and previous != run_id:
-            self.files.delete(self.staged(previous))
-
-    def discard(self, run_id: str) -> None:
-        self.files.delete(self.staged(run_id))
 
+def _switch(spark: SparkSession, targets: Targets, run: dict, stop_between: bool = False) -> None:
+    """Make both outputs those of ``run``. May be done again after a stop anywhere in it."""
+    log = PublishLog(spark, targets)
+    if targets.path:
+        VersionedTable(spark, targets.path).switch([run["part"]], SUMMARY_SCHEMA, {"orders": run["orders"]})
+    else:
+        rows = spark.read.schema(SUMMARY_SCHEMA).parquet(f"{log.staged(run['run'])}/rows")
+        write_table(rows, targets.table, url=targets.url, properties=targets.props)
+    if stop_between:
+        raise RuntimeError("stopped between the two outputs")
+    if log.files.exists(run["csv"]):
+        log.files.replace(run["csv"], targets.csv_path)
+    log.write(pending=None, committed=run)
 
-def _publish(spark: SparkSession, staged: DataFrame, targets: Targets, fail_between_writes: bool) -> None:
-    """Write both outputs from the staged rows. The run is already marked
-    pending, so the two writes are independent and run at the same time."""
-    def table() -> None:
-        write_table(staged, targets.table, url=targets.url, properties=targets.props, path=targets.path)
 
-    def csv() -> None:
-        write_csv_file(staged, targets.csv_path, sort_by=["customer_id"])
+def recover(spark: SparkSession, targets: Targets) -> str | None:
+    """Finish a publish that stopped half way; returns the run it finished."""
+    run = PublishLog(spark, targets).read()["pending"]
+    if run:
+        _switch(spark, targets, run)
+    return run and run["run"]
 
-    if fail_between_writes:
-        table()
-        raise RuntimeError("stopped between the table write and the CSV write")
-    run_together([table, csv])
 
+def publish(spark: SparkSession, summary: DataFrame, targets: Targets, *, checks=(), orders: str | None = None,
+            stop_between: bool = False) -> dict[str, bool]:
+    """Check ``summary`` and make it the contents of both outputs.
 
-def recover(spark: SparkSession, targets: Targets) -> str | None:
-    """Finish a publish that stopped half way; returns the run it finished."""
-    log = PublishLog(spark, targets)
-    run_id = log.pending()
-    if not run_id:
-        return None
-    staged = spark.read.schema(SUMMARY_SCHEMA).parquet(log.staged(run_id))
-    _publish(spark, staged, targets, fail_between_writes=False)
-    log.commit(run_id)
-    return run_id
+    ``orders`` names the version of the store's orders that it was built from,
+    none for the source's own.
+    """
+    recover(spark, targets)
+    log, run_id = PublishLog(spark, targets), new_run_id()
+    staging = log.staged(run_id)
+    try:
+        summary.write.parquet(f"{staging}/rows")
+        staged = spark.read.schema(SUMMARY_SCHEMA).parquet(f"{staging}/rows")
+        report = validate(staged, checks) if checks else {}
+        part, csv = run_together([
+            lambda: VersionedTable(spark, targets.path).stage(staged) if targets.path else None,
+            lambda: stage_csv_file(staged, f"{staging}/csv", ["customer_id"])])
+        run = {"run": run_id, "part": part, "csv": csv, "orders": orders}
+        log.write(pending=run)
+        try:
+            _switch(spark, targets, run, stop_between)
+        except Exception:
+            recover(spark, targets)
+            raise
+        return report
+    finally:
+        if (log.read()["pending"] or {}).get("run") != run_id:
+            log.files.delete(staging)
 
 
 def build_summary(spark: SparkSession, source) -> DataFrame:
@@ -136,28 +154,42 @@ def build_summary(spark: SparkSession, source) -> DataFrame:
 
 
 def run_pipeline(spark: SparkSession, source, targets: Targets | None = None, *,
-                 fail_between_writes: bool = False) -> dict[str, bool]:
+                 stop_between: bool = False) -> dict[str, bool]:
     """Run the whole job; returns ``{check_name: passed}``."""
-    targets = targets or default_targets(spark)
+    return publish(spark, build_summary(spark, source), targets or default_targets(spark),
+                   checks=SUMMARY_CHECKS, stop_between=stop_between)
+
+
+def refresh_customer_summary(spark: SparkSession, source, targets: Targets) -> DataFrame:
+    """Bring the published summary up to date with the change feed.
+
+    The feed is merged into the store's orders. Customers who owned an order
+    that differs from the version the summary was built from, or own one now,
+    are computed anew over their current orders; those without a surviving
+    line disappear and all other rows stay. The result equals a full rebuild,
+    however many deliveries came in between. Without a published summary, that
+    of the source's own orders is published first.
+    """
+    merge_order_status(spark, source)
     recover(spark, targets)
-    log = PublishLog(spark, targets)
-    run_id = new_run_id()
-    staged_path = log.staged(run_id)
-    build_summary(spark, source).write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.schema(SUMMARY_SCHEMA).parquet(staged_path)
-    try:
-        report = validate(staged, SUMMARY_CHECKS)
-    except Exception:
-        log.discard(run_id)
-        raise
-    log.begin(run_id)
-    _publish(spark, staged, targets, fail_between_writes)
-    log.commit(run_id)
-    return report
+    log, orders, tables = PublishLog(spark, targets), store_table(spark, source, "customer_orders"), extract(spark, source)
+    if not (VersionedTable(spark, targets.path).exists() if targets.path else log.read()["committed"]):
+        publish(spark, build_summary(spark, source), targets)
+    known = (VersionedTable(spark, targets.path).notes() if targets.path else log.read()["committed"]).get("orders")
+    current = orders.read().select(*ORDERS.columns)
+    before = orders.read(parts=[known]).select(*ORDERS.columns) if known else tables["customer_orders"]
+    affected = cut_lineage(customers_of_changes(before, current))
+    published = read_back_table(spark, targets.table, SUMMARY_SCHEMA, url=targets.url,
+                                properties=targets.props, path=targets.path)
+    kept = published.join(affected, "customer_id", "left_anti")
+    publish(spark, kept.unionByName(summary_of(affected, current, tables)), targets, orders=orders.version())
+    return read_outputs(spark, targets)[0]
 
 
 def read_outputs(spark: SparkSession, targets: Targets) -> tuple[DataFrame, DataFrame]:
-    """The analytics table and the parsed CSV file, with the summary types."""
+    """The analytics table and the parsed CSV file, with the summary types,
+    after finishing a publish that stopped half way."""
+    recover(spark, targets)
     table = read_back_table(spark, targets.table, SUMMARY_SCHEMA, url=targets.url,
                             properties=targets.props, path=targets.path)
     return table, read_csv_file(spark, targets.csv_path, SUMMARY_SCHEMA)
@@ -185,15 +217,21 @@ def compare_outputs(table: DataFrame, csv: DataFrame) -> DataFrame:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Build, check and publish the customer analytics.")
-    parser.add_argument("--source", required=True,
-                        help="folder of Parquet tables, or a JDBC URL of the source database")
+    parser.add_argument("--source", default=os.environ.get(DATABASE_URL_ENV),
+                        help="folder of Parquet tables, or URL of the source database (default: DATABASE_URL)")
+    parser.add_argument("--orders-table", default="orders", help="name of the orders table in a source database")
     parser.add_argument("--table", default=DEFAULT_TABLE, help="analytics table to overwrite")
     parser.add_argument("--csv", default=None, help="CSV file to overwrite")
     parser.add_argument("--url", default=None,
                         help="database for the analytics table (DATABASE_URL overrides the configured one)")
     args = parser.parse_args(argv)
+    if not args.source:
+        parser.error(f"give --source or set {DATABASE_URL_ENV}")
     spark = build_session()
-    report = run_pipeline(spark, args.source, default_targets(spark, args.table, args.csv, args.url))
+    source = args.source
+    if is_database(source):
+        source = JdbcSource(source, table_names={"customer_orders": args.orders_table})
+    report = run_pipeline(spark, source, default_targets(spark, args.table, args.csv, args.url))
     for name, passed in report.items():
         print(f"{name}: {'passed' if passed else 'FAILED'}")
 

@@ -309,7 +309,7 @@ def summary_change_set(spark: SparkSession, source) -> DataFrame:
 def incremental_customer_summary(spark: SparkSession, source) -> DataFrame:
     """The store's analytics table refreshed for the change feed, touching
     only affected customers."""
-    return jobs.refresh_customer_summary(spark, source)
+    return pipeline.refresh_customer_summary(spark, source, _store_targets(spark, source))
 
 
 # --- writing and publishing --------------------------------------------------------
@@ -369,32 +369,34 @@ def two_sink_consistent_load(spark: SparkSession, source) -> DataFrame:
 
 # --- streams -------------------------------------------------------------------------
 
-def _stream_paths(spark: SparkSession, source, name: str) -> tuple[str, str]:
-    return jobs.store_path(spark, source, name), jobs.store_path(spark, source, "_streams", name)
+def _streamed(spark: SparkSession, source, table: str) -> tuple[str, str]:
+    """Folder and checkpoint of a table that a stream keeps. Streams have
+    tables of their own, as each table has one writer."""
+    return (jobs.store_path(spark, source, "streaming", table),
+            jobs.store_path(spark, source, "streaming", "_checkpoints", table))
 
 
 def streaming_order_status(spark: SparkSession, source) -> DataFrame:
     """Each order's current status, maintained from the feed read as a stream."""
-    table, checkpoint = _stream_paths(spark, source, "order_status_current")
-    feed = as_source(source)
-    stream_order_status.run_order_status_stream(spark, feed.path("order_updates"), table, checkpoint)
+    table, checkpoint = _streamed(spark, source, "order_status")
+    stream_order_status.run_order_status_stream(spark, as_source(source).path("order_updates"), table, checkpoint)
     return BucketedTable(spark, table, "order_id").read()
 
 
 def streaming_customer_summary(spark: SparkSession, source) -> DataFrame:
     """The analytics table kept current from order lines read as a stream."""
     t = extract(spark, source)
-    table, checkpoint = _stream_paths(spark, source, "customer_analytics_streaming")
+    table, checkpoint = _streamed(spark, source, "customer_analytics")
     stream_summary.run_summary_stream(
         spark, as_source(source).path("order_items"), t["customer_orders"], t["products"],
-        t["customers"], table, jobs.store_path(spark, source, "streamed_lines"), checkpoint)
+        t["customers"], table, _streamed(spark, source, "lines")[0], checkpoint)
     return BucketedTable(spark, table, "customer_id").read(SUMMARY_SCHEMA)
 
 
 def streaming_intake_load(spark: SparkSession, source) -> DataFrame:
     """Sign-up rows loaded continuously as they arrive."""
-    results, checkpoint = _stream_paths(spark, source, "customer_intake_streamed")
+    results, checkpoint = _streamed(spark, source, "customer_intake_results")
     stream_intake.run_intake_stream(
         spark, as_source(source).path("customer_intake"), read_table(spark, source, "customers"),
-        results, jobs.store_path(spark, source, "customers_streamed"), checkpoint)
+        results, _streamed(spark, source, "customers")[0], checkpoint)
     return stream_intake.read_results(spark, results)

@@ -111,6 +111,13 @@ CUSTOMER_INTAKE = TableSpec(
     max_lengths={"customer_name": 100, "email": 150, "city": 50},
 )
 
+# Outcome of an intake load: one row for each sign-up row.
+INTAKE_RESULTS = _struct(
+    ("load_seq", T.LongType()), ("customer_id", T.LongType()), ("customer_name", T.StringType()),
+    ("email", T.StringType()), ("city", T.StringType()), ("registration_date", T.DateType()),
+    ("accepted", T.BooleanType()),
+)
+
 # The four tables the analytics read, parents first.
 SOURCE_TABLES: dict[str, TableSpec] = {
     spec.name: spec for spec in (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)

@@ -43,9 +43,16 @@ def build_session(master: str | None = None, app_name: str = "orderlens",
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder under which jobs write their tables and files."""
+    """Folder under which jobs write their tables and files.
+
+    On a cluster one of the two settings must name it: by default the warehouse
+    is a local folder, which every machine has for itself.
+    """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
+        context = spark.sparkContext
+        if not context.master.startswith("local") and not context.getConf().contains("spark.sql.warehouse.dir"):
+            raise ValueError(f"set {OUTPUT_DIR_CONF} or spark.sql.warehouse.dir to a folder that all machines share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

@@ -46,7 +46,9 @@ def resolve_url(default: str | None = None) -> str | None:
 def _bounds(spark: SparkSession, url: str, table: str, column: str,
             properties: dict[str, str]) -> tuple[int, int] | None:
     """Smallest and largest value of ``column``, computed by the database
-    (the column name is quoted as an SQL identifier)."""
+    (the column name is quoted as an SQL identifier, in the case it has there)."""
+    stored = spark.read.format("jdbc").options(url=url, dbtable=table, **properties).load().columns
+    column = next((c for c in stored if c.lower() == column.lower()), column)
     row = (spark.read.format("jdbc").options(url=url, **properties)
            .option("query", f'SELECT MIN("{column}") AS lo, MAX("{column}") AS hi FROM {table}')
            .load().collect()[0])

@@ -4,18 +4,16 @@
 JDBC or, without a database, as a Parquet table in the output folder. Both
 writes replace the previous contents, so a rerun is idempotent.
 
-*CSV sink.* The CSV is one file sorted by a key. Sorting, formatting and
-quoting run distributed: the rows are range-partitioned on the key, each
-partition is sorted and written as a headerless part, and the parts are then
-concatenated in partition order behind one header line. The concatenation
-is a byte copy on the cluster file system; the finished file replaces the
-old one only after it is complete.
+*CSV sink.* The CSV is one file sorted by a key. One executor task sorts and
+writes it aside (an output too large for that can be a folder of sorted
+parts instead), and the finished file replaces the old one in a single step.
 """
 
 from __future__ import annotations
 
 import json
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -52,7 +50,7 @@ class VersionedTable:
     """A Parquet table whose contents change atomically.
 
     The table is a set of part folders. A small ``_CURRENT`` file, replaced
-    by rename once new parts are complete, lists the parts readers see.
+    in one step once new parts are complete, lists the parts readers see.
     :meth:`write` replaces the contents with one new part; :meth:`append`
     adds a part and keeps the others, so an append costs only the new rows.
     A job that stops while writing leaves the previous contents in place,
@@ -64,7 +62,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.files = _Files(spark, self.path)
+        self.files = Files(spark, self.path)
 
     def _pointer(self) -> dict:
         text = self.files.read_text(f"{self.path}/_CURRENT")
@@ -83,11 +81,12 @@ class VersionedTable:
     def exists(self) -> bool:
         return bool(self.parts())
 
-    def read(self, schema: T.StructType | None = None) -> DataFrame:
-        """The current contents; with no ``schema`` given, the one they were
-        written with (so no footer has to be read to plan the scan)."""
+    def read(self, schema: T.StructType | None = None, parts: list[str] | None = None) -> DataFrame:
+        """The current contents, or the given parts of this or an earlier
+        version; with no ``schema`` given, the one they were written with (so
+        no footer has to be read to plan the scan)."""
         pointer = self._pointer()
-        parts = pointer.get("parts", [])
+        parts = parts or pointer.get("parts", [])
         if not parts:
             raise FileNotFoundError(f"table at {self.path} has no version yet")
         if schema is None and pointer.get("schema"):
@@ -95,16 +94,13 @@ class VersionedTable:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(*[f"{self.path}/{p}" for p in parts])
 
-    def _commit(self, parts: list[str], schema: T.StructType, notes: dict | None) -> None:
+    def switch(self, parts: list[str], schema: T.StructType, notes: dict | None = None) -> None:
+        """Make ``parts``, which are complete, the contents."""
         pointer = json.dumps({"parts": parts, "notes": notes or {}, "schema": schema.json()})
-        staged = f"{self.path}/_CURRENT.{parts[-1]}"
-        self.files.write_text(staged, pointer)
-        if self.files.exists(f"{self.path}/_CURRENT"):
-            self.files.delete(f"{self.path}/_CURRENT", recursive=False)
-        if not self.files.rename(staged, f"{self.path}/_CURRENT"):
-            raise OSError(f"could not switch table {self.path} to part {parts[-1]}")
-
-    def _write_part(self, df: DataFrame, partition_by: str | None = None) -> str:
+        self.files.write_text(f"{self.path}/_CURRENT", pointer)
+
+    def stage(self, df: DataFrame, partition_by: str | None = None) -> str:
+        """Write ``df`` as a part that readers don't see before :meth:`switch`."""
         part = f"v-{int(time.time() * 1000):013d}-{new_run_id()}"
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -116,16 +112,27 @@ class VersionedTable:
         """Replace the contents with the rows of ``df``, optionally in folders
         by the value of ``partition_by`` (reads filtering on it skip the
         other folders)."""
-        part = self._write_part(df, partition_by)
-        self._commit([part], df.schema, notes)
+        part = self.stage(df, partition_by)
+        self.switch([part], df.schema, notes)
         return part
 
     def append(self, df: DataFrame, notes: dict | None = None) -> str:
         """Add the rows of ``df`` to the contents."""
-        part = self._write_part(df)
-        self._commit([*self.parts(), part], df.schema, notes)
+        part = self.stage(df)
+        self.switch([*self.parts(), part], df.schema, notes)
         return part
 
+    def follow(self, source: VersionedTable, rows: Callable[[DataFrame], DataFrame]) -> None:
+        """Add what ``rows`` makes of the parts of ``source`` not taken in yet.
+
+        The parts taken in are noted in the same switch that adds their rows,
+        so a stop in between neither loses nor repeats any.
+        """
+        notes, parts = self.notes(), source.parts()
+        new = [p for p in parts if p not in notes.get("followed", [])]
+        if new:
+            self.append(rows(source.read(parts=new)), {**notes, "followed": parts})
+
 
 class BucketedTable:
     """A Parquet table split into hash buckets of one key column, whose
@@ -147,7 +154,7 @@ class BucketedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
-        self.files = _Files(spark, self.path)
+        self.files = Files(spark, self.path)
         stored = self._pointer().get("buckets")
         self.buckets = int(stored or buckets or spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
 
@@ -178,7 +185,7 @@ class BucketedTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{f}" for f in chosen])
 
-    def _write_part(self, df: DataFrame) -> tuple[str, dict[str, str]]:
+    def _write_part(self, df: DataFrame) -> dict[str, str]:
         part = f"v-{int(time.time() * 1000):013d}-{new_run_id()}"
         (df.withColumn(self.BUCKET, self.bucket_of()).repartition(self.BUCKET)
          .write.mode("errorifexists").partitionBy(self.BUCKET).parquet(f"{self.path}/{part}"))
@@ -187,31 +194,28 @@ class BucketedTable:
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith(f"{self.BUCKET}="):
                 written[name.split("=", 1)[1]] = f"{part}/{name}"
-        return part, written
-
-    def _commit(self, folders: dict[str, str], schema: T.StructType, notes: dict | None, tag: str) -> None:
-        pointer = json.dumps({"folders": folders, "notes": notes or {}, "schema": schema.json(),
-                              "key": self.key, "buckets": self.buckets})
-        staged = f"{self.path}/_CURRENT.{tag}"
-        self.files.write_text(staged, pointer)
-        if self.files.exists(f"{self.path}/_CURRENT"):
-            self.files.delete(f"{self.path}/_CURRENT", recursive=False)
-        if not self.files.rename(staged, f"{self.path}/_CURRENT"):
-            raise OSError(f"could not switch table {self.path} to {tag}")
+        return written
+
+    def _commit(self, folders: dict[str, str], schema: T.StructType, notes: dict | None) -> None:
+        self.files.write_text(f"{self.path}/_CURRENT", json.dumps(
+            {"folders": folders, "notes": notes or {}, "schema": schema.json(), "key": self.key, "buckets": self.buckets}))
+
+    def note(self, notes: dict) -> None:
+        """Replace the notes and keep the contents."""
+        self.files.write_text(f"{self.path}/_CURRENT", json.dumps({**self._pointer(), "notes": notes}))
 
     def write(self, df: DataFrame, notes: dict | None = None) -> None:
         """Replace every bucket with the rows of ``df``."""
-        part, written = self._write_part(df)
-        self._commit(written, df.schema, notes, part)
+        self._commit(self._write_part(df), df.schema, notes)
 
     def replace(self, df: DataFrame, buckets, notes: dict | None = None) -> None:
         """Replace the rows of ``buckets`` with ``df``, which must hold every
         row those buckets keep (and no row of another bucket)."""
-        part, written = self._write_part(df)
+        written = self._write_part(df)
         folders = {b: f for b, f in self._pointer().get("folders", {}).items()
                    if int(b) not in set(buckets)}
         folders.update(written)
-        self._commit(folders, df.schema, notes, part)
+        self._commit(folders, df.schema, notes)
 
 
 def write_table(df: DataFrame, table: str, *, url: str | None = None,
@@ -242,14 +246,21 @@ def read_back_table(spark: SparkSession, table: str, schema: T.StructType, *,
     return VersionedTable(spark, path or table_location(spark, table)).read(schema)
 
 
-class _Files:
-    """Hadoop file-system access for small metadata operations."""
+class Files:
+    """Hadoop file-system access for small metadata operations.
+
+    On a local file system it works below Hadoop's checksum files, which
+    could not be replaced in one step with the files they belong to.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
-        self.jvm = jvm
+        self.jvm, self.gateway = jvm, spark.sparkContext._gateway
         self.conf = spark.sparkContext._jsc.hadoopConfiguration()
         self.fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(self.conf)
+        self.local = self.fs.getScheme() == "file"
+        if self.local:
+            self.fs = self.fs.getRawFileSystem()
 
     def path(self, p: str):
         return self.jvm.org.apache.hadoop.fs.Path(p)
@@ -260,18 +271,28 @@ class _Files:
     def delete(self, p: str, recursive: bool = True) -> None:
         self.fs.delete(self.path(p), recursive)
 
-    def rename(self, src: str, dst: str) -> bool:
-        return self.fs.rename(self.path(src), self.path(dst))
-
-    def mkdirs(self, p: str) -> None:
-        self.fs.mkdirs(self.path(p))
+    def replace(self, src: str, dst: str) -> None:
+        """Move the file ``src`` to ``dst`` in one step, over a file that is there."""
+        self.fs.mkdirs(self.path(dst).getParent())
+        if self.local:  # where renaming replaces
+            if not self.fs.rename(self.path(src), self.path(dst)):
+                raise OSError(f"could not move {src} to {dst}")
+            return
+        rename = getattr(self.jvm.org.apache.hadoop.fs, "Options$Rename")
+        options = self.gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = self.jvm.org.apache.hadoop.fs.FileContext.getFileContext(self.fs.getUri(), self.conf)
+        context.rename(self.path(src), self.path(dst), options)
 
     def write_text(self, p: str, text: str) -> None:
-        out = self.fs.create(self.path(p), True)
+        """Write or replace a small file; readers see the old text or the new one."""
+        staged = f"{p}.{new_run_id()}"
+        out = self.fs.create(self.path(staged), True)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        self.replace(staged, p)
 
     def read_text(self, p: str) -> str | None:
         if not self.exists(p):
@@ -288,32 +309,15 @@ class _Files:
         finally:
             stream.close()
 
-    def part_files(self, folder: str) -> list:
+    def part_files(self, folder: str) -> list[str]:
         statuses = self.fs.listStatus(self.path(folder))
-        parts = [s.getPath() for s in statuses if s.getPath().getName().startswith("part-")]
-        return sorted(parts, key=lambda p: p.getName())
-
-    def concat(self, target: str, header: str, parts: list) -> None:
-        out = self.fs.create(self.path(target), True)
-        try:
-            out.write(bytearray(header.encode("utf-8")))
-            io_utils = self.jvm.org.apache.hadoop.io.IOUtils
-            for part in parts:
-                stream = self.fs.open(part)
-                try:
-                    io_utils.copyBytes(stream, out, 1 << 20, False)
-                finally:
-                    stream.close()
-        finally:
-            out.close()
+        return sorted(x.getPath().toString() for x in statuses if x.getPath().getName().startswith("part-"))
 
 
-def _csv_header(columns: list[str]) -> str:
-    def quote(name: str) -> str:
-        if any(ch in name for ch in ',"\n\r'):
-            return '"' + name.replace('"', '""') + '"'
-        return name
-    return ",".join(quote(c) for c in columns) + "\n"
+def stage_csv_file(df: DataFrame, folder: str, sort_by: list[str]) -> str:
+    """Write ``df`` as one sorted CSV file with a header into the new ``folder``; returns its path."""
+    (df.repartition(1).sortWithinPartitions(*sort_by).write.options(**CSV_OPTIONS).option("header", "true").csv(folder))
+    return Files(df.sparkSession, folder).part_files(folder)[0]
 
 
 def write_csv_file(df: DataFrame, path: str, *, sort_by: list[str], single_file: bool = True) -> None:
@@ -327,22 +331,11 @@ def write_csv_file(df: DataFrame, path: str, *, sort_by: list[str], single_file:
     if not single_file:
         df.orderBy(*sort_by).write.mode("overwrite").options(**CSV_OPTIONS).option("header", "true").csv(path)
         return
-    spark = df.sparkSession
-    files = _Files(spark, path)
-    run = new_run_id()
-    staging = f"{path}.parts-{run}"
-    assembled = f"{path}.tmp-{run}"
-    df.orderBy(*sort_by).write.options(**CSV_OPTIONS).option("header", "false").csv(staging)
+    files, staging = Files(df.sparkSession, path), f"{path}.parts-{new_run_id()}"
     try:
-        files.concat(assembled, _csv_header(df.columns), files.part_files(staging))
-        if files.exists(path):
-            files.delete(path, recursive=False)
-        if not files.rename(assembled, path):
-            raise OSError(f"could not move the finished CSV into place at {path}")
+        files.replace(stage_csv_file(df, staging, sort_by), path)
     finally:
         files.delete(staging)
-        if files.exists(assembled):
-            files.delete(assembled, recursive=False)
 
 
 def read_csv_file(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from orderlens.schemas import ALL_TABLES, SOURCE_TABLES, TableSpec
+from orderlens.sources.jdbc import read_jdbc
 
 
 class SourceError(ValueError):
@@ -102,30 +103,39 @@ class ParquetSource:
 
 @dataclass(frozen=True)
 class JdbcSource:
-    """A relational database reached through Spark's JDBC data source."""
+    """A relational database reached through Spark's JDBC data source.
+
+    ``url`` is a JDBC URL or one like ``postgresql+driver://user:secret@host/db``.
+    ``table_names`` gives the database's name of a table where it differs, such
+    as ``{"customer_orders": "orders"}``. Every table is read in ranges of its
+    primary key, as many as the cluster has cores unless ``num_partitions`` says
+    otherwise.
+    """
 
     url: str
     properties: dict[str, str] = field(default_factory=dict)
-    partition_columns: dict[str, str] = field(default_factory=dict)
+    table_names: dict[str, str] = field(default_factory=dict)
     num_partitions: int | None = None
 
     def read_raw(self, spark: SparkSession, name: str) -> DataFrame:
-        from orderlens.sources.jdbc import read_jdbc
-
         try:
-            return read_jdbc(spark, self.url, name, properties=self.properties,
-                             partition_column=self.partition_columns.get(name),
-                             num_partitions=self.num_partitions)
+            return read_jdbc(spark, self.url, self.table_names.get(name, name), properties=self.properties,
+                             partition_column=ALL_TABLES[name].key,
+                             num_partitions=self.num_partitions or spark.sparkContext.defaultParallelism)
         except Exception as exc:  # the JDBC source raises driver-specific errors
             raise SourceError(f"table {name} cannot be read from the database: {exc}") from exc
 
 
+def is_database(source: str) -> bool:
+    """Whether a source's name is the URL of a database and not a folder."""
+    scheme = source.split("://")[0].split("+")[0]
+    return source.startswith("jdbc:") or "://" in source and scheme in ("postgresql", "postgres", "mysql", "mariadb")
+
+
 def as_source(source: str | ParquetSource | JdbcSource) -> ParquetSource | JdbcSource:
     if isinstance(source, (ParquetSource, JdbcSource)):
         return source
-    if source.startswith("jdbc:"):
-        return JdbcSource(source)
-    return ParquetSource(source)
+    return JdbcSource(source) if is_database(source) else ParquetSource(source)
 
 
 def read_table(spark: SparkSession, source, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.sources.sinks import BucketedTable, VersionedTable, _Files
+from orderlens.sources.sinks import BucketedTable, VersionedTable, Files
 
 
 def applied_batch(table: VersionedTable | BucketedTable) -> int:
@@ -29,7 +29,7 @@ def upsert_buckets(table: BucketedTable, rows: DataFrame, batch_id: int) -> None
     # One number per bucket, at most table.buckets of them.
     buckets = [r[0] for r in rows.select(table.bucket_of().alias("b")).distinct().collect()]
     if not buckets:
-        table.write(table.read(rows.schema), notes={"batch": batch_id})
+        table.note({"batch": batch_id})
         return
     kept = table.read(rows.schema, buckets=buckets).join(rows.select(key), key, "left_anti")
     table.replace(kept.unionByName(rows), buckets, notes={"batch": batch_id})
@@ -67,7 +67,7 @@ def file_stream(spark: SparkSession, path: str, schema, *, max_files_per_trigger
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = _Files(spark, path)
+    files = Files(spark, path)
     target = files.path(path)
     if files.fs.exists(target) and files.fs.getFileStatus(target).isFile():
         return reader.option("pathGlobFilter", target.getName()).parquet(target.getParent().toString())

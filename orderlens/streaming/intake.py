@@ -1,13 +1,12 @@
 """Continuous loading of sign-up rows, with the batch load's rules.
 
-Intake rows stream in load order. Each micro-batch is conformed and
-decided against every email taken so far: the customers as they stood
-before the first row plus all rows accepted in earlier batches. Keys
-continue after the largest key so far, so they follow load order whatever
-the batch split. Each batch appends its outcomes to the results table (one
-row per intake row processed), which is the commit point, and then appends
-its accepted rows to the customers table; only after a stop between the
-two is the customers table rebuilt from the results.
+Intake rows stream in load order. Each micro-batch is conformed and decided
+against every email taken so far: the customers as they stood before the
+first row plus all rows accepted in earlier batches. Keys continue after the
+largest key so far, so they follow load order whatever the batch split. Each
+batch appends its outcomes to the results table, which commits it. The
+customers table and the table of rejected rows follow the results, also after
+a stop in between.
 """
 
 from __future__ import annotations
@@ -15,64 +14,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators.intake import as_customers, conform_intake, load_intake, max_customer_id
-from orderlens.schemas import CUSTOMER_INTAKE
+from orderlens.operators.intake import as_customers, as_rejected, conform_intake, load_intake, max_customer_id
+from orderlens.schemas import CUSTOMER_INTAKE, INTAKE_RESULTS
 from orderlens.sources.sinks import VersionedTable
 from orderlens.streaming.common import applied_batch, file_stream, run_to_end, start
 
-RESULT_SCHEMA = ("load_seq bigint, customer_id bigint, customer_name string, email string, "
-                 "city string, registration_date date, accepted boolean")
-
 
 def run_intake_stream(spark: SparkSession, intake_path: str, customers: DataFrame, results_path: str,
                       customers_path: str, checkpoint: str, *, max_files_per_trigger: int | None = None,
                       available_now: bool = True, processing_time: str | None = None):
     """Load intake rows as they arrive; ``customers`` is the table before the
-    first row."""
+    first row. Rejected rows go to ``<results_path>_rejected``."""
     results = VersionedTable(spark, results_path)
-    loaded_customers = VersionedTable(spark, customers_path)
-
-    def sync_customers(new_part: str | None = None) -> None:
-        """Bring the customers table up to the results: append the accepted
-        rows of the newest part, or rebuild after a stop left it behind."""
-        done, have = applied_batch(results), applied_batch(loaded_customers)
-        if done <= have or not results.exists():
-            return
-        parts = results.parts()
-        if new_part is not None and parts[-1] == new_part and have == done_before.get("batch", -2):
-            fresh = spark.read.schema(RESULT_SCHEMA).parquet(f"{results.path}/{new_part}")
-            if not loaded_customers.exists():
-                loaded_customers.write(customers, notes={"batch": -1})
-            loaded_customers.append(as_customers(fresh), notes={"batch": done})
-        else:
-            loaded_customers.write(customers.unionByName(as_customers(results.read())),
-                                   notes={"batch": done})
-
-    done_before: dict[str, int] = {}
-    known_top: list[int] = []
+    loaded = VersionedTable(spark, customers_path)
+    rejected = VersionedTable(spark, f"{results_path}_rejected")
+    if not loaded.exists():
+        loaded.write(customers)
 
-    def base_top() -> int:
-        if not known_top:
-            known_top.append(max_customer_id(customers))
-        return known_top[0]
+    def follow() -> None:
+        if results.exists():
+            loaded.follow(results, as_customers)
+            rejected.follow(results, as_rejected)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_part = None
-        done_before["batch"] = applied_batch(results)
-        if batch_id > done_before["batch"]:
-            taken = customers.select("email")
-            # The largest key so far travels in the results' notes.
-            top = int(results.notes().get("max_customer_id", base_top())) if results.exists() else base_top()
-            if results.exists():
-                taken = taken.unionByName(results.read().where(F.col("accepted")).select("email"))
-            loaded = load_intake(conform_intake(batch), taken, top + 1)
-            staged = VersionedTable(spark, f"{results_path}_batch")
-            staged.write(loaded)
-            loaded = staged.read()
-            new_top = loaded.agg(F.max("customer_id")).collect()[0][0]
-            new_part = results.append(loaded, notes={"batch": batch_id,
-                                                     "max_customer_id": max(top, int(new_top or 0))})
-        sync_customers(new_part)
+        follow()
+        if batch_id > applied_batch(results):
+            taken = loaded.read().select("email")
+            top = results.notes().get("max_customer_id")
+            top = max_customer_id(customers) if top is None else top
+            part = results.stage(load_intake(conform_intake(batch), taken, top + 1))
+            new_top = results.read(INTAKE_RESULTS, parts=[part]).agg(F.max("customer_id")).first()[0]
+            results.switch([*results.parts(), part], INTAKE_RESULTS,
+                           {"batch": batch_id, "max_customer_id": max(top, new_top or 0)})
+            follow()
 
     intake = file_stream(spark, intake_path, CUSTOMER_INTAKE.schema,
                          max_files_per_trigger=max_files_per_trigger)
@@ -80,12 +54,10 @@ def run_intake_stream(spark: SparkSession, intake_path: str, customers: DataFram
                   processing_time=processing_time)
     if available_now:
         run_to_end(query)
-        sync_customers()
+        follow()
     return query
 
 
 def read_results(spark: SparkSession, results_path: str) -> DataFrame:
     table = VersionedTable(spark, results_path)
-    if not table.exists():
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    return table.read()
+    return table.read() if table.exists() else spark.createDataFrame([], INTAKE_RESULTS)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.changes import latest_changes
 from orderlens.schemas import ORDER_UPDATES
-from orderlens.sources.sinks import BucketedTable
+from orderlens.sources.sinks import BucketedTable, VersionedTable
 from orderlens.streaming.common import applied_batch, file_stream, run_to_end, start, upsert_buckets
 
 CURRENT_STATUS_COLUMNS = ["order_id", "customer_id", "order_date", "status", "changed_at"]
@@ -37,7 +37,10 @@ def run_order_status_stream(spark: SparkSession, feed_path: str, table_path: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= applied_batch(table):
             return
-        upsert_buckets(table, batch, batch_id)
+        # Written first: the batch is used more than once, and each use would aggregate again.
+        changed = VersionedTable(spark, f"{table_path}_batch")
+        changed.write(batch)
+        upsert_buckets(table, changed.read(), batch_id)
 
     updates = file_stream(spark, feed_path, ORDER_UPDATES.schema,
                           max_files_per_trigger=max_files_per_trigger)

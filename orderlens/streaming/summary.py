@@ -22,6 +22,7 @@ from orderlens.operators.filters import drop_suspicious, revenue_orders
 from orderlens.operators.dedup import distinct_rows
 from orderlens.operators.joins import with_line_total
 from orderlens.schemas import ORDER_ITEMS, SUMMARY_SCHEMA
+from orderlens.session import cut_lineage
 from orderlens.sources.sinks import BucketedTable
 from orderlens.streaming.common import applied_batch, file_stream, run_to_end, start
 
@@ -41,8 +42,9 @@ def customer_bucket(buckets: int):
 def surviving_line_stream(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Streaming surviving lines: distinct across the whole stream, then
     joined to the (static) non-cancelled orders and products."""
-    o = revenue_orders(orders, ["order_id", "customer_id", "status"]).drop("status")
-    p = distinct_rows(products, ["product_id", "category", "unit_price"])
+    # Prepared once, not in every micro-batch.
+    o = cut_lineage(revenue_orders(orders, ["order_id", "customer_id", "status"]).drop("status"))
+    p = cut_lineage(distinct_rows(products, ["product_id", "category", "unit_price"]))
     lines = drop_suspicious(items.dropDuplicates()).join(o, "order_id", "inner").join(p, "product_id", "inner")
     return with_line_total(lines).select(*LINE_COLUMNS)
 

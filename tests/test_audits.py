@@ -7,7 +7,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from conftest import EDGE, frames
+from order_model import EDGE, frames
 
 from orderlens.operators import audits
 from orderlens.operators.checks import check_report
@@ -120,7 +120,7 @@ def test_audit_counts_repeats_as_stored(spark):
 
 
 def test_quarantine_job_writes_clean_and_quarantined_rows(spark, out_dir, tmp_path):
-    from conftest import write_tables
+    from order_model import write_tables
 
     from orderlens.plans import jobs
 

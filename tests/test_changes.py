@@ -3,6 +3,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from order_model import EDGE
+
 from orderlens.operators.changes import apply_changes, late_changes, latest_changes
 from orderlens.schemas import ORDER_UPDATES, ORDERS
 
@@ -69,3 +71,32 @@ def test_lateness_boundary_and_rounding(spark):
     ]
     got = {r.order_id: r.delay_seconds for r in late_changes(spark.createDataFrame(rows, ORDER_UPDATES.schema)).collect()}
     assert got == {2: 86_400, 3: 86_402}
+
+
+def test_every_delivery_of_the_feed_counts(spark, out_dir, edge_source):
+    from order_model import frames
+
+    from orderlens.operators.aggregates import customer_summary
+    from orderlens.operators.joins import surviving_lines
+    from orderlens.plans import queries as q
+
+    day = dt.date(2025, 1, 1)
+    deliveries = [
+        [(103, 2, day, "completed", ts(10), ts(11)), (100, 1, day, "shipped", ts(50), ts(51))],
+        [(103, 5, day, "completed", ts(20), ts(60)), (107, 5, day, "cancelled", ts(21), ts(61))],
+        # Arrives last, but is older than what has been applied.
+        [(100, 3, day, "cancelled", ts(5), ts(99)), (102, 1, day, "completed", ts(30), ts(98))],
+    ]
+    tables = frames(spark, EDGE)
+    seen = []
+    for feed in deliveries:
+        seen += feed
+        spark.createDataFrame(feed, ORDER_UPDATES.schema).write.mode("overwrite").parquet(
+            f"{edge_source}/order_updates.parquet")
+        orders = apply_changes(tables["customer_orders"], spark.createDataFrame(seen, ORDER_UPDATES.schema))
+        rebuilt = customer_summary(surviving_lines(orders, tables["order_items"], tables["products"]), tables["customers"])
+        for _ in range(2):
+            merged = q.order_status_merge(spark, edge_source)
+            assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, orders.select(*merged.columns).collect()))
+            assert sorted(map(tuple, q.incremental_customer_summary(spark, edge_source).collect())) == \
+                sorted(map(tuple, rebuilt.collect()))

@@ -3,6 +3,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from orderlens.operators.intake import conform_intake, intake_load
@@ -52,7 +54,7 @@ def test_dense_ids_match_row_number_across_many_ranges(spark):
     rng = random.Random(7)
     values = rng.sample(range(1, 10_000_000), 5000)
     df = spark.createDataFrame([(v, rng.randint(0, 3)) for v in values], "k bigint, g int")
-    numbered = assign_dense_ids(df, ["k"], "id", start=11, rows_per_range=300)
+    numbered = assign_dense_ids(df, ["k"], "id", start=11, ranges=17)
     got = {r.k: r.id for r in numbered.collect()}
     expected = {k: i + 11 for i, k in enumerate(sorted(values))}
     assert got == expected
@@ -63,9 +65,9 @@ def test_dense_ids_on_empty_input(spark):
     assert assign_dense_ids(df, ["k"], "id").count() == 0
 
 
-def test_dense_ids_do_not_collect_rows_into_one_range(spark):
+def test_dense_ids_have_no_gaps(spark):
     df = spark.range(0, 20_000).withColumnRenamed("id", "k")
-    numbered = assign_dense_ids(df, ["k"], "id", rows_per_range=2_000)
+    numbered = assign_dense_ids(df, ["k"], "id", ranges=10)
     assert numbered.agg(F.min("id"), F.max("id"), F.count_distinct("id")).first() == (1, 20_000, 20_000)
 
 
@@ -87,3 +89,32 @@ def test_csv_parts_mode(spark, tmp_path):
     write_csv_file(df, str(tmp_path / "parts"), sort_by=["k"], single_file=False)
     back = spark.read.option("header", "true").csv(str(tmp_path / "parts"))
     assert sorted(int(r.k) for r in back.collect()) == list(range(50))
+
+
+# Made-up sign-up rows: (load_seq, email).
+def sign_ups(spark, folder: str, rows) -> None:
+    raw = [(seq, "web_form", f"Name {seq}", email, None, "2025-07-01") for seq, email in rows]
+    spark.createDataFrame(raw, CUSTOMER_INTAKE.schema).write.mode("overwrite").parquet(f"{folder}/customer_intake.parquet")
+
+
+def test_intake_rows_load_once_after_a_stop_and_when_late(spark, out_dir, edge_source, monkeypatch):
+    from orderlens.plans.jobs import load_customer_intake, store_table
+    from orderlens.sources.sinks import VersionedTable
+
+    sign_ups(spark, edge_source, [(10, "a@example.com"), (11, "b@example.com"), (12, "a@example.com")])
+    follow = VersionedTable.follow
+    with monkeypatch.context() as m:  # stops after the results are committed
+        m.setattr(VersionedTable, "follow", lambda *_: (_ for _ in ()).throw(RuntimeError("stop")))
+        with pytest.raises(RuntimeError):
+            load_customer_intake(spark, edge_source)
+    assert VersionedTable.follow is follow
+    # The next delivery brings a new row and one with a lower number.
+    sign_ups(spark, edge_source, [(5, "late@example.com"), (10, "a@example.com"), (11, "b@example.com"),
+                                  (12, "a@example.com"), (13, "c@example.com")])
+    for _ in range(2):
+        got = sorted((r.load_seq, r.customer_id) for r in load_customer_intake(spark, edge_source).collect())
+        assert got == [(5, 9), (10, 7), (11, 8), (12, None), (13, 10)]
+        customers = store_table(spark, edge_source, "customers").read()
+        assert sorted(r.customer_id for r in customers.collect()) == list(range(1, 11))
+        rejected = store_table(spark, edge_source, "customer_intake_rejected").read()
+        assert [r.load_seq for r in rejected.collect()] == [12]

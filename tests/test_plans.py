@@ -6,7 +6,7 @@ import contextlib
 import io
 
 import pytest
-from conftest import data_dir
+from order_model import data_dir
 
 from orderlens.plans import queries as q
 

@@ -4,12 +4,13 @@ import copy
 from decimal import Decimal
 
 import pytest
-from conftest import EDGE, EDGE_SUMMARY, write_tables
+from order_model import EDGE, EDGE_SUMMARY, write_tables
 
 from orderlens.operators.checks import ValidationError
 from orderlens.plans import pipeline
 from orderlens.schemas import SUMMARY_SCHEMA
 from orderlens.sources.sinks import (
+    Files,
     VersionedTable,
     read_back_table,
     read_csv_file,
@@ -109,24 +110,49 @@ def test_failed_check_writes_nothing(spark, out_dir, tmp_path):
     assert rows(table) == EDGE_SUMMARY and rows(csv) == EDGE_SUMMARY
 
 
-def test_stop_between_writes_is_repaired_by_next_run(spark, out_dir, tmp_path):
+@pytest.mark.parametrize("killed", [False, True])
+def test_stop_between_outputs_leaves_them_on_the_same_run(spark, out_dir, tmp_path, monkeypatch, killed):
     first = write_tables(spark, EDGE, str(tmp_path / "first"))
     targets = pipeline.default_targets(spark)
     pipeline.run_pipeline(spark, first, targets)
     changed = copy.deepcopy(EDGE)
     changed["order_items"].append((20, 108, 12, 5))
     second = write_tables(spark, changed, str(tmp_path / "second"))
-    with pytest.raises(RuntimeError):
-        pipeline.run_pipeline(spark, second, targets, fail_between_writes=True)
-    table, csv = pipeline.read_outputs(spark, targets)
-    assert rows(table) != rows(csv)  # the stop left the outputs apart
-    assert pipeline.recover(spark, targets) is not None
+    with monkeypatch.context() as m:
+        if killed:  # a dead process can't finish what it began
+            m.setattr(pipeline, "recover", lambda *_: None)
+        with pytest.raises(RuntimeError):
+            pipeline.run_pipeline(spark, second, targets, stop_between=True)
     table, csv = pipeline.read_outputs(spark, targets)
     assert rows(table) == rows(csv)
     assert all(r.identical for r in pipeline.compare_outputs(table, csv).collect())
     assert {r.customer_id: r.total_orders for r in table.collect()}[5] == 2
 
 
+@pytest.mark.parametrize("step", ["stage", "write_text", "replace"])
+def test_stop_at_any_step_of_a_commit_keeps_earlier_rows(spark, out_dir, monkeypatch, step):
+    table = VersionedTable(spark, f"{out_dir}/t")
+    table.write(spark.range(3).toDF("id"))
+
+    def stop(*_args, **_kwargs):
+        raise RuntimeError("stop")
+
+    with monkeypatch.context() as m:
+        m.setattr(VersionedTable if step == "stage" else Files, step, stop)
+        with pytest.raises(RuntimeError):
+            table.append(spark.range(3, 5).toDF("id"))
+    table.append(spark.range(5, 6).toDF("id"))
+    assert rows(table.read()) == [(0,), (1,), (2,), (5,)]
+
+
+def test_file_replaces_another_through_the_cluster_file_system(spark, tmp_path):
+    files = Files(spark, str(tmp_path))
+    files.local = False  # as on a file system whose plain rename doesn't replace
+    for text in ("one", "two"):
+        files.write_text(f"{tmp_path}/f", text)
+        assert files.read_text(f"{tmp_path}/f") == text
+
+
 def test_bucketed_table_replaces_only_given_buckets(spark, out_dir):
     from pyspark.sql import functions as F
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from order_model import data_dir
 
 from orderlens.operators import sketches
 from orderlens.plans import queries as q

@@ -3,7 +3,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import EDGE, write_tables
+from order_model import EDGE, EDGE_SUMMARY, write_tables
 
 from orderlens.plans import pipeline
 from orderlens.schemas import ORDERS
@@ -68,3 +68,21 @@ def test_environment_overrides_configured_url(spark, monkeypatch):
     monkeypatch.setenv("DATABASE_URL", "jdbc:derby:memory:b")
     assert resolve_url("jdbc:derby:memory:a") == "jdbc:derby:memory:b"
     assert pipeline.default_targets(spark).url == "jdbc:derby:memory:b"
+
+
+def test_database_with_other_table_names_is_read_in_key_ranges(spark, monkeypatch):
+    from order_model import frames
+
+    from orderlens.plans.pipeline import build_summary
+    from orderlens.sources.tables import JdbcSource, ParquetSource, as_source
+
+    url = "jdbc:derby:memory:layout_test;create=true"
+    varchar = DERBY | {"createTableColumnTypes": "status VARCHAR(50)"}  # Derby can't compare its default text type
+    for name, df in frames(spark, EDGE).items():
+        orders = name == "customer_orders"
+        write_jdbc(df, url, "orders" if orders else name, properties=varchar if orders else DERBY)
+    source = JdbcSource(url, DERBY, table_names={"customer_orders": "orders"}, num_partitions=3)
+    assert sorted(map(tuple, build_summary(spark, source).collect())) == EDGE_SUMMARY
+    assert source.read_raw(spark, "order_items").rdd.getNumPartitions() == 3
+    assert isinstance(as_source("postgresql+psycopg://app:secret@db/market"), JdbcSource)
+    assert isinstance(as_source("hdfs://cluster/retail"), ParquetSource)

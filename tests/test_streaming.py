@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import EDGE, EDGE_SUMMARY, frames
+from order_model import EDGE, EDGE_SUMMARY, frames
 
 from orderlens.operators.changes import latest_changes
 from orderlens.operators.intake import intake_load

@@ -4,7 +4,7 @@ import copy
 from decimal import Decimal
 
 import pytest
-from conftest import EDGE, EDGE_SUMMARY, frames, write_tables
+from order_model import EDGE, EDGE_SUMMARY, frames, write_tables
 
 from orderlens.operators import aggregates as agg
 from orderlens.operators.checks import ValidationError, validate
@@ -125,7 +125,7 @@ def test_summary_does_not_depend_on_partitioning(spark):
 
 
 def test_revenue_reconciles_on_sample_tables(spark):
-    from conftest import data_dir
+    from order_model import data_dir
 
     for folder in ("sf0.01", "odd"):
         row = q.revenue_reconciliation(spark, data_dir(folder)).first()
