@@ -1,12 +1,12 @@
 """Benchmark passages in training documents, found with a positional inverted index.
 
-Each window of consecutive benchmark words is looked up by its rarest words.
+Each window of consecutive benchmark words is looked up by its rarest word.
 Two passes read the documents: the first counts how often benchmark words
-occur in them, the second stores the postings of the two rarest words of every
-window. Their lists are intersected after taking off each word's offset in the
-window, which leaves the places where the window may start. A posting also
-carries the words around it, so the rest of the phrase is compared there and
-then, and lists of frequent words are never built or shuffled.
+occur in them, the second stores the postings of each window's rarest word. A
+posting also carries the words around it. The list of the next rarest word is
+therefore intersected in place, by looking for that word among the neighbours,
+and so are those of all others at their offsets, for what is left. Lists of
+frequent words are never built or shuffled.
 """
 
 from __future__ import annotations
@@ -113,8 +113,8 @@ def build_index(docs: DataFrame, terms: DataFrame, reach: int = WINDOW - 1) -> D
         run, f"doc_id {kind}, n_words long, postings array<struct<term:long,at:int,around:array<long>>>"), "postings")
 
 
-def rarest_terms(windows: DataFrame, counts: DataFrame, most: int = 2) -> DataFrame:
-    """``window``, ``lists`` (how many terms it is looked up by), ``term``, ``offset`` and ``rank``.
+def rarest_terms(windows: DataFrame, counts: DataFrame) -> DataFrame:
+    """``window``, its rarest ``term``, that word's ``offset``, and the ``next`` rarest term.
 
     Windows with a word that no document has are left out.
     """
@@ -122,9 +122,9 @@ def rarest_terms(windows: DataFrame, counts: DataFrame, most: int = 2) -> DataFr
     ranked = (words.join(counts, "term").groupBy("window", "size")
               .agg(F.sort_array(F.collect_list(F.struct("hits", "offset", "term"))).alias("terms"))
               .where(F.size("terms") == F.col("size")))
-    return ranked.select("window", F.least("size", F.lit(most)).alias("lists"),
-                         F.posexplode(F.slice("terms", 1, most)).alias("rank", "x")).select(
-        "window", "lists", "rank", "x.offset", "x.term")
+    first = F.col("terms")[0]
+    return ranked.select("window", first["term"].alias("term"), first["offset"].alias("offset"),
+                         F.element_at("terms", F.least("size", F.lit(2)))["term"].alias("next"))
 
 
 def find_matches(index: DataFrame, windows: DataFrame, rarest: DataFrame, reach: int = WINDOW - 1) -> DataFrame:
@@ -135,18 +135,13 @@ def find_matches(index: DataFrame, windows: DataFrame, rarest: DataFrame, reach:
     order or with others between them.
     """
     postings = index.select("doc_id", F.explode("postings").alias("posting")).select("doc_id", "posting.*")
-    places = (postings.join(rarest, "term")
-              .select("doc_id", "window", "lists", (F.col("at") - F.col("offset")).alias("start"), "offset",
-                      F.when(F.col("rank") == 0, F.col("around")).alias("around"))
-              .groupBy("doc_id", "window", "start", "lists")
-              .agg(F.count_distinct("offset").alias("met"), F.max(F.struct(F.col("around").isNotNull(), "offset", "around")).alias("x"))
-              .where("x.around is not null"))
+    places = postings.join(rarest, "term").where(F.array_contains("around", F.col("next")))
     words = windows.select("window", "words").dropDuplicates(["window"])
-    phrase = F.slice("x.around", reach + 1 - F.col("x.offset"), F.size("words"))
+    phrase = F.slice("around", reach + 1 - F.col("offset"), F.size("words"))
     return (places.join(words, "window")
-            .select("doc_id", "window", "start", F.size("words").alias("size"),
-                    ((F.col("met") == F.col("lists")) & (phrase == F.col("words"))).alias("exact"),
-                    (F.size(F.array_except("words", "x.around")) == 0).alias("near"))
+            .select("doc_id", "window", (F.col("at") - F.col("offset")).alias("start"), F.size("words").alias("size"),
+                    (phrase == F.col("words")).alias("exact"),
+                    (F.size(F.array_except("words", "around")) == 0).alias("near"))
             .where("exact or near").drop("near"))
 
 
