@@ -70,8 +70,11 @@ class LineRuns:
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         rows.select("line", "n_docs", "last_doc").write.insertInto(self._table(first, last, buckets), overwrite=True)
 
-    def _tables(self) -> list[DataFrame]:
-        return [self.spark.table(self._table(*run)) for run in self.live()]
+    def _read(self, runs: list[tuple[int, int, int]]) -> list[DataFrame]:
+        # The condition always holds. It makes Spark read rows instead of column
+        # batches, whose union would not keep equal buckets together although a
+        # grouping after it relies on that.
+        return [self.spark.table(self._table(*run)).where("n_docs > 0") for run in runs]
 
     def add(self, docs: DataFrame, min_length: int = 20) -> None:
         """Add the lines of a batch of documents that is not in the runs yet."""
@@ -79,7 +82,7 @@ class LineRuns:
                            .alias("key")).where(F.length("key") >= min_length)
         batch = keys.groupBy(F.unhex(F.md5("key")).alias("line")).agg(
             F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("last_doc"))
-        for run in self._tables():
+        for run in self._read(self.live()):
             known = run.where(F.col("n_docs") >= self.min_docs).select("line", F.col("last_doc").alias("later"))
             batch = batch.join(known, (batch["line"] == known["line"]) & (F.col("later") >= batch["last_doc"]), "anti")
         at = 1 + max((last for _, last, _ in self.live()), default=-1)
@@ -90,13 +93,13 @@ class LineRuns:
         runs = self.live()
         tail = runs[-self.fanout:]
         if len(tail) == self.fanout and len({last - first for first, last, _ in tail}) == 1:
-            merged = _merged(reduce(DataFrame.unionByName, (self.spark.table(self._table(*run)) for run in tail)))
+            merged = _merged(reduce(DataFrame.unionByName, self._read(tail)))
             self._write(merged, tail[0][0], tail[-1][1])
             self._compact()
 
     def repeated(self) -> DataFrame:
         """``line`` and ``last_doc`` of all lines that enough documents hold."""
-        return _merged(reduce(DataFrame.unionByName, self._tables())).where(
+        return _merged(reduce(DataFrame.unionByName, self._read(self.live()))).where(
             F.col("n_docs") >= self.min_docs).select("line", "last_doc")
 
 
