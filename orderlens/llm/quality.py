@@ -40,6 +40,7 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 def _features(rows: np.ndarray) -> np.ndarray:
+    rows = rows.astype(np.float32)
     shares = -np.sort(-rows, axis=1)[:, RANKS] / np.maximum(rows.sum(axis=1, keepdims=True), 1)
     return np.hstack([_unit(np.log1p(rows)), np.log(shares + 1e-4)]).astype(np.float32)
 
@@ -73,20 +74,25 @@ class Model:
 def latent_model(rows: np.ndarray, labels: np.ndarray, low_share: float, size: int = 64) -> Model:
     """The model of labelled rows of counts, by a seeded randomised decomposition.
 
+    Works in single precision and in place, as it runs on Spark's driver.
+
     Votes count as if ``low_share`` of the rows had label 0.
     """
     if not len(rows):
         return Model(*(np.zeros(0, np.float32),) * 6)
     low = np.clip(np.mean(labels == 0), 1e-9, 1 - 1e-9)
-    features = _features(rows)
-    scale = 1 / (features.std(axis=0) + 1e-4)
+    scaled = np.concatenate([_features(rows[i:i + BLOCK]) for i in range(0, len(rows), BLOCK)])
+    mean = scaled.mean(axis=0)
+    scaled -= mean
+    scale = 1 / (np.sqrt(np.einsum("ij,ij->j", scaled, scaled) / len(rows)) + 1e-4)
     scale[BUCKETS:] *= RANK_WEIGHT
-    scaled = _unit((features - features.mean(axis=0)) * scale)
+    scaled *= scale
+    scaled /= np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1e-9)
     axes = np.random.default_rng(5).standard_normal((scaled.shape[1], min(size + 16, len(rows)))).astype(np.float32)
     for _ in range(5):
         axes = np.linalg.qr(scaled.T @ (scaled @ axes))[0]
     axes = axes @ np.linalg.svd(scaled @ axes, full_matrices=False)[2][:size].T
-    return Model(features.mean(axis=0), scale, axes, _unit(scaled @ axes), labels.astype(np.float64),
+    return Model(mean, scale, axes, _unit(scaled @ axes), labels.astype(np.float64),
                  np.where(labels == 0, low_share / low, (1 - low_share) / (1 - low)))
 
 
@@ -110,7 +116,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 4000, low_share: float
     rows = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
             .select("doc_id", "label", F.arrow_udf(_counted, "binary")("text").alias("counts")).collect())
     rows.sort(key=lambda r: (r["doc_id"], bytes(r["counts"])))
-    table = np.array([np.frombuffer(r["counts"], "<u2") for r in rows], np.int64).reshape(len(rows), BUCKETS)
+    table = np.frombuffer(b"".join(r["counts"] for r in rows), "<u2").reshape(len(rows), BUCKETS)
     return latent_model(table, np.array([r["label"] for r in rows]), low_share)
 
 
