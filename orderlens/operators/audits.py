@@ -239,7 +239,7 @@ def flag_rows(tables: dict[str, DataFrame], specs=SOURCE_TABLES) -> dict[str, Da
             df = df.join(shared, c, "left")
             flags[f"unique:{c}"] = F.coalesce(F.col(f"_shared_{c}"), F.lit(False))
         for child, fk in foreign_key_specs({name: spec}):
-            orphans = orphan_values(df, fk.column, tables[fk.parent_table], fk.parent_column) \
+            orphans = orphan_values(tables[name], fk.column, tables[fk.parent_table], fk.parent_column) \
                 .select(fk.column, F.lit(True).alias(f"_orphan_{fk.column}"))
             df = df.join(orphans, fk.column, "left")
             flags[f"foreign_key:{fk.column}"] = F.coalesce(F.col(f"_orphan_{fk.column}"), F.lit(False))

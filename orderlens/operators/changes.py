@@ -119,3 +119,20 @@ def summary_changes(before: DataFrame, after: DataFrame) -> DataFrame:
                     "total_orders_before", "total_orders_after",
                     "total_revenue_before", "total_revenue_after",
                     "top_category_before", "top_category_after"))
+
+
+def status_history(updates: DataFrame) -> DataFrame:
+    """Each order's periods of one status, from the feed: ``valid_from`` the
+    change that began it to ``valid_to``, null for the last.
+
+    Changes at the same time count as one, the latest received. Late rows take
+    their place by ``changed_at``.
+    """
+    changes = updates.groupBy("order_id", "changed_at").agg(
+        F.max(F.struct("received_at", "status")).alias("last")).select("order_id", "changed_at", "last.status")
+    order = Window.partitionBy("order_id").orderBy("changed_at")
+    previous = F.lag(F.struct("status")).over(order)
+    begins = previous.isNull() | ~previous["status"].eqNullSafe(F.col("status"))
+    return (changes.withColumn("begins", begins).where("begins")
+            .select("order_id", "status", F.col("changed_at").alias("valid_from"),
+                    F.lead("changed_at").over(order).alias("valid_to")))

@@ -122,3 +122,15 @@ def as_rejected(loaded: DataFrame) -> DataFrame:
     """Rejected intake rows, as far as they could be read."""
     return loaded.where(~F.col("accepted")).select(
         "load_seq", "customer_name", "email", "city", "registration_date")
+
+
+def taken_emails_report(conformed: DataFrame, customers: DataFrame) -> DataFrame:
+    """Valid sign-up rows whose email was taken: ``held_by_customer``, or
+    ``held_by_load_seq`` if a row earlier in load order took it."""
+    valid = conformed.where("valid").select("load_seq", "email")
+    first = valid.groupBy("email").agg(F.min("load_seq").alias("first_seq"))
+    holders = customers.where("email is not null").groupBy("email").agg(F.min("customer_id").alias("held_by_customer"))
+    held = first.join(holders, "email", "left")
+    return (valid.join(held, "email").where("held_by_customer is not null or load_seq > first_seq")
+            .select("load_seq", "email", "held_by_customer",
+                    F.when(F.col("held_by_customer").isNull(), F.col("first_seq")).alias("held_by_load_seq")))

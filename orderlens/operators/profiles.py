@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import is_plausible_quantity, is_revenue_status, line_total
+from orderlens.operators.aggregates import customer_summary
 from orderlens.operators.dedup import distinct_rows
 from orderlens.operators.filters import revenue_orders
+from orderlens.operators.joins import surviving_lines
 from orderlens.schemas import CANCELLED, MAX_PLAUSIBLE_QUANTITY, MONEY
 
 
@@ -75,8 +77,10 @@ def revenue_reconciliation(customers: DataFrame, products: DataFrame, orders: Da
 
     ``surviving_revenue = summary_revenue + unattributed_revenue``, where the
     summary holds the lines of known customers and the rest belongs to
-    orders with a null or unknown customer.
+    orders with a null or unknown customer. The summary's revenue is read from
+    the summary itself, so a fault there breaks the equation.
     """
+    summary = customer_summary(surviving_lines(orders, items, products), customers)
     o = distinct_rows(orders, ["order_id", "customer_id", "status"]) \
         .where(is_revenue_status("status")).select("order_id", "customer_id", F.lit(True).alias("_order_ok"))
     p = distinct_rows(products, ["product_id", "unit_price"]).withColumn("_product_ok", F.lit(True))
@@ -96,8 +100,7 @@ def revenue_reconciliation(customers: DataFrame, products: DataFrame, orders: Da
         F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("distinct_lines"),
         F.coalesce(F.sum("surviving"), F.lit(0)).cast("bigint").alias("surviving_lines"),
         F.coalesce(F.sum("revenue").cast(MONEY), zero).alias("surviving_revenue"),
-        F.coalesce(F.sum(F.when(F.col("_customer_ok").isNotNull(), F.col("revenue"))).cast(MONEY),
-                   zero).alias("summary_revenue"),
+        F.coalesce(summary.select(F.sum("total_revenue")).scalar().cast(MONEY), zero).alias("summary_revenue"),
         F.coalesce(F.sum(F.when(F.col("_customer_ok").isNull(), F.col("revenue"))).cast(MONEY),
                    zero).alias("unattributed_revenue"))
 
@@ -106,15 +109,13 @@ def category_monthly_revenue(lines: DataFrame) -> DataFrame:
     """Per order month and category of surviving lines: revenue, distinct
     orders and distinct buyers.
 
-    The distinct counts are computed as two plain aggregations (first to
-    one row per month, category, order and buyer, then per month and
-    category), so a best-selling category or a wholesale buyer is combined
-    inside map tasks before each shuffle.
+    Lines are first reduced to one row per month, category and order, which
+    has one buyer, so orders are counted and only buyers need a distinct count.
     """
     per_order = (lines.withColumn("month", F.trunc("order_date", "month"))
                  .groupBy("month", "category", "order_id", "customer_id")
                  .agg(F.sum("line_total").alias("order_revenue")))
     return (per_order.groupBy("month", "category")
             .agg(F.sum("order_revenue").cast(MONEY).alias("revenue"),
-                 F.count_distinct("order_id").alias("orders"),
+                 F.count("order_id").alias("orders"),
                  F.count_distinct("customer_id").alias("buyers")))

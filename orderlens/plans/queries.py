@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import aggregates as agg
 from orderlens.operators import audits, changes, checks, intake, joins, profiles, sketches
+from orderlens.operators import customers as behaviour
 from orderlens.operators.dedup import distinct_rows
 from orderlens.operators.filters import drop_cancelled, drop_suspicious
 from orderlens.plans import jobs, pipeline
@@ -265,6 +266,33 @@ def order_value_quantiles(spark: SparkSession, source) -> DataFrame:
     return sketches.order_value_quantiles(_lines(spark, source))
 
 
+# --- customer behaviour ---------------------------------------------------------------
+
+def _dated_lines(spark: SparkSession, source) -> DataFrame:
+    return _lines(spark, source, order_columns=("customer_id", "order_date"))
+
+
+def stale_customers(spark: SparkSession, source, days: int = 90) -> DataFrame:
+    """Customers without a surviving order in the last ``days`` days, to win back."""
+    return behaviour.stale_customers(_dated_lines(spark, source), read_table(spark, source, "customer_orders"),
+                                     read_table(spark, source, "customers"), days)
+
+
+def customer_cohort_retention(spark: SparkSession, source) -> DataFrame:
+    """Share of each registration month's customers who order in later months."""
+    return behaviour.cohort_retention(_dated_lines(spark, source), read_table(spark, source, "customers"))
+
+
+def customer_rfm_scores(spark: SparkSession, source) -> DataFrame:
+    """Buying customers scored on how recently, how often and for how much."""
+    return behaviour.rfm_scores(_dated_lines(spark, source), read_table(spark, source, "customers"))
+
+
+def products_bought_together(spark: SparkSession, source) -> DataFrame:
+    """Products that sell in the same orders, for bundles and recommendations."""
+    return behaviour.products_bought_together(_lines(spark, source))
+
+
 # --- sign-up intake ------------------------------------------------------------------
 
 def typed_ingest(spark: SparkSession, source) -> DataFrame:
@@ -283,6 +311,11 @@ def customer_intake_load(spark: SparkSession, source) -> DataFrame:
     return jobs.load_customer_intake(spark, source)
 
 
+def intake_duplicates_report(spark: SparkSession, source) -> DataFrame:
+    """Sign-up rows whose email was taken, with who held it first."""
+    return intake.taken_emails_report(typed_ingest(spark, source), read_table(spark, source, "customers"))
+
+
 # --- the order change feed ---------------------------------------------------------
 
 def order_status_merge(spark: SparkSession, source) -> DataFrame:
@@ -296,6 +329,11 @@ def late_order_updates(spark: SparkSession, source) -> DataFrame:
     return changes.late_changes(read_table(spark, source, "order_updates"))
 
 
+def order_status_history(spark: SparkSession, source) -> DataFrame:
+    """What each order's status was at any time, and how long it lasted."""
+    return changes.status_history(read_table(spark, source, "order_updates"))
+
+
 def summary_change_set(spark: SparkSession, source) -> DataFrame:
     """Customers whose analytics row changes when the feed is applied.
 
