@@ -427,7 +427,7 @@ def streaming_customer_summary(spark: SparkSession, source) -> DataFrame:
     table, checkpoint = _streamed(spark, source, "customer_analytics")
     stream_summary.run_summary_stream(
         spark, as_source(source).path("order_items"), t["customer_orders"], t["products"],
-        t["customers"], table, _streamed(spark, source, "lines")[0], checkpoint)
+        t["customers"], table, _streamed(spark, source, "customer_sums")[0], checkpoint)
     return BucketedTable(spark, table, "customer_id").read(SUMMARY_SCHEMA)
 
 

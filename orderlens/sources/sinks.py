@@ -187,7 +187,8 @@ class BucketedTable:
 
     def _write_part(self, df: DataFrame) -> dict[str, str]:
         part = f"v-{int(time.time() * 1000):013d}-{new_run_id()}"
-        (df.withColumn(self.BUCKET, self.bucket_of()).repartition(self.BUCKET)
+        # Dealt by bucket, and adaptive execution splits buckets that are large.
+        (df.withColumn(self.BUCKET, self.bucket_of()).hint("rebalance", self.BUCKET)
          .write.mode("errorifexists").partitionBy(self.BUCKET).parquet(f"{self.path}/{part}"))
         written = {}
         for status in self.files.fs.listStatus(self.files.path(f"{self.path}/{part}")):

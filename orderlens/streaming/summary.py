@@ -1,15 +1,17 @@
 """The customer summary kept current while order lines arrive as a stream.
 
-Order lines are the stream; orders, products and customers are tables.
-Each arriving line is de-duplicated against every line seen before (the
-stream's state store holds the distinct rows, so a repeat that arrives
-much later still counts once), filtered, and joined to its order and
-product (stream-static joins). Per micro-batch the new surviving lines are
-stored under their batch id, partitioned by a hash bucket of the customer;
-only the customers they touch are recomputed, from the stored lines of
-their buckets alone, and only those buckets of the analytics table are
-rewritten. Any arrival order or batch split gives the same final table as
-the batch job.
+Order lines are the stream; orders, products and customers are tables. Each
+arriving line is de-duplicated against every line seen before (the stream's
+state store holds the distinct rows, so a repeat that arrives much later still
+counts once), filtered, and joined to its order and product. A second look at
+the same lines lets the first one of each order through, which counts orders.
+
+Lines are not kept. A micro-batch is reduced to amounts per customer and
+category and to new orders per customer, and these are added to a table of such
+sums. The analytics rows of the customers it touches are then made from their
+sums. So the work of a micro-batch follows its own size and the number of
+customers, not the lines of the past, and no task needs all lines of a customer.
+Any arrival order or batch split gives the same final table as the batch job.
 """
 
 from __future__ import annotations
@@ -17,69 +19,73 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import aggregates as agg
+from orderlens.operators.aggregates import average_order_value, project_summary, rank_key
+from orderlens.operators.dedup import distinct_by_key, distinct_rows
 from orderlens.operators.filters import drop_suspicious, revenue_orders
-from orderlens.operators.dedup import distinct_rows
-from orderlens.operators.joins import with_line_total
-from orderlens.schemas import ORDER_ITEMS, SUMMARY_SCHEMA
+from orderlens.operators.joins import join_customers, with_line_total
+from orderlens.schemas import MONEY, ORDER_ITEMS, SUMMARY_SCHEMA
 from orderlens.session import cut_lineage
 from orderlens.sources.sinks import BucketedTable
-from orderlens.streaming.common import applied_batch, file_stream, run_to_end, start
+from orderlens.streaming.common import applied_batch, file_stream, run_to_end, start, upsert_buckets
 
-LINE_COLUMNS = ["item_id", "order_id", "product_id", "quantity", "customer_id", "category",
-                "unit_price", "line_total"]
-LINE_SCHEMA = ("item_id bigint, order_id bigint, product_id bigint, quantity int, customer_id bigint, "
-               "category string, unit_price decimal(10,2), line_total decimal(21,2), customer_bucket int")
+SUMS = ["customer_id", "is_order", "category", "amount", "orders"]
 
 
-def customer_bucket(buckets: int):
-    """The hash bucket of ``customer_id``; the stored lines and the analytics
-    table use the same buckets, so a batch replaces exactly the buckets it
-    rereads."""
-    return F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int")
+def summary_deltas(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """What streamed lines add to the sums: a row with the amount of each new
+    surviving line, and one for each order that gets its first."""
+    lines = with_line_total(drop_suspicious(items.dropDuplicates()).join(orders, "order_id").join(products, "product_id"))
+    amounts = lines.select("customer_id", F.lit(False).alias("is_order"), "category",
+                           F.col("line_total").alias("amount"), F.lit(0).cast("long").alias("orders"))
+    firsts = lines.dropDuplicates(["order_id"]).select(
+        "customer_id", F.lit(True).alias("is_order"), F.lit(None).cast("string").alias("category"),
+        F.lit(None).cast(amounts.schema["amount"].dataType).alias("amount"), F.lit(1).cast("long").alias("orders"))
+    return amounts.unionByName(firsts)
 
 
-def surviving_line_stream(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Streaming surviving lines: distinct across the whole stream, then
-    joined to the (static) non-cancelled orders and products."""
-    # Prepared once, not in every micro-batch.
-    o = cut_lineage(revenue_orders(orders, ["order_id", "customer_id", "status"]).drop("status"))
-    p = cut_lineage(distinct_rows(products, ["product_id", "category", "unit_price"]))
-    lines = drop_suspicious(items.dropDuplicates()).join(o, "order_id", "inner").join(p, "product_id", "inner")
-    return with_line_total(lines).select(*LINE_COLUMNS)
+def added_up(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("customer_id", "is_order", "category").agg(
+        F.sum("amount").cast(MONEY).alias("amount"), F.sum("orders").alias("orders")).select(*SUMS)
+
+
+def summary_of_sums(sums: DataFrame, customers: DataFrame) -> DataFrame:
+    """The analytics rows of the customers in ``sums``."""
+    best = F.min(F.when(~F.col("is_order"), rank_key(F.col("amount"), F.col("category"))))
+    totals = sums.groupBy("customer_id").agg(
+        F.sum("orders").alias("total_orders"), F.sum("amount").cast(MONEY).alias("total_revenue"),
+        best["category"].alias("top_category"))
+    known = distinct_by_key(customers, "customer_id", ["customer_name", "city"])
+    return project_summary(join_customers(totals, known).withColumn(
+        "avg_order_value", average_order_value(F.col("total_revenue"), F.col("total_orders"))))
 
 
 def run_summary_stream(spark: SparkSession, items_path: str, orders: DataFrame, products: DataFrame,
-                       customers: DataFrame, table_path: str, lines_path: str, checkpoint: str, *,
+                       customers: DataFrame, table_path: str, sums_path: str, checkpoint: str, *,
                        max_files_per_trigger: int | None = None, available_now: bool = True,
                        processing_time: str | None = None):
     """Keep the analytics table at ``table_path`` current with the line stream."""
     table = BucketedTable(spark, table_path, "customer_id")
+    sums = BucketedTable(spark, sums_path, "customer_id", buckets=table.buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= applied_batch(table):
             return
-        staged = f"{lines_path}/batch={batch_id}"
-        (batch.withColumn("customer_bucket", customer_bucket(table.buckets)).repartition("customer_bucket")
-         .write.mode("overwrite").partitionBy("customer_bucket").parquet(staged))
-        new_lines = spark.read.schema(LINE_SCHEMA).parquet(staged)
-        # At most table.buckets numbers reach the Spark driver.
-        touched = [r[0] for r in new_lines.select("customer_bucket").distinct().collect()]
-        if not touched:
-            return
-        affected = new_lines.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-        all_lines = (spark.read.parquet(lines_path).where(F.col("customer_bucket").isin(touched))
-                     .select(*LINE_COLUMNS))
-        recomputed = agg.customer_summary(all_lines.join(affected, "customer_id", "left_semi"),
-                                          customers.join(affected, "customer_id", "left_semi"))
-        if table.exists():
-            kept = table.read(SUMMARY_SCHEMA, buckets=touched).join(affected, "customer_id", "left_anti")
-            table.replace(kept.unionByName(recomputed), touched, notes={"batch": batch_id})
-        else:
-            table.write(recomputed, notes={"batch": batch_id})
+        new = cut_lineage(added_up(batch.where("customer_id is not null")))
+        touched = [r[0] for r in new.select(sums.bucket_of()).distinct().collect()]  # at most one number per bucket
+        if touched and batch_id > applied_batch(sums):
+            if sums.exists():
+                sums.replace(added_up(sums.read(buckets=touched).unionByName(new)), touched, {"batch": batch_id})
+            else:
+                sums.write(new, {"batch": batch_id})
+        if touched:
+            own = sums.read(buckets=touched).join(new.select("customer_id").distinct(), "customer_id", "left_semi")
+            upsert_buckets(table, cut_lineage(summary_of_sums(own, customers)), batch_id)
 
     items = file_stream(spark, items_path, ORDER_ITEMS.schema, max_files_per_trigger=max_files_per_trigger)
-    query = start(surviving_line_stream(items, orders, products), handle, checkpoint,
+    # Prepared once, not in every micro-batch.
+    orders = cut_lineage(revenue_orders(orders, ["order_id", "customer_id", "status"]).drop("status"))
+    products = cut_lineage(distinct_rows(products, ["product_id", "category", "unit_price"]))
+    query = start(summary_deltas(items, orders, products), handle, checkpoint,
                   available_now=available_now, processing_time=processing_time)
     if available_now:
         run_to_end(query)
