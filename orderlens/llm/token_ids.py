@@ -49,7 +49,7 @@ class WordEncoder:
     # Beyond these scripts, and for letters with special lower cases, cuts may differ.
     UNSURE = re.compile("<\\||[^\\x00-\\x1b\\x20-\\x84\\x86-įı-žƀ-΢Τ-ԯ‐-‧‰-⁞]")
 
-    def __init__(self, path: str, words: int = 400_000, parts: int = 900_000):
+    def __init__(self, path: str, words: int = 300_000, parts: int = 600_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.words, self.most_words, self.parts, self.most_parts = {}, words, {}, parts
 
