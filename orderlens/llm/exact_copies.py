@@ -42,7 +42,7 @@ def repeat_filter(hashes: DataFrame, blocks: int) -> DataFrame:
 
 def _is_set(bitmap: Column, bit: Column) -> Column:
     byte = F.conv(F.hex(F.substring(bitmap, F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
-    return F.getbit(byte, F.pmod(bit, F.lit(8)))  == 1
+    return F.getbit(byte, F.pmod(bit, F.lit(8))) == 1
 
 
 def mark_copies(docs: DataFrame, bits_per_row: int = 16, max_filter_mb: int = 128) -> DataFrame:
