@@ -6,12 +6,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.dedup import distinct_by_key
 from orderlens.operators.keys import count_smaller
 from orderlens.schemas import MONEY
+from orderlens.session import cut_lineage
 
 
 def surviving_orders(lines: DataFrame) -> DataFrame:
@@ -91,3 +97,38 @@ def products_bought_together(lines: DataFrame) -> DataFrame:
     return (pairs.join(sold.toDF("product_a", "n_a"), "product_a").join(sold.toDF("product_b", "n_b"), "product_b")
             .select("product_a", "product_b", "orders",
                     (F.col("orders").cast("double") * total / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift")))
+
+
+def _buyers_on(orders: DataFrame, day: dt.date, days: int) -> DataFrame:
+    """Customers with an order up to ``day``, their number of orders, and
+    whether another follows within ``days`` days."""
+    past = F.col("order_date") <= F.lit(day)
+    return (orders.where(F.col("order_date") <= F.date_add(F.lit(day), days)).groupBy("customer_id")
+            .agg(F.count_if(past).alias("n"), F.coalesce(F.bool_or(~past), F.lit(False)).alias("bought_again"))
+            .where("n > 0"))
+
+
+def repeat_purchase_forecast(lines: DataFrame, orders: DataFrame, customers: DataFrame, day: dt.date | None = None,
+                             days: int = 90) -> DataFrame:
+    """How likely each customer is to buy again within ``days`` days after
+    ``day``, and whether they did.
+
+    Learned from what happened in the ``days`` days before ``day``: a logistic
+    curve over the number of earlier orders, which never falls. It is fitted on
+    one row for each such number. ``day`` is by default so long before the
+    latest order date that the forecast can be checked.
+    """
+    if day is None:
+        latest = orders.agg(F.max("order_date")).first()[0] or dt.date.today()
+        day = latest - dt.timedelta(days)
+    placed = cut_lineage(surviving_orders(lines).join(distinct_by_key(customers, "customer_id", []), "customer_id"))
+    size = array_to_vector(F.array(F.log("n").cast("double"))).alias("features")
+    earlier = _buyers_on(placed, day - dt.timedelta(days), days).groupBy("n", "bought_again").count()
+    known = earlier.select(size, F.col("bought_again").cast("double").alias("label"), F.col("count").cast("double").alias("weight"))
+    rows = _buyers_on(placed, day, days)
+    if known.select("label").distinct().count() < 2:  # nothing to tell customers apart by
+        share = known.agg(F.avg("label")).first()[0]
+        return rows.select("customer_id", F.lit(0.5 if share is None else share).alias("probability"), "bought_again")
+    model = LogisticRegression(weightCol="weight", lowerBoundsOnCoefficients=DenseMatrix(1, 1, [0.0])).fit(known)
+    odds = F.exp(F.lit(float(model.intercept)) + F.lit(float(model.coefficients[0])) * F.log("n"))
+    return rows.select("customer_id", (odds / (1 + odds)).alias("probability"), "bought_again")

@@ -288,6 +288,12 @@ def customer_rfm_scores(spark: SparkSession, source) -> DataFrame:
     return behaviour.rfm_scores(_dated_lines(spark, source), read_table(spark, source, "customers"))
 
 
+def repeat_purchase_forecast(spark: SparkSession, source, day=None) -> DataFrame:
+    """Which customers will buy again in the 90 days after ``day``, and who did."""
+    return behaviour.repeat_purchase_forecast(_dated_lines(spark, source), read_table(spark, source, "customer_orders"),
+                                              read_table(spark, source, "customers"), day)
+
+
 def products_bought_together(spark: SparkSession, source) -> DataFrame:
     """Products that sell in the same orders, for bundles and recommendations."""
     return behaviour.products_bought_together(_lines(spark, source))
