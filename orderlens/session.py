@@ -8,7 +8,9 @@ shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import os
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +44,17 @@ def build_session(master: str | None = None, app_name: str = "orderlens",
     return builder.getOrCreate()
 
 
+def share_code(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the session has it,
+    also if that folder came onto the session's path after its start. Packages
+    shipped with ``--py-files`` are found as before."""
+    root = str(Path(__file__).resolve().parent.parent)
+    environment = spark.sparkContext.environment
+    known = environment.get("PYTHONPATH", "")
+    if root not in known.split(os.pathsep):
+        environment["PYTHONPATH"] = os.pathsep.join(x for x in (known, root) if x)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables and files.
 
