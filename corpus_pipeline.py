@@ -22,7 +22,7 @@ from orderlens.llm.decontamination import contamination
 from orderlens.llm.mixing import cycled_weights, mix
 from orderlens.llm.near_copies import near_copies
 from orderlens.llm.quality import THRESHOLD, score_documents
-from orderlens.llm.storage import documents, stored
+from orderlens.llm.storage import documents, read_table, stored
 from orderlens.llm.token_ids import tokenized
 
 
@@ -33,7 +33,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    labels = read_table(spark, folder, "labels")
     return score_documents(docs, labels).where(F.col("score") >= THRESHOLD).select(*docs.columns)
 
 
@@ -42,7 +42,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    items = read_table(spark, folder, "benchmark")
     return _without(docs, contamination(docs, items).where("n_hit > 0"))
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.storage import documents, stored
+from orderlens.llm.storage import documents, read_table, stored
 from orderlens.llm.words import NO_LETTERS, portions, word_hashes
 
 WINDOW = 10
@@ -181,7 +181,7 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's overlap with the benchmark, in words and items."""
-    found = contamination(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    found = contamination(documents(spark, folder), read_table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"), "n_nearby")

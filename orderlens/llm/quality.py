@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.storage import documents
+from orderlens.llm.storage import documents, read_table
 
 BUCKETS = 4096
 RANKS = [0, 1, 2, 4, 8, 16, 32, 64]  # of the most frequent sequences, whose shares tell how repetitive a text is
@@ -155,6 +155,6 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document, and whether it is good enough to keep."""
-    scored = score_documents(documents(spark, folder).select("doc_id", "text"), spark.read.parquet(f"{folder}/labels.parquet"))
+    scored = score_documents(documents(spark, folder).select("doc_id", "text"), read_table(spark, folder, "labels"))
     return scored.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

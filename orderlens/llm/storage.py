@@ -6,12 +6,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.session import checkpoint_dir
+from orderlens.session import checkpoint_dir, share_code
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of a folder of Parquet tables, for queries whose tasks may run this package."""
+    share_code(spark)
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``documents`` table of a folder of Parquet tables."""
-    return spark.read.parquet(f"{folder}/documents.parquet")
+    return read_table(spark, folder, "documents")
 
 
 def new_folder(spark: SparkSession, name: str) -> str:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.files import new_file, open_file
-from orderlens.llm.storage import new_folder, stored
+from orderlens.llm.storage import new_folder, read_table, stored
 
 CHUNK = 65536
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -150,7 +150,7 @@ def read_archives(archives: DataFrame, folder: str, id_type: str = "long", paylo
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written as archives and read back: size, digest and kind of each record."""
     target = new_folder(spark, "warc")
-    archives = write_archives(spark.read.parquet(f"{folder}/pages.parquet"), target)
+    archives = write_archives(read_table(spark, folder, "pages"), target)
     read = read_archives(archives, target, payload=False).where("last")
     whole = F.col("record_type") == "response"
     return read.select("page_id", F.when(whole, F.col("bytes_so_far")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
