@@ -47,7 +47,7 @@ class WordEncoder:
 
     PARTS = regex.compile(r"'[sStTmMdD]|'[rRvV][eE]|'[lL][lL]|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
     # Beyond these scripts, and for letters with special lower cases, cuts may differ.
-    UNSURE = re.compile("<\\||[^\\x00-\\x1b\\x20-\\x84\\x86-įı-žƀ-΢Τ-ԯ‐-‧‰-⁞]")
+    UNSURE = re.compile("<\\||[^\\x00-\\x1b\\x20-\\x84\\x86-\\u012f\\u0131-\\u017e\\u0180-\\u03a2\\u03a4-\\u052f\\u2010-\\u2027\\u2030-\\u205e]")
 
     def __init__(self, path: str, words: int = 300_000, parts: int = 600_000):
         self.tokenizer = Tokenizer.from_file(path)
