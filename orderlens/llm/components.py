@@ -10,7 +10,7 @@ from orderlens.llm.storage import stored
 
 def _lowest(pairs: DataFrame) -> DataFrame:
     """``pairs`` with ``low``, the smallest of each ``a`` and its ``b``s."""
-    low = stored(pairs.groupBy("a").agg(F.min("b").alias("low")), "lowest")
+    low = pairs.groupBy("a").agg(F.min("b").alias("low"))
     return pairs.join(low, "a").withColumn("low", F.least("a", "low"))
 
 

@@ -9,10 +9,13 @@ passes as there are coordinates. Documents that agree in a whole band of
 coordinates meet in a bucket, and every link is confirmed on the full sets.
 
 A bucket doesn't compare all its pairs. First every member is compared with one
-centre. Where that leaves a bucket in several components, members outside the
-largest are compared with all members of other components, unless bitmaps of
-the two sets prove them too different. So links that would join components are
-all tried, while the work on a large group of near copies grows in proportion.
+centre. Where that leaves a bucket in several components, links between its
+members may still be missing. They are found by rare shingles: with shingles in
+one order, rarest first, two similar sets share one of the first few of each. A
+passage that many otherwise unrelated documents hold is frequent and comes last,
+so it brings none of them together. All links that could join components are
+tried, while the work grows in proportion to the documents, for a large group of
+near copies as well.
 """
 
 from __future__ import annotations
@@ -101,24 +104,65 @@ def _full(size: int):
     return run
 
 
-def _can_link(a: Column, b: Column, percent: int) -> Column:
-    """Whether bitmaps and sizes allow the similarity: sets differ in at least as many shingles as bitmaps do in bits."""
+def _linked(pairs: DataFrame, outlines: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose full sets are similar enough.
+
+    Sizes and bitmaps sort out most others beforehand: two sets differ in at
+    least as many shingles as their bitmaps do in bits.
+    """
+    for name in "ab":
+        pairs = pairs.join(outlines.select(F.col("node").alias(name), F.struct("size", "bitmap").alias(f"{name}_set")), name)
+    a, b = F.col("a_set"), F.col("b_set")
     apart = reduce(add, (F.bit_count(a["bitmap"][i].bitwiseXOR(b["bitmap"][i])) for i in range(BITMAP_WORDS)))
     total = a["size"] + b["size"]
-    return (100 * F.least(a["size"], b["size"]) >= percent * F.greatest(a["size"], b["size"])) & (
-        100 * (total - apart) >= percent * (total + apart))
-
-
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full sets are similar enough."""
+    likely = pairs.where(_sizes_allow(a["size"], b["size"], percent)).where(
+        100 * (total - apart) >= percent * (total + apart)).select("a", "b")
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     common = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(second, "b").join(first, "a")
+    return (likely.join(second, "b").join(first, "a")
             .select("a", "b", common.alias("common"), (F.size("left") + F.size("right") - common).alias("union"))
             .where(100 * F.col("common") >= percent * F.col("union")).select("a", "b"))
 
 
+def _sizes_allow(a: Column, b: Column, percent: int) -> Column:
+    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+
+
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``node``, ``size`` and ``shingle``, one row for each of a set's rarest shingles.
+
+    Of two sets that are similar enough, each lacks at most ``100 - percent``
+    of 100 shingles of the other, so one more than these must include a shared
+    one. Shingles that no other set holds are the rarest and meet nothing;
+    sets with enough of them have no row.
+    """
+    own = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = own.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    held = own.join(shared, "shingle").groupBy("node", "size").agg(
+        F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("held"))
+    needed = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1 - (F.col("size") - F.size("held"))
+    return held.withColumn("needed", needed).where("needed > 0").select(
+        "node", "size", F.explode(F.slice("held", 1, F.col("needed"))["shingle"]).alias("shingle"))
+
+
+def _across(places: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of nodes with different labels that share a shingle, each pair once.
+
+    ``places`` has ``node``, ``size``, ``label`` and ``shingle``. Members of a
+    shingle's largest component aren't paired with each other.
+    """
+    counts = places.groupBy("shingle", "label").count()
+    split = counts.groupBy("shingle").agg(F.max_by("label", F.struct("count", "label")).alias("largest"),
+                                          F.count(F.lit(1)).alias("parts")).where("parts > 1").drop("parts")
+    inside = stored(places.join(split, "shingle"), "divided")
+    x, y = (inside.select("shingle", F.struct("node", "label", "largest", "size").alias(n)) for n in "xy")
+    once = (F.col("y.label") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node"))
+    return (x.where("x.label <> x.largest").join(y, "shingle")
+            .where((F.col("x.label") != F.col("y.label")) & once & _sizes_allow(F.col("x.size"), F.col("y.size"), percent))
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+
+
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each document.
 
@@ -148,27 +192,15 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
                   .where("node is not null").dropDuplicates(["node"]), "sets")
     outlines = stored(sets.select("node", F.size("shingles").cast("long").alias("size"), "bitmap"), "outlines")
 
-    def outlined(name: str) -> DataFrame:
-        return outlines.select(F.col("node").alias(name), F.struct("size", "bitmap").alias(f"{name}_set"))
-
-    to_centre = (members.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
-                 .join(outlined("b"), "b").join(outlined("a"), "a")
-                 .where(_can_link(F.col("a_set"), F.col("b_set"), percent)).select("a", "b"))
-    links = stored(_linked(to_centre, sets, percent), "links")
+    to_centre = members.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
+    links = stored(_linked(to_centre, outlines, sets, percent), "links")
     labels = stored(components(links), "labels")
 
-    labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    labelled = stored(labelled, "labelled")
-    sizes = labelled.groupBy("bucket", "label").count()
-    split = stored(sizes.groupBy("bucket").agg(F.max_by("label", F.struct("count", "label")).alias("largest"),
-                                               F.count(F.lit(1)).alias("parts")).where("parts > 1").drop("parts"), "split")
-    inside = stored(labelled.join(split, "bucket").where("node <> centre").join(outlines, "node"), "divided")
-    x, y = (inside.select("bucket", F.struct("node", "label", "largest", "size", "bitmap").alias(n)) for n in "xy")
-    across = (x.where("x.label <> x.largest")
-              .join(y, (x["bucket"] == y["bucket"]) & (F.col("x.label") != F.col("y.label"))
-                    & _can_link(F.col("x"), F.col("y"), percent))
-              .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-    more = _linked(across, sets, percent)
+    labelled = members.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
+    divided = labelled.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most")
+    loose = stored(labelled.join(divided, "bucket", "semi").select("node", "label").distinct(), "loose")
+    rare = _rare_shingles(sets.join(loose, "node", "semi"), percent).join(loose, "node")
+    more = _linked(stored(_across(rare, percent), "pairs"), outlines, sets, percent)
     joined = components(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(more))
 
     found = nodes.select("node", "first_doc").join(joined, "node", "left").withColumn("label", F.coalesce("label", "node"))

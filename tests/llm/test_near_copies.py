@@ -6,7 +6,7 @@ import numpy as np
 from corpus_rows import CLASHING, docs, words
 
 from orderlens.llm.components import components
-from orderlens.llm.near_copies import EMPTY, near_copies, sketches
+from orderlens.llm.near_copies import EMPTY, _rare_shingles, near_copies, sketches
 from orderlens.llm.words import BLANKS, PIECE, shingle_sets, word_hashes
 
 
@@ -83,3 +83,16 @@ def test_components_of_chains_and_stars(spark):
     links = spark.createDataFrame([*chain, *star, (200, 200), (301, 300), (300, 301)], "a long, b long")
     got = {r.node: r.label for r in components(links).collect()}
     assert got == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 160), 100), 300: 300, 301: 300}
+
+
+def test_a_shared_passage_brings_no_unrelated_documents_together(spark):
+    passage = words(9, 40)
+    sets = shingle_sets([" ".join(words(100 + i, 40) + passage).encode() for i in range(300)], 4)
+    rows = [(i, len(x), x.view(np.int64).tolist()) for i, x in enumerate(sets)]
+    frame = spark.createDataFrame(rows, "node long, size int, shingles array<long>")
+    assert _rare_shingles(frame, 80).count() == 0
+    twin = sets[0].copy()
+    twin[:5] = 1
+    rows.append((300, len(twin), twin.view(np.int64).tolist()))
+    frame = spark.createDataFrame(rows, "node long, size int, shingles array<long>")
+    assert {r.node for r in _rare_shingles(frame, 80).collect()} == {0, 300}
