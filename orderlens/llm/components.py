@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.storage import stored
@@ -38,3 +40,32 @@ def components(links: DataFrame) -> DataFrame:
         links = stored(small.select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
                                                       F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("x"))
                        .select("x.*").where("a <> b").distinct(), "links")
+
+
+def pairs_across(places: DataFrame, key: str, fits: Callable[[Column, Column], Column]) -> DataFrame:
+    """Pairs ``a``, ``b`` of nodes with different labels that share a ``key`` and fit, each pair once.
+
+    ``places`` has the key, ``node``, ``label`` and what ``fits`` compares. The
+    members of a key's largest component are never paired with each other, so a
+    large group costs no more than its size for each node outside it.
+    """
+    counts = places.groupBy(key, "label").count()
+    split = counts.groupBy(key).agg(F.max_by("label", F.struct("count", "label")).alias("largest"),
+                                    F.count(F.lit(1)).alias("parts")).where("parts > 1").drop("parts")
+    inside = stored(places.join(split, key), "divided")
+    x, y = (inside.select(key, F.struct(*(c for c in inside.columns if c != key)).alias(n)) for n in "xy")
+    once = (F.col("y.label") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node"))
+    return (x.where("x.label <> x.largest").join(y, key)
+            .where((F.col("x.label") != F.col("y.label")) & once & fits(F.col("x"), F.col("y")))
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+
+
+def smallest_members(nodes: DataFrame, labels: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest ``first_doc`` of all nodes with its label.
+
+    ``nodes`` has ``node`` and ``first_doc``; a node that ``labels`` lacks is on its own.
+    """
+    found = nodes.select("node", "first_doc").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    found = stored(found, "found")
+    first = stored(found.groupBy("label").agg(F.min("first_doc").alias("component")), "components")
+    return stored(found.join(first, "label").select("node", "component"), "component-ids")

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.components import components
+from orderlens.llm.components import components, pairs_across, smallest_members
 from orderlens.llm.storage import documents, stored
 from orderlens.llm.words import SEEDS, mixed, portions, shingle_sets
 
@@ -146,23 +146,6 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
         "node", "size", F.explode(F.slice("held", 1, F.col("needed"))["shingle"]).alias("shingle"))
 
 
-def _across(places: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of nodes with different labels that share a shingle, each pair once.
-
-    ``places`` has ``node``, ``size``, ``label`` and ``shingle``. Members of a
-    shingle's largest component aren't paired with each other.
-    """
-    counts = places.groupBy("shingle", "label").count()
-    split = counts.groupBy("shingle").agg(F.max_by("label", F.struct("count", "label")).alias("largest"),
-                                          F.count(F.lit(1)).alias("parts")).where("parts > 1").drop("parts")
-    inside = stored(places.join(split, "shingle"), "divided")
-    x, y = (inside.select("shingle", F.struct("node", "label", "largest", "size").alias(n)) for n in "xy")
-    once = (F.col("y.label") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node"))
-    return (x.where("x.label <> x.largest").join(y, "shingle")
-            .where((F.col("x.label") != F.col("y.label")) & once & _sizes_allow(F.col("x.size"), F.col("y.size"), percent))
-            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-
-
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each document.
 
@@ -200,13 +183,10 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     divided = labelled.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most")
     loose = stored(labelled.join(divided, "bucket", "semi").select("node", "label").distinct(), "loose")
     rare = _rare_shingles(sets.join(loose, "node", "semi"), percent).join(loose, "node")
-    more = _linked(stored(_across(rare, percent), "pairs"), outlines, sets, percent)
+    pairs = pairs_across(rare, "shingle", lambda x, y: _sizes_allow(x["size"], y["size"], percent))
+    more = _linked(stored(pairs, "pairs"), outlines, sets, percent)
     joined = components(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(more))
-
-    found = nodes.select("node", "first_doc").join(joined, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    found = stored(found, "found")
-    first = stored(found.groupBy("label").agg(F.min("first_doc").alias("component")), "components")
-    ids = stored(found.join(first, "label").select("node", "component"), "component-ids")
+    ids = smallest_members(nodes, joined)
     own = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component"))
     return (marks.join(ids, "node", "left").withColumn("component_id", own)
             .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
