@@ -32,6 +32,8 @@ SHINGLE_WORDS = 3
 RADIUS = 3
 SEED = 42
 PORTION = 1 << 16  # shingles hashed at once
+BYTE_PLACES = 256 * np.arange(8)
+BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)).reshape(256, 8).astype(np.int64)
 
 
 def fingerprint(text: bytes, size: int = SHINGLE_WORDS) -> int:
@@ -45,13 +47,13 @@ def fingerprint(text: bytes, size: int = SHINGLE_WORDS) -> int:
     runs = max(len(words) - size + 1, min(len(words), 1))
     last = ends[len(ends) - runs:]
     first = np.concatenate([[0], ends[:runs - 1] + 1]) if runs else last
-    counts = np.zeros(64, np.int64)
+    digest, counts = xxhash.xxh64_digest, np.zeros((8, 256), np.int64)
     for low in range(0, runs, PORTION):
-        hashes = [xxhash.xxh64_intdigest(joined[a:b], SEED)
-                  for a, b in zip(first[low:low + PORTION].tolist(), last[low:low + PORTION].tolist())]
-        bits = np.unpackbits(np.array(hashes, ">u8").view(np.uint8)).reshape(-1, 64)
-        counts += bits.sum(axis=0, dtype=np.int64)
-    return int.from_bytes(np.packbits(2 * counts > runs).tobytes())
+        hashes = b"".join([digest(joined[a:b], SEED)
+                           for a, b in zip(first[low:low + PORTION].tolist(), last[low:low + PORTION].tolist())])
+        places = np.frombuffer(hashes, np.uint8).reshape(-1, 8) + BYTE_PLACES
+        counts += np.bincount(places.reshape(-1), minlength=2048).reshape(8, 256)
+    return int.from_bytes(np.packbits(2 * (counts @ BITS_OF_BYTE) > runs).tobytes())
 
 
 def _fingerprints(size: int):
