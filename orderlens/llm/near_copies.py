@@ -9,8 +9,9 @@ passes as there are coordinates. Documents that agree in a whole band of
 coordinates meet in a bucket, and every link is confirmed on the full sets.
 
 A bucket doesn't compare all its pairs. First every member is compared with one
-centre. Where that leaves a bucket in several components, links between its
-members may still be missing. They are found by rare shingles: with shingles in
+centre, and those that stay outside the largest component with others from it.
+Where that leaves a bucket in several components, links between its members may
+still be missing. They are found by rare shingles: with shingles in
 one order, rarest first, two similar sets share one of the first few of each. A
 passage that many otherwise unrelated documents hold is frequent and comes last,
 so it brings none of them together. All links that could join components are
@@ -104,33 +105,34 @@ def _full(size: int):
     return run
 
 
-def _linked(pairs: DataFrame, outlines: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full sets are similar enough.
-
-    Sizes and bitmaps sort out most others beforehand: two sets differ in at
-    least as many shingles as their bitmaps do in bits.
-    """
-    for name in "ab":
-        pairs = pairs.join(outlines.select(F.col("node").alias(name), F.struct("size", "bitmap").alias(f"{name}_set")), name)
-    a, b = F.col("a_set"), F.col("b_set")
+def _can_link(a: Column, b: Column, percent: int) -> Column:
+    """Whether bitmaps and sizes allow the similarity: sets differ in at least as many shingles as bitmaps do in bits."""
     apart = reduce(add, (F.bit_count(a["bitmap"][i].bitwiseXOR(b["bitmap"][i])) for i in range(BITMAP_WORDS)))
     total = a["size"] + b["size"]
-    likely = pairs.where(_sizes_allow(a["size"], b["size"], percent)).where(
-        100 * (total - apart) >= percent * (total + apart)).select("a", "b")
+    return (100 * F.least(a["size"], b["size"]) >= percent * F.greatest(a["size"], b["size"])) & (
+        (100 + percent) * apart <= (100 - percent) * total)
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose full sets are similar enough."""
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     common = F.size(F.array_intersect("left", "right"))
-    return (likely.join(second, "b").join(first, "a")
+    return (pairs.join(second, "b").join(first, "a")
             .select("a", "b", common.alias("common"), (F.size("left") + F.size("right") - common).alias("union"))
             .where(100 * F.col("common") >= percent * F.col("union")).select("a", "b"))
 
 
-def _sizes_allow(a: Column, b: Column, percent: int) -> Column:
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _other_centres(labelled: DataFrame) -> DataFrame:
+    """Each bucket's nodes outside its largest component, ``b``, with a node inside it, ``a``, that varies by bucket."""
+    parts = labelled.groupBy("bucket", "label").agg(
+        F.count(F.lit(1)).alias("nodes"), F.min_by("node", F.xxhash64("node", "bucket")).alias("a"))
+    largest = parts.groupBy("bucket").agg(F.max_by(F.struct("label", "a"), F.struct("nodes", "label")).alias("largest"))
+    return labelled.join(largest, "bucket").where("label <> largest.label").select("largest.a", F.col("node").alias("b"))
 
 
 def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """``node``, ``size`` and ``shingle``, one row for each of a set's rarest shingles.
+    """``node`` and ``shingle``, one row for each of a set's rarest shingles.
 
     Of two sets that are similar enough, each lacks at most ``100 - percent``
     of 100 shingles of the other, so one more than these must include a shared
@@ -143,7 +145,7 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("held"))
     needed = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1 - (F.col("size") - F.size("held"))
     return held.withColumn("needed", needed).where("needed > 0").select(
-        "node", "size", F.explode(F.slice("held", 1, F.col("needed"))["shingle"]).alias("shingle"))
+        "node", F.explode(F.slice("held", 1, F.col("needed"))["shingle"]).alias("shingle"))
 
 
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -175,16 +177,27 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
                   .where("node is not null").dropDuplicates(["node"]), "sets")
     outlines = stored(sets.select("node", F.size("shingles").cast("long").alias("size"), "bitmap"), "outlines")
 
-    to_centre = members.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(_linked(to_centre, outlines, sets, percent), "links")
-    labels = stored(components(links), "labels")
+    def outlined(name: str) -> DataFrame:
+        return outlines.select(F.col("node").alias(name), F.struct("size", "bitmap").alias(f"{name}_set"))
+
+    def likely(pairs: DataFrame) -> DataFrame:
+        both = pairs.distinct().join(outlined("b"), "b").join(outlined("a"), "a")
+        return both.where(_can_link(F.col("a_set"), F.col("b_set"), percent)).select("a", "b")
+
+    def with_labels(labels: DataFrame) -> DataFrame:
+        return members.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
+
+    to_centre = members.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b"))
+    labels = stored(components(_linked(likely(to_centre), sets, percent)), "labels")
+    nearer = _linked(likely(_other_centres(with_labels(labels))), sets, percent)
+    labels = stored(components(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(nearer)), "labels")
 
-    labelled = members.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
+    labelled = with_labels(labels)
     divided = labelled.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most")
     loose = stored(labelled.join(divided, "bucket", "semi").select("node", "label").distinct(), "loose")
-    rare = _rare_shingles(sets.join(loose, "node", "semi"), percent).join(loose, "node")
-    pairs = pairs_across(rare, "shingle", lambda x, y: _sizes_allow(x["size"], y["size"], percent))
-    more = _linked(stored(pairs, "pairs"), outlines, sets, percent)
+    rare = _rare_shingles(sets.join(loose, "node", "semi"), percent).join(loose, "node").join(outlines, "node")
+    pairs = pairs_across(rare, "shingle", lambda x, y: _can_link(x, y, percent))
+    more = _linked(stored(pairs, "pairs"), sets, percent)
     joined = components(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(more))
     ids = smallest_members(nodes, joined)
     own = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component"))
