@@ -24,9 +24,10 @@ from orderlens.operators.changes import apply_changes, latest_changes
 from orderlens.operators.dedup import distinct_rows
 from orderlens.operators.intake import as_customers, as_rejected, conform_intake, load_intake, max_customer_id
 from orderlens.operators.joins import surviving_lines
-from orderlens.schemas import INTAKE_RESULTS, ORDERS, SOURCE_TABLES
+from orderlens.operators.journal import net_bookings, order_amounts, revenue_bookings
+from orderlens.schemas import INTAKE_RESULTS, MONEY, ORDERS, SOURCE_TABLES
 from orderlens.session import cut_lineage, output_path
-from orderlens.sources.sinks import VersionedTable
+from orderlens.sources.sinks import BucketedTable, VersionedTable
 from orderlens.sources.tables import extract, read_table
 
 FACT_COLUMNS = ["item_id", "order_id", "customer_id", "order_date", "status", "product_id",
@@ -205,3 +206,58 @@ def load_customer_intake(spark: SparkSession, source) -> DataFrame:
         customers.follow(results, as_customers)
         rejected.follow(results, as_rejected)
     return results.read()
+
+
+def customer_revenue_table(spark: SparkSession, source) -> BucketedTable:
+    """Revenue per customer, kept current from the journal."""
+    return BucketedTable(spark, store_path(spark, source, "customer_revenue"), "customer_id")
+
+
+def book_revenue(spark: SparkSession, source) -> DataFrame:
+    """Book what the change feed moves in the store's revenue journal; returns the journal.
+
+    The first run books the opening amounts as well. Later runs look only at
+    orders with feed rows not seen before: what their whole history should have
+    booked, less what the journal already has, is appended. So deliveries may be
+    split, repeated or out of order, and a rerun or a restart after a stop books
+    nothing twice. The revenue per customer follows the journal's new parts.
+    """
+    t = extract(spark, source, ("customer_orders", "order_items", "products"))
+    journal, seen = (store_table(spark, source, n) for n in ("revenue_journal", "booked_changes"))
+    feed = distinct_rows(read_table(spark, source, "order_updates"))
+    new = cut_lineage(feed.subtract(seen.read()) if seen.exists() else feed)
+    if not journal.exists():
+        journal.write(revenue_bookings(t["customer_orders"], new, order_amounts(t["order_items"], t["products"])))
+    elif not new.isEmpty():
+        touched = cut_lineage(new.select("order_id").distinct())
+
+        def own(df: DataFrame) -> DataFrame:
+            return df.join(touched, "order_id", "left_semi")
+
+        history = own(seen.read()).unionByName(new) if seen.exists() else new
+        due = revenue_bookings(own(t["customer_orders"]), history, order_amounts(own(t["order_items"]), t["products"]))
+        booked = own(journal.read()).withColumn("amount", (-F.col("amount")).cast(MONEY))
+        missing = cut_lineage(net_bookings(due.unionByName(booked)))
+        if not missing.isEmpty():
+            journal.append(missing)
+    if not seen.exists() or not new.isEmpty():
+        seen.append(new)
+    _follow_journal(customer_revenue_table(spark, source), journal)
+    return net_bookings(journal.read())
+
+
+def _follow_journal(totals: BucketedTable, journal: VersionedTable) -> None:
+    """Add the journal's new parts to the revenue of the customers they name."""
+    parts, known = journal.parts(), totals.notes().get("followed", [])
+    new = [p for p in parts if p not in known]
+    if not new:
+        return
+    sums = journal.read(parts=new).select("customer_id", F.col("amount").alias("revenue"))
+    buckets = [r[0] for r in sums.select(totals.bucket_of()).distinct().collect()]  # at most one number per bucket
+    if totals.exists():
+        sums = sums.unionByName(totals.read(buckets=buckets))
+    sums = sums.groupBy("customer_id").agg(F.sum("revenue").cast(MONEY).alias("revenue"))
+    if totals.exists():
+        totals.replace(sums, buckets, {"followed": parts})
+    else:
+        totals.write(sums, {"followed": parts})

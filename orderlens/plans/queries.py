@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import aggregates as agg
-from orderlens.operators import audits, changes, checks, intake, joins, profiles, sketches
+from orderlens.operators import audits, changes, checks, intake, joins, journal, profiles, sketches, trends
 from orderlens.operators import customers as behaviour
 from orderlens.operators.dedup import distinct_rows
 from orderlens.operators.filters import drop_cancelled, drop_suspicious
@@ -299,6 +299,16 @@ def products_bought_together(spark: SparkSession, source) -> DataFrame:
     return behaviour.products_bought_together(_lines(spark, source))
 
 
+def time_to_next_order(spark: SparkSession, source) -> DataFrame:
+    """After how many days customers order again, to time reminders."""
+    return trends.time_to_next_order(_dated_lines(spark, source))
+
+
+def unusual_revenue_days(spark: SparkSession, source, factor: int = 8) -> DataFrame:
+    """Days whose revenue is far from what their weekday usually brings."""
+    return trends.unusual_revenue_days(_dated_lines(spark, source), factor)
+
+
 # --- sign-up intake ------------------------------------------------------------------
 
 def typed_ingest(spark: SparkSession, source) -> DataFrame:
@@ -356,6 +366,18 @@ def incremental_customer_summary(spark: SparkSession, source) -> DataFrame:
     return pipeline.refresh_customer_summary(spark, source, _store_targets(spark, source))
 
 
+def revenue_journal(spark: SparkSession, source) -> DataFrame:
+    """The store's journal of signed amounts after booking the change feed."""
+    return jobs.book_revenue(spark, source)
+
+
+def revenue_restatements(spark: SparkSession, source) -> DataFrame:
+    """Each day's closing revenue as first known, and as late changes restated it."""
+    t = _tables(spark, source, "customer_orders", "order_items", "products", "order_updates")
+    return journal.revenue_restatements(t["customer_orders"], t["order_updates"],
+                                        journal.order_amounts(t["order_items"], t["products"]))
+
+
 # --- writing and publishing --------------------------------------------------------
 
 def clean_order_lines(spark: SparkSession, source) -> DataFrame:
