@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import aggregates as agg
-from orderlens.operators import audits, changes, checks, intake, joins, journal, profiles, sketches, trends
+from orderlens.operators import audits, changes, checks, intake, joins, journal, people, profiles, sketches, trends
 from orderlens.operators import customers as behaviour
 from orderlens.operators.dedup import distinct_rows
 from orderlens.operators.filters import drop_cancelled, drop_suspicious
@@ -299,6 +299,11 @@ def products_bought_together(spark: SparkSession, source) -> DataFrame:
     return behaviour.products_bought_together(_lines(spark, source))
 
 
+def person_summary(spark: SparkSession, source) -> DataFrame:
+    """People behind one or more customer ids, with their orders and revenue."""
+    return people.person_summary(read_table(spark, source, "customers"), customer_summary(spark, source))
+
+
 def time_to_next_order(spark: SparkSession, source) -> DataFrame:
     """After how many days customers order again, to time reminders."""
     return trends.time_to_next_order(_dated_lines(spark, source))
