@@ -18,6 +18,7 @@ from orderlens.plans import jobs, pipeline
 from orderlens.schemas import CUSTOMER_INTAKE, SOURCE_TABLES, SUMMARY_SCHEMA
 from orderlens.sources.sinks import (
     BucketedTable,
+    VersionedTable,
     read_back_table,
     read_csv_file,
     write_csv_file,
@@ -25,6 +26,7 @@ from orderlens.sources.sinks import (
 )
 from orderlens.sources.tables import as_source, extract, read_table, table_row_counts
 from orderlens.streaming import intake as stream_intake
+from orderlens.streaming import order_lines as stream_order_lines
 from orderlens.streaming import order_status as stream_order_status
 from orderlens.streaming import summary as stream_summary
 
@@ -454,6 +456,16 @@ def streaming_order_status(spark: SparkSession, source) -> DataFrame:
     return BucketedTable(spark, table, "order_id").read()
 
 
+def streaming_order_lines(spark: SparkSession, source) -> DataFrame:
+    """The fact table of order lines kept current from orders and lines read as two streams."""
+    table, checkpoint = _streamed(spark, source, "order_lines")
+    paths = as_source(source)
+    stream_order_lines.run_order_line_stream(
+        spark, paths.path("customer_orders"), paths.path("order_items"), read_table(spark, source, "products"),
+        table, jobs.FACT_COLUMNS, checkpoint)
+    return VersionedTable(spark, table).read()
+
+
 def streaming_customer_summary(spark: SparkSession, source) -> DataFrame:
     """The analytics table kept current from order lines read as a stream."""
     t = extract(spark, source)

@@ -6,9 +6,12 @@ from order_model import EDGE, EDGE_SUMMARY, frames
 
 from orderlens.operators.changes import latest_changes
 from orderlens.operators.intake import intake_load
-from orderlens.schemas import CUSTOMER_INTAKE, CUSTOMERS, ORDER_ITEMS, ORDER_UPDATES, SUMMARY_SCHEMA
+from orderlens.operators.joins import surviving_lines
+from orderlens.plans.jobs import FACT_COLUMNS
+from orderlens.schemas import CUSTOMER_INTAKE, CUSTOMERS, ORDER_ITEMS, ORDER_UPDATES, ORDERS, SUMMARY_SCHEMA
 from orderlens.sources.sinks import BucketedTable, VersionedTable
 from orderlens.streaming.intake import read_results, run_intake_stream
+from orderlens.streaming.order_lines import run_order_line_stream
 from orderlens.streaming.order_status import run_order_status_stream
 from orderlens.streaming.summary import run_summary_stream
 
@@ -89,3 +92,22 @@ def test_intake_stream_rebuilds_customers_left_behind_by_a_stop(spark, tmp_path)
     run_intake_stream(*args)
     ids = sorted(r.customer_id for r in VersionedTable(spark, cust).read().collect())
     assert ids == [50, 51, 52, 53, 54, 55, 56, 57, 58]
+
+
+def test_lines_wait_for_their_order_across_batches_and_a_restart(spark, tmp_path):
+    t = frames(spark, EDGE)
+    orders, items = EDGE["customer_orders"], EDGE["order_items"]
+    order_feed, item_feed = str(tmp_path / "orders"), str(tmp_path / "items")
+    drop_file(spark, items[:8], ORDER_ITEMS.schema, item_feed, "i1")   # most lines come before any order of theirs
+    drop_file(spark, orders[7:], ORDERS.schema, order_feed, "o1")      # and these orders before their lines
+    args = (spark, f"{order_feed}/*", f"{item_feed}/*", t["products"], str(tmp_path / "lines"), FACT_COLUMNS, str(tmp_path / "cp"))
+    run_order_line_stream(*args, max_files_per_trigger=1)
+    table = VersionedTable(spark, str(tmp_path / "lines"))
+    assert table.read().count() == 0
+    drop_file(spark, orders[:5] + orders[8:], ORDERS.schema, order_feed, "o2")
+    run_order_line_stream(*args, max_files_per_trigger=1)              # waiting lines survive the restart
+    drop_file(spark, items[6:] + items[:3], ORDER_ITEMS.schema, item_feed, "i2")
+    drop_file(spark, orders[:7], ORDERS.schema, order_feed, "o3")
+    run_order_line_stream(*args, max_files_per_trigger=1)
+    expected = surviving_lines(t["customer_orders"], t["order_items"], t["products"], order_columns=("customer_id", "order_date", "status"))
+    assert sorted_rows(table.read()) == sorted_rows(expected.select(*FACT_COLUMNS))
