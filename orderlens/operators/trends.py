@@ -6,10 +6,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.schemas import MONEY
+from orderlens.session import cut_lineage
 
 WEEKS = 13  # that tell what is usual
 
@@ -59,3 +62,54 @@ def unusual_revenue_days(lines: DataFrame, factor: int = 8) -> DataFrame:
     known = known.withColumn("spread", F.when(full, distances[middle]).cast(MONEY))
     return known.select("day", "revenue", "expected", "spread",
                         (F.abs(F.col("revenue") - F.col("expected")) > factor * F.col("spread")).alias("unusual"))
+
+
+def purchase_sequences(lines: DataFrame, least_share: float = 0.05, longest: int = 4) -> DataFrame:
+    """Orders of categories, each bought on a later day than the one before, that many customers follow.
+
+    Sequences grow by one category at a time. For each customer and sequence
+    only the earliest day on which it can be complete is kept, as whatever
+    follows any later completion follows that one too. A sequence that fewer
+    than ``least_share`` of all customers follow isn't extended.
+    """
+    bought = lines.where("customer_id is not null and order_date is not null and category is not null")
+    days = cut_lineage(bought.groupBy("customer_id", "category").agg(F.array_sort(F.collect_set("order_date")).alias("days")))
+    buyers = days.select(F.count_distinct("customer_id")).first()[0]
+    reached = days.select("customer_id", F.array("category").alias("sequence"), F.col("days")[0].alias("day"))
+    found = []
+    for length in range(1, longest + 1):
+        if length > 1:
+            later = F.filter("days", lambda d: d > F.col("day"))
+            reached = reached.join(days, "customer_id").where(F.col("day") < F.element_at("days", -1)).select(
+                "customer_id", F.concat("sequence", F.array("category")).alias("sequence"), later[0].alias("day"))
+        reached = cut_lineage(reached)
+        usual = cut_lineage(reached.groupBy("sequence").agg(F.count(F.lit(1)).alias("customers"))
+                            .withColumn("share", F.col("customers") / F.lit(buyers)).where(F.col("share") >= least_share))
+        reached = reached.join(usual.select("sequence"), "sequence", "left_semi")
+        if length > 1:
+            found.append(usual)
+    return reduce(DataFrame.unionByName, found)
+
+
+def shared_category_buyers(lines: DataFrame, days: int = 30) -> DataFrame:
+    """Day by day, about how many customers bought in both of two categories within the last ``days`` days.
+
+    Each day's buyers of a category are kept as a sketch of bounded size.
+    Sketches of the last days are merged and intersected, so no customer is
+    looked at twice, and a new day costs only its own lines. The error is a few
+    percent of the customers of either category.
+    """
+    bought = lines.where("customer_id is not null and order_date is not null")
+    daily = bought.groupBy(F.col("order_date").alias("day"), "category").agg(F.theta_sketch_agg("customer_id", 12).alias("sketch"))
+    daily = cut_lineage(daily)
+    span = daily.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("date"))
+    grid = calendar.join(daily.select(F.col("category").alias("name")).distinct(), F.lit(True))  # one row for each day and category
+    recent = Window.partitionBy("name").orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)
+    merged = grid.join(daily, (F.col("date") == F.col("day")) & F.col("name").eqNullSafe(F.col("category")), "left").select(
+        "date", "name", F.count("sketch").over(recent).alias("active"), F.theta_union_agg("sketch", 12).over(recent).alias("buyers"))
+    merged = cut_lineage(merged.where("active > 0").select(F.col("date").alias("day"), F.col("name").alias("category"), "buyers"))
+    a, b = (merged.select("day", F.col("category").alias(f"category_{n}"), F.col("buyers").alias(f"buyers_{n}")) for n in "ab")
+    ordered = F.col("category_a").isNull() | (F.col("category_a") <= F.col("category_b"))
+    return a.join(b, "day").where(ordered).select(
+        "day", "category_a", "category_b", F.theta_sketch_estimate(F.theta_intersection("buyers_a", "buyers_b")).alias("buyers"))

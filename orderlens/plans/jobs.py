@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import aggregates as agg
 from orderlens.operators import audits
+from orderlens.operators.catalogue import as_products, as_rejected_products, conform_catalogue, number_products
 from orderlens.operators.changes import apply_changes, latest_changes
 from orderlens.operators.dedup import distinct_rows
 from orderlens.operators.intake import as_customers, as_rejected, conform_intake, load_intake, max_customer_id
@@ -261,3 +262,35 @@ def _follow_journal(totals: BucketedTable, journal: VersionedTable) -> None:
         totals.replace(sums, buckets, {"followed": parts})
     else:
         totals.write(sums, {"followed": parts})
+
+
+def load_catalogue(spark: SparkSession, source) -> DataFrame:
+    """Load a supplier's price list into the store's products table; returns every part so far with its outcome.
+
+    Outcomes are appended to ``catalogue_results`` in one step, which commits
+    the load; parts found there aren't loaded again. The products table and
+    ``catalogue_rejected`` follow the results, after a stop as well. The
+    results' notes tell how many prices overflowed their declared type.
+    """
+    products, results, rejected = (store_table(spark, source, n) for n in ("products", "catalogue_results", "catalogue_rejected"))
+    if not products.exists():
+        products.write(read_table(spark, source, "products"))
+
+    def follow() -> None:
+        products.follow(results, as_products)
+        rejected.follow(results, as_rejected_products)
+
+    parts = read_table(spark, source, "part")
+    if results.exists():
+        follow()
+        parts = parts.join(results.read().select("p_partkey"), "p_partkey", "left_anti")
+    top = products.read().agg(F.coalesce(F.max("product_id"), F.lit(0))).first()[0]
+    batch = number_products(conform_catalogue(parts), top + 1)
+    staged = results.stage(batch)
+    rows, overflows = results.read(batch.schema, parts=[staged]).agg(
+        F.count(F.lit(1)), F.count_if(F.array_contains("problems", "price_overflow"))).first()
+    if rows or not results.exists():
+        notes = {"overflowing_prices": results.notes().get("overflowing_prices", 0) + overflows}
+        results.switch([*results.parts(), staged], batch.schema, notes)
+        follow()
+    return results.read()

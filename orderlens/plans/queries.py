@@ -316,6 +316,16 @@ def unusual_revenue_days(spark: SparkSession, source, factor: int = 8) -> DataFr
     return trends.unusual_revenue_days(_dated_lines(spark, source), factor)
 
 
+def purchase_sequences(spark: SparkSession, source, least_share: float = 0.05) -> DataFrame:
+    """The usual order in which customers buy from one category after another."""
+    return trends.purchase_sequences(_dated_lines(spark, source), least_share)
+
+
+def shared_category_buyers(spark: SparkSession, source) -> DataFrame:
+    """Day by day, customers who bought in both of two categories in the last 30 days."""
+    return trends.shared_category_buyers(_dated_lines(spark, source))
+
+
 # --- sign-up intake ------------------------------------------------------------------
 
 def typed_ingest(spark: SparkSession, source) -> DataFrame:
@@ -334,6 +344,12 @@ def customer_intake_load(spark: SparkSession, source) -> DataFrame:
     return jobs.load_customer_intake(spark, source)
 
 
+def catalogue_load(spark: SparkSession, source) -> DataFrame:
+    """Load a supplier's price list into the store's products table; returns
+    each part with its new key or its problems."""
+    return jobs.load_catalogue(spark, source)
+
+
 def intake_duplicates_report(spark: SparkSession, source) -> DataFrame:
     """Sign-up rows whose email was taken, with who held it first."""
     return intake.taken_emails_report(typed_ingest(spark, source), read_table(spark, source, "customers"))

@@ -111,6 +111,14 @@ CUSTOMER_INTAKE = TableSpec(
     max_lengths={"customer_name": 100, "email": 150, "city": 50},
 )
 
+# A supplier's price list, whose prices come as floating-point numbers.
+PRICE_LIST = TableSpec(
+    name="part",
+    schema=_struct(("p_partkey", T.LongType()), ("p_name", T.StringType()), ("p_type", T.StringType()),
+                   ("p_retailprice", T.DoubleType())),
+    key="p_partkey",
+)
+
 # Outcome of an intake load: one row for each sign-up row.
 INTAKE_RESULTS = _struct(
     ("load_seq", T.LongType()), ("customer_id", T.LongType()), ("customer_name", T.StringType()),
@@ -125,6 +133,7 @@ SOURCE_TABLES: dict[str, TableSpec] = {
 
 ALL_TABLES: dict[str, TableSpec] = {
     **SOURCE_TABLES, ORDER_UPDATES.name: ORDER_UPDATES, CUSTOMER_INTAKE.name: CUSTOMER_INTAKE,
+    PRICE_LIST.name: PRICE_LIST,
 }
 
 SUMMARY_SCHEMA = _struct(
