@@ -8,6 +8,7 @@ and its nearest neighbours vote with a weight that grows with similarity.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -97,7 +98,8 @@ def latent_model(rows: np.ndarray, labels: np.ndarray, low_share: float, size: i
 
 
 def _counted(texts: pa.Array) -> pa.Array:
-    return pa.array([np.minimum(counts(x), 65535).astype("<u2").tobytes() for x in texts.cast(pa.binary()).to_pylist()],
+    """The counts of each text, compressed, as most of them are zero or small."""
+    return pa.array([zlib.compress(counts(x).astype("<u4").tobytes(), 1) for x in texts.cast(pa.binary()).to_pylist()],
                     pa.binary())
 
 
@@ -106,7 +108,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 4000, low_share: float
 
     ``labels`` has ``doc_id`` and ``label`` (0 or 1); other labels don't count.
     Documents are picked by a hash of ``doc_id``. The sample bounds what reaches
-    the driver and what is broadcast: 8 KB for each document there, 256 bytes here.
+    the driver and what is broadcast: 16 KB for each document there, 256 bytes here.
     """
     place = F.xxhash64("doc_id")
     low = int(sample * low_share)
@@ -116,7 +118,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 4000, low_share: float
     rows = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
             .select("doc_id", "label", F.arrow_udf(_counted, "binary")("text").alias("counts")).collect())
     rows.sort(key=lambda r: (r["doc_id"], bytes(r["counts"])))
-    table = np.frombuffer(b"".join(r["counts"] for r in rows), "<u2").reshape(len(rows), BUCKETS)
+    table = np.empty((len(rows), BUCKETS), np.uint32)
+    for at, row in enumerate(rows):
+        table[at] = np.frombuffer(zlib.decompress(row["counts"]), "<u4")
     return latent_model(table, np.array([r["label"] for r in rows]), low_share)
 
 

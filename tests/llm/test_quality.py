@@ -1,9 +1,13 @@
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
+import pyarrow as pa
 from corpus_rows import CLASHING, docs, words
 from pyspark.sql import functions as F
 
-from orderlens.llm.quality import held_out, score_documents
+from orderlens.llm.quality import _counted, counts, held_out, score_documents
 
 
 def corpus(n: int = 600) -> list[tuple[int, str]]:
@@ -30,3 +34,9 @@ def test_odd_tables(spark):
     some = spark.createDataFrame([(0, 1), (1, None), (None, 0), (3, 0), (99, 1)], "doc_id long, quality int")
     got = score_documents(docs(spark, [(0, "good text"), (3, "bad"), (3, "bad"), (None, None), (4, "x" * 3_000_000)]), some).collect()
     assert len(got) == 5 and all(0 <= r.score <= 1 for r in got)
+
+
+def test_counts_of_long_texts_are_learned_whole():
+    text = "ab " * 200_000
+    learned = np.frombuffer(zlib.decompress(_counted(pa.array([text]))[0].as_py()), "<u4")
+    assert (learned == counts(text.encode())).all() and learned.max() > 65_535
