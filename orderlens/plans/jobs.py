@@ -120,10 +120,15 @@ def merge_order_status(spark: SparkSession, source) -> DataFrame:
     The table starts as the source snapshot and keeps the change times of its
     rows. Applying the feed is a per-order maximum over them, so every
     delivery counts, an older change never wins, and applying one again, or
-    after a stop, gives the same table.
+    after a stop, gives the same table. Orders that the source has gained since
+    the last run are added.
     """
     table = store_table(spark, source, "customer_orders")
-    orders = table.read() if table.exists() else read_table(spark, source, "customer_orders")
+    orders = read_table(spark, source, "customer_orders")
+    if table.exists():
+        known = table.read()
+        added = orders.join(known.select("order_id"), "order_id", "left_anti")
+        orders = known.unionByName(added, allowMissingColumns=True)
     table.write(apply_changes(orders, read_table(spark, source, "order_updates")))
     return table.read().select(*ORDERS.columns)
 

@@ -3,9 +3,12 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from order_model import EDGE
+from order_model import EDGE, frames
 
+from orderlens.operators.aggregates import customer_summary
 from orderlens.operators.changes import apply_changes, late_changes, latest_changes
+from orderlens.operators.joins import surviving_lines
+from orderlens.plans import queries as q
 from orderlens.schemas import ORDER_UPDATES, ORDERS
 
 T0 = dt.datetime(2025, 7, 1)
@@ -74,12 +77,6 @@ def test_lateness_boundary_and_rounding(spark):
 
 
 def test_every_delivery_of_the_feed_counts(spark, out_dir, edge_source):
-    from order_model import frames
-
-    from orderlens.operators.aggregates import customer_summary
-    from orderlens.operators.joins import surviving_lines
-    from orderlens.plans import queries as q
-
     day = dt.date(2025, 1, 1)
     deliveries = [
         [(103, 2, day, "completed", ts(10), ts(11)), (100, 1, day, "shipped", ts(50), ts(51))],
@@ -100,3 +97,15 @@ def test_every_delivery_of_the_feed_counts(spark, out_dir, edge_source):
             assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, orders.select(*merged.columns).collect()))
             assert sorted(map(tuple, q.incremental_customer_summary(spark, edge_source).collect())) == \
                 sorted(map(tuple, rebuilt.collect()))
+
+
+def test_merge_adds_orders_that_the_source_gained_later(spark, edge_source, out_dir):
+
+    day = dt.date(2025, 1, 1)
+    feed = [(100, 1, day, "shipped", ts(1), ts(2))]
+    spark.createDataFrame(feed, ORDER_UPDATES.schema).write.mode("overwrite").parquet(f"{edge_source}/order_updates.parquet")
+    before = q.order_status_merge(spark, edge_source).count()
+    more = [*EDGE["customer_orders"], (500, 2, day, "completed")]
+    frames(spark, {"customer_orders": more})["customer_orders"].write.mode("overwrite").parquet(f"{edge_source}/customer_orders.parquet")
+    after = {r.order_id: r.status for r in q.order_status_merge(spark, edge_source).collect()}
+    assert len(after) == before + 1 and after[500] == "completed" and after[100] == "shipped"
