@@ -31,58 +31,147 @@ from tokenizers import Tokenizer
 
 from orderlens.llm.files import new_file, open_file
 from orderlens.llm.storage import documents, free_name, new_folder, stored
+from orderlens.llm.words import BLANKS, hashed_words, pieces
 
 ID_TYPE = np.dtype("<u4")
 
 
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of runs one after another, each from its start on for its length."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
 class WordEncoder:
     """Encodes whole texts, remembering the ids of words it has met.
 
-    For tokenizers that never join characters across white space and that cut
-    a text into contractions, runs of letters, single digits and runs of other
-    characters, in lower case. Texts where the cuts could move when it is
-    normalised go to the tokenizer as they are. Both memories stop growing
-    when full; words met early are the frequent ones.
+    For byte-level tokenizers that cut a text into contractions, runs of letters,
+    single digits and runs of other characters, in lower case. Texts where the
+    cuts could move when it is normalised go to the tokenizer as they are.
+
+    The memory is a few arrays: all remembered words and all their ids one after
+    another, found through a table of word hashes. The words themselves are
+    compared as well, so equal hashes do no harm. About 60 bytes are needed for
+    each of at most ``words`` words; those met early, which are the frequent
+    ones, stay.
     """
 
-    PARTS = regex.compile(r"'[sStTmMdD]|'[rRvV][eE]|'[lL][lL]|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+    PARTS = regex.compile(r"'[stmd]|'[rv]e|'ll|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
     # Beyond these scripts, and for letters with special lower cases, cuts may differ.
-    UNSURE = re.compile("<\\||[^\\x00-\\x1b\\x20-\\x84\\x86-\\u012f\\u0131-\\u017e\\u0180-\\u03a2\\u03a4-\\u052f\\u2010-\\u2027\\u2030-\\u205e]")
+    SURE = re.compile("[\\x00-\\x1b\\x20-\\x84\\x86-\\u012f\\u0131-\\u017e\\u0180-\\u03a2\\u03a4-\\u052f\\u2010-\\u2027\\u2030-\\u205e]*")
+    # Byte-level vocabularies spell printable bytes as themselves and number the others from 256 on.
+    PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    SPELLING = {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*PRINTED}))}
 
-    def __init__(self, path: str, words: int = 400_000, parts: int = 900_000):
+    def __init__(self, path: str, words: int = 1 << 20):
         self.tokenizer = Tokenizer.from_file(path)
-        self.words, self.most_words, self.parts, self.most_parts = {}, words, {}, parts
+        self.bits = max(1, (2 * words - 1).bit_length())
+        self.table = np.zeros(1 << self.bits, np.int32)
+        # Word 0 is empty and stands for all that are not remembered.
+        self.known, self.hashes = 1, np.zeros(words + 1, np.uint64)
+        self.text, self.text_at = np.zeros(12 * words, np.uint8), np.zeros(words + 2, np.int64)
+        self.ids, self.ids_at = np.zeros(4 * words, ID_TYPE), np.zeros(words + 2, np.int64)
 
     def _direct(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
-    def _learn(self, parts: list[str]) -> dict[str, bytes]:
-        """Ids of parts, all encoded in one go; the tokenizer tells which part each id is from."""
-        coded = self.tokenizer.encode(" ".join(parts), add_special_tokens=False)
-        ids, owner = np.array(coded.ids, ID_TYPE), np.array(coded.word_ids, np.int64)
-        if len(ids) == 0 or owner[-1] + 1 != len(parts):
-            return {part: self._direct(part) for part in parts}
-        ends = np.searchsorted(owner, np.arange(len(parts) + 1))
-        data = ids.tobytes()
-        return {part: data[4 * a:4 * b] for part, a, b in zip(parts, ends[:-1].tolist(), ends[1:].tolist())}
+    def _sure(self, text: str) -> bool:
+        return self.SURE.match(text).end() == len(text) and "<|" not in text and unicodedata.is_normalized("NFC", text)
+
+    def _spelled(self, part: str) -> str:
+        if part.isascii() and part.isprintable():
+            return part
+        return part.encode().decode("latin-1").translate(self.SPELLING)
+
+    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The two places in the table where a word can stand."""
+        return hashes >> np.uint64(64 - self.bits), hashes & np.uint64(len(self.table) - 1)
+
+    def _find(self, letters: np.ndarray, lengths: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """The number of each word, 0 where it is not remembered."""
+        first, second = self._places(hashes)
+        found = self.table[first]
+        other = np.flatnonzero(self.hashes[found] != hashes)
+        found[other] = self.table[second[other]]
+        begin = self.text_at[found]
+        same = self.text.take(_runs(begin, lengths), mode="clip") == letters
+        equal = np.logical_and.reduceat(same, np.cumsum(lengths) - lengths)
+        return np.where(equal & (self.text_at[found + 1] - begin == lengths), found, 0)
+
+    def _learn(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words one after another, and how many each has."""
+        parts = self.PARTS.findall(b"\n".join([*words, b""]).decode().lower())
+        number = {p: i for i, p in enumerate(dict.fromkeys(["\n", *parts]))}
+        tokenize = self.tokenizer.model.tokenize
+        coded = [[], *([t.id for t in tokenize(self._spelled(p))] for p in list(number)[1:])]
+        counts = np.array([len(x) for x in coded])
+        ids = np.array([i for x in coded for i in x], ID_TYPE)
+        which = np.array([number[p] for p in parts])
+        starts = np.append(0, np.flatnonzero(which == 0)[:-1] + 1)
+        return ids[_runs((np.cumsum(counts) - counts)[which], counts[which])], np.add.reduceat(counts[which], starts)
+
+    def _remember(self, words: list[bytes], hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        """Keep the first of the words, as many as there is room for."""
+        low = self.known
+        text_ends = self.text_at[low] + np.cumsum([len(w) for w in words])
+        ids_ends = self.ids_at[low] + np.cumsum(counts)
+        n = min(len(self.hashes) - low, np.searchsorted(text_ends, len(self.text), "right"),
+                np.searchsorted(ids_ends, len(self.ids), "right"))
+        if n == 0:
+            return
+        self.text[self.text_at[low]:text_ends[n - 1]] = np.frombuffer(b"".join(words[:n]), np.uint8)
+        self.ids[self.ids_at[low]:ids_ends[n - 1]] = ids[:ids_ends[n - 1] - self.ids_at[low]]
+        self.text_at[low + 1:low + n + 1], self.ids_at[low + 1:low + n + 1] = text_ends[:n], ids_ends[:n]
+        self.hashes[low:low + n] = hashes[:n]
+        self.known += int(n)
+        new = np.arange(low, low + n)
+        for places in self._places(hashes[:n]):
+            new_places = places[new - low]
+            free = self.table[new_places] == 0
+            self.table[new_places[free]] = new[free]
+            new = new[self.table[new_places] != new]
+
+    def _piece(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the words of a piece of text begin, how many ids each has, and all ids."""
+        starts, hashes = hashed_words(codes)
+        if len(starts) == 0:
+            return starts, starts, self.ids[:0]
+        blank = codes == 32
+        lengths = np.flatnonzero(~blank & np.append(blank[1:], True)) + 1 - starts
+        found = self._find(codes[~blank], lengths, hashes)
+        counts = self.ids_at[found + 1] - self.ids_at[found]
+        missed = np.flatnonzero(found == 0)
+        if len(missed) == 0:
+            return starts, counts, self.ids[_runs(self.ids_at[found], counts)]
+        data = codes.tobytes()
+        texts = [data[a:a + n] for a, n in zip(starts[missed].tolist(), lengths[missed].tolist())]
+        number = {w: i for i, w in enumerate(dict.fromkeys(texts))}
+        which = np.array([number[w] for w in texts])
+        new_ids, new_counts = self._learn(list(number))
+        counts[missed] = new_counts[which]
+        ids = self.ids.take(_runs(self.ids_at[found], counts), mode="clip")
+        ids[np.repeat(found == 0, counts)] = new_ids[_runs((np.cumsum(new_counts) - new_counts)[which], new_counts[which])]
+        new_hashes = np.zeros(len(number), np.uint64)
+        new_hashes[which] = hashes[missed]
+        self._remember(list(number), new_hashes, new_ids, new_counts)
+        return starts, counts, ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers."""
-        plain = [t is not None and not self.UNSURE.search(t) and unicodedata.is_normalized("NFC", t) for t in texts]
-        split = [t.split() if ok else () for t, ok in zip(texts, plain)]
-        new = {w: self.PARTS.findall(w) for w in set().union(*split) if w not in self.words}
-        unknown = sorted({p for parts in new.values() for p in parts if p not in self.parts})
-        extra = self._learn(unknown) if unknown else {}
-        known = self.parts
-        fresh = {w: b"".join([known[p] if p in known else extra[p] for p in parts]) for w, parts in new.items()}
-        words = self.words
-        out = [b"".join([words[w] if w in words else fresh[w] for w in s]) if ok else self._direct(t or "")
-               for t, s, ok in zip(texts, split, plain)]
-        if len(words) < self.most_words:
-            words.update(fresh)
-        if len(known) < self.most_parts:
-            known.update(extra)
-        return out
+        plain = [t is not None and self._sure(t) for t in texts]
+        raw = [t.replace("\xa0", " ").encode() for t, ok in zip(texts, plain) if ok]
+        starts, counts, ids = [], [], []
+        for low, codes in pieces(b" ".join(raw).translate(BLANKS)):
+            first, n, found = self._piece(codes)
+            starts.append(first + low)
+            counts.append(n)
+            ids.append(found.tobytes())
+        data, ends = b"".join(ids), np.zeros(len(raw), np.int64)
+        if starts:
+            before = np.concatenate([[0], np.cumsum(np.concatenate(counts))])
+            ends = 4 * before[np.searchsorted(np.concatenate(starts), np.cumsum([len(x) + 1 for x in raw]))]
+        coded = (data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()))
+        return [next(coded) if ok else self._direct(t or "") for t, ok in zip(texts, plain)]
 
 
 _ENCODERS: dict[str, WordEncoder] = {}

@@ -6,6 +6,8 @@ Everything works on UTF-8 bytes: characters beyond ASCII consist of bytes from
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 PIECE = 1 << 20  # bytes hashed at once
@@ -40,24 +42,34 @@ def _powers(factor: int, n: int) -> np.ndarray:
 UP, DOWN = _powers(FACTOR, PIECE + 4096), _powers(pow(FACTOR, -1, 2**64), PIECE + 4096)
 
 
-def word_hashes(texts: list[bytes | None], table: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words in order, and how many of them each text has; null has none."""
-    texts = [x or b"" for x in texts]
-    joined = b" ".join(texts).translate(table)
-    found, starts, low = [], [], 0
+def hashed_words(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text begin and their hashes, for bytes that a space cuts into words."""
+    n = len(codes)
+    up, down = (UP, DOWN) if n <= len(UP) else (_powers(FACTOR, n), _powers(pow(FACTOR, -1, 2**64), n))
+    inside = codes != 32
+    inside[1:] &= codes[:-1] == 32
+    first = np.flatnonzero(inside)
+    return first, mixed(np.add.reduceat(BYTE_CODES[codes] * up[:n], first) * down[first]) if len(first) else UP[:0]
+
+
+def pieces(joined: bytes) -> Iterator[tuple[int, np.ndarray]]:
+    """A text in pieces of about ``PIECE`` bytes that end between words: where each begins, and its bytes."""
+    low = 0
     while low < len(joined):
         high = joined.find(b" ", low + PIECE) if low + PIECE < len(joined) else len(joined)
         high = len(joined) if high < 0 else high
-        codes = np.frombuffer(joined, np.uint8, high - low, low)
-        n = len(codes)
-        up, down = (UP, DOWN) if n <= len(UP) else (_powers(FACTOR, n), _powers(pow(FACTOR, -1, 2**64), n))
-        inside = codes != 32
-        inside[1:] &= codes[:-1] == 32
-        first = np.flatnonzero(inside)
-        if len(first):
-            found.append(mixed(np.add.reduceat(BYTE_CODES[codes] * up[:n], first) * down[first]))
-            starts.append(first + low)
+        yield low, np.frombuffer(joined, np.uint8, high - low, low)
         low = high
+
+
+def word_hashes(texts: list[bytes | None], table: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words in order, and how many of them each text has; null has none."""
+    texts = [x or b"" for x in texts]
+    found, starts = [], []
+    for low, codes in pieces(b" ".join(texts).translate(table)):
+        first, hashes = hashed_words(codes)
+        found.append(hashes)
+        starts.append(first + low)
     ends = np.cumsum([len(x) + 1 for x in texts])
     at = np.searchsorted(np.concatenate(starts), ends) if starts else np.zeros(len(texts), np.int64)
     return (np.concatenate(found) if found else np.zeros(0, np.uint64)), np.diff(at, prepend=0)

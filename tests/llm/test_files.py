@@ -21,7 +21,7 @@ from orderlens.llm.warc import read_archives, write_archives
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 DIRECT = Tokenizer.from_file(PATH)
-SMALL = WordEncoder(PATH, words=50, parts=80)  # soon full
+SMALL = WordEncoder(PATH, words=50)  # soon full
 
 
 def direct(text: str | None) -> bytes:
