@@ -71,21 +71,28 @@ def purchase_sequences(lines: DataFrame, least_share: float = 0.05, longest: int
     only the earliest day on which it can be complete is kept, as whatever
     follows any later completion follows that one too. A sequence that fewer
     than ``least_share`` of all customers follow isn't extended.
+
+    Each customer's buying days are stored once. The sequences that a customer
+    follows are made from them anew for each length and only counted, never
+    stored or shuffled, as they are many times as large.
     """
     bought = lines.where("customer_id is not null and order_date is not null and category is not null")
-    days = cut_lineage(bought.groupBy("customer_id", "category").agg(F.array_sort(F.collect_set("order_date")).alias("days")))
-    buyers = days.select(F.count_distinct("customer_id")).first()[0]
-    reached = days.select("customer_id", F.array("category").alias("sequence"), F.col("days")[0].alias("day"))
+    days = bought.groupBy("customer_id", "category").agg(F.array_sort(F.collect_set("order_date")).alias("days"))
+    histories = cut_lineage(days.groupBy("customer_id").agg(F.collect_list(F.struct("category", "days")).alias("history")).select("history"))
+    buyers = histories.count()
+    reached = histories.select("history", F.explode("history").alias("next")).select(
+        "history", F.array("next.category").alias("sequence"), F.col("next.days")[0].alias("day"))
     found = []
     for length in range(1, longest + 1):
         if length > 1:
-            later = F.filter("days", lambda d: d > F.col("day"))
-            reached = reached.join(days, "customer_id").where(F.col("day") < F.element_at("days", -1)).select(
-                "customer_id", F.concat("sequence", F.array("category")).alias("sequence"), later[0].alias("day"))
-        reached = cut_lineage(reached)
+            open_categories = F.filter("history", lambda h: F.element_at(h["days"], -1) > F.col("day"))
+            later = F.filter("next.days", lambda d: d > F.col("day"))
+            reached = reached.select("history", "sequence", "day", F.explode(open_categories).alias("next")).select(
+                "history", F.concat("sequence", F.array("next.category")).alias("sequence"), later[0].alias("day"))
         usual = cut_lineage(reached.groupBy("sequence").agg(F.count(F.lit(1)).alias("customers"))
                             .withColumn("share", F.col("customers") / F.lit(buyers)).where(F.col("share") >= least_share))
-        reached = reached.join(usual.select("sequence"), "sequence", "left_semi")
+        # Their number depends on the share and the categories, not on how many customers there are.
+        reached = reached.join(F.broadcast(usual.select("sequence")), "sequence", "left_semi")
         if length > 1:
             found.append(usual)
     return reduce(DataFrame.unionByName, found)

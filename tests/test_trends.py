@@ -7,6 +7,7 @@ import duckdb
 import pytest
 from order_model import data_dir
 
+from orderlens.operators import trends
 from orderlens.operators.catalogue import conform_catalogue
 from orderlens.operators.trends import purchase_sequences, time_to_next_order, unusual_revenue_days
 from orderlens.plans import jobs
@@ -44,6 +45,16 @@ def test_sequences_need_later_days(spark):
     assert got == {("a", "b"): 2, ("a", "a"): 2, ("b", "a"): 2, ("b", "b"): 2, ("a", "b", "a"): 2, ("b", "b", "a"): 2}
 
 
+def test_sequences_of_single_customers_are_not_stored(spark, monkeypatch):
+    stored, cut = [], trends.cut_lineage
+    monkeypatch.setattr(trends, "cut_lineage", lambda df: stored.append(cut(df)) or stored[-1])
+    rows = [(c, d, k, 1) for c in range(50) for d in range(4) for k in "ab"]
+    got = purchase_sequences(lines(spark, rows), 0.5).collect()
+    assert len(got) == 4 + 8 + 16 and {r.customers for r in got} == {50}
+    # A row for each customer, and one for each sequence.
+    assert sum(df.count() for df in stored) == 50 + 2 + len(got)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_shared_buyers_are_within_a_tenth_of_either(spark, folder):
     source = data_dir(folder)
