@@ -20,6 +20,24 @@ from orderlens.schemas import MAX_PLAUSIBLE_QUANTITY
 ITEM_COLUMNS = ["item_id", "order_id", "product_id", "quantity"]
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "status"]
 
+TASK_BYTES = 4 * 2**20  # of stored order lines; joined and aggregated, a task holds many times as much
+LEAST_TASK_BYTES = 2**20
+KNOWN_BYTES = 2**50  # a larger estimate means that the size is unknown, as for a database
+
+
+def _tasks_for(items: DataFrame) -> int | None:
+    """How many tasks the joins of ``items`` need, so that none has to hold
+    more of a larger table; null when the size isn't known."""
+    size = int(items._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if size >= KNOWN_BYTES:
+        return None
+    cores = items.sparkSession.sparkContext.defaultParallelism
+    return 1 + max(size // TASK_BYTES, min(size // LEAST_TASK_BYTES, cores - 1))
+
+
+def _dealt(df: DataFrame, key: str, tasks: int | None) -> DataFrame:
+    return df.repartition(tasks, key) if tasks else df.repartition(key)
+
 
 def join_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Each order line with its order's customer, date and status; lines
@@ -57,10 +75,14 @@ def surviving_lines(orders: DataFrame, items: DataFrame, products: DataFrame, *,
     run first (inside the scans), and only surviving rows are shuffled. Lines
     are dealt by ``order_id`` once: repeats of a line name the same order, so
     they meet there too, and the join with the orders needs no other shuffle.
+    Orders are dealt the same way. The number of tasks follows the size of
+    ``items``, so the memory of one doesn't grow with the tables.
     """
-    o = distinct_by_key(drop_cancelled(orders), "order_id", list(order_columns))
-    i = (drop_suspicious(items, max_quantity).select(*ITEM_COLUMNS).repartition("order_id")
-         .dropDuplicates(["order_id", "item_id"]))
+    tasks = _tasks_for(items)
+    o = _dealt(drop_cancelled(orders).select(*dict.fromkeys(["order_id", *order_columns])), "order_id", tasks)
+    o = o.dropDuplicates(["order_id"])
+    i = _dealt(drop_suspicious(items, max_quantity).select(*ITEM_COLUMNS), "order_id", tasks)
+    i = i.dropDuplicates(["order_id", "item_id"])
     p = distinct_by_key(products, "product_id", list(dict.fromkeys(("category", "unit_price",
                                                                     *product_columns))))
     lines = i.join(o, "order_id", "inner").join(p, "product_id", "inner")
