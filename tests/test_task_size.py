@@ -12,6 +12,7 @@ from orderlens.schemas import ALL_TABLES
 QUERIES = [
     "category_monthly_revenue",
     "check_revenue_positive",
+    "csv_sink",
 ]
 
 
