@@ -13,6 +13,7 @@ QUERIES = [
     "category_monthly_revenue",
     "check_revenue_positive",
     "csv_sink",
+    "customer_analytics_etl",
 ]
 
 
