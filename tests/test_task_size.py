@@ -14,6 +14,7 @@ QUERIES = [
     "check_revenue_positive",
     "csv_sink",
     "customer_analytics_etl",
+    "customer_summary",
 ]
 
 
