@@ -15,6 +15,7 @@ QUERIES = [
     "csv_sink",
     "customer_analytics_etl",
     "customer_summary",
+    "etl_pipeline",
 ]
 
 
