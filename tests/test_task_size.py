@@ -16,6 +16,7 @@ QUERIES = [
     "customer_analytics_etl",
     "customer_summary",
     "etl_pipeline",
+    "incremental_customer_summary",
 ]
 
 
