@@ -17,6 +17,7 @@ QUERIES = [
     "customer_summary",
     "etl_pipeline",
     "incremental_customer_summary",
+    "table_sink",
 ]
 
 
