@@ -18,6 +18,7 @@ QUERIES = [
     "etl_pipeline",
     "incremental_customer_summary",
     "table_sink",
+    "two_sink_consistent_load",
 ]
 
 
