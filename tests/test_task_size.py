@@ -19,6 +19,7 @@ QUERIES = [
     "incremental_customer_summary",
     "table_sink",
     "two_sink_consistent_load",
+    "validation_report",
 ]
 
 
