@@ -20,6 +20,7 @@ QUERIES = [
     "table_sink",
     "two_sink_consistent_load",
     "validation_report",
+    "revenue_reconciliation",
 ]
 
 
