@@ -21,6 +21,7 @@ QUERIES = [
     "two_sink_consistent_load",
     "validation_report",
     "revenue_reconciliation",
+    "summary_projection",
 ]
 
 
