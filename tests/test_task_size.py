@@ -22,6 +22,7 @@ QUERIES = [
     "validation_report",
     "revenue_reconciliation",
     "summary_projection",
+    "category_revenue",
 ]
 
 
