@@ -23,6 +23,7 @@ QUERIES = [
     "revenue_reconciliation",
     "summary_projection",
     "category_revenue",
+    "top_category",
 ]
 
 
