@@ -24,6 +24,7 @@ QUERIES = [
     "summary_projection",
     "category_revenue",
     "top_category",
+    "avg_order_value",
 ]
 
 
