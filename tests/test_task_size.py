@@ -25,6 +25,7 @@ QUERIES = [
     "category_revenue",
     "top_category",
     "avg_order_value",
+    "customer_rfm_scores",
 ]
 
 
