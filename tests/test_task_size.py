@@ -26,6 +26,7 @@ QUERIES = [
     "top_category",
     "avg_order_value",
     "customer_rfm_scores",
+    "stale_customers",
 ]
 
 
