@@ -27,6 +27,7 @@ QUERIES = [
     "avg_order_value",
     "customer_rfm_scores",
     "stale_customers",
+    "order_value_quantiles",
 ]
 
 
