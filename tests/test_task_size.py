@@ -28,6 +28,7 @@ QUERIES = [
     "customer_rfm_scores",
     "stale_customers",
     "order_value_quantiles",
+    "repeat_purchase_forecast",
 ]
 
 
