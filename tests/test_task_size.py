@@ -29,6 +29,7 @@ QUERIES = [
     "stale_customers",
     "order_value_quantiles",
     "repeat_purchase_forecast",
+    "check_orders_positive",
 ]
 
 
