@@ -8,17 +8,48 @@ instead of applied twice.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.sources.sinks import BucketedTable, VersionedTable, Files
 
 
+ROWS_PER_TASK = 500_000  # that a micro-batch's joins leave to one task
+
+
 def applied_batch(table: VersionedTable | BucketedTable) -> int:
     """Last stream batch id included in ``table``, or -1."""
     return int(table.notes().get("batch", -1)) if table.exists() else -1
 
 
+def id_range(rows: DataFrame, key: str) -> tuple:
+    """The smallest and the largest ``key`` of a micro-batch."""
+    return tuple(rows.agg(F.min(key), F.max(key)).first())
+
+
+def earlier_rows(table: VersionedTable, parts: list[str], schema: T.StructType, key: str, ids: tuple) -> DataFrame:
+    """Rows that earlier micro-batches left in ``parts`` of ``table``, with a
+    ``key`` in the range ``ids``; files without any are skipped by their statistics."""
+    if not parts:
+        return table.spark.createDataFrame([], schema).limit(0)  # the limit lets joins with it fall away
+    return table.read(schema, parts=parts).where(F.col(key).between(*ids))
+
+
+def tasks_for(*frames: DataFrame) -> int:
+    """How many tasks joins of ``frames`` need, so that the memory of one doesn't grow with them."""
+    return 1 + reduce(DataFrame.union, [df.select(F.lit(1)) for df in frames]).count() // ROWS_PER_TASK
+
+
+def not_among(rows: DataFrame, known: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` whose keys, nulls included, aren't in ``known``."""
+    known = known.select(*(F.col(k).alias(f"known_{k}") for k in keys))
+    return rows.join(known, [F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in keys], "left_anti")
+
+
 def upsert_buckets(table: BucketedTable, rows: DataFrame, batch_id: int) -> None:
     """Replace the rows of ``table`` that share the table's key with
     ``rows`` and add the others, rewriting only the buckets ``rows`` fall in."""

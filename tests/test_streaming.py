@@ -111,3 +111,9 @@ def test_lines_wait_for_their_order_across_batches_and_a_restart(spark, tmp_path
     run_order_line_stream(*args, max_files_per_trigger=1)
     expected = surviving_lines(t["customer_orders"], t["order_items"], t["products"], order_columns=("customer_id", "order_date", "status"))
     assert sorted_rows(table.read()) == sorted_rows(expected.select(*FACT_COLUMNS))
+
+
+def test_order_line_stream_holds_nothing_in_memory_between_batches(spark, edge_source, tmp_path):
+    query = run_order_line_stream(spark, f"{edge_source}/customer_orders.parquet", f"{edge_source}/order_items.parquet",
+                                  frames(spark, EDGE)["products"], str(tmp_path / "lines"), FACT_COLUMNS, str(tmp_path / "cp"))
+    assert query.lastProgress["stateOperators"] == []
