@@ -117,3 +117,10 @@ def test_order_line_stream_holds_nothing_in_memory_between_batches(spark, edge_s
     query = run_order_line_stream(spark, f"{edge_source}/customer_orders.parquet", f"{edge_source}/order_items.parquet",
                                   frames(spark, EDGE)["products"], str(tmp_path / "lines"), FACT_COLUMNS, str(tmp_path / "cp"))
     assert query.lastProgress["stateOperators"] == []
+
+
+def test_summary_stream_holds_nothing_in_memory_between_batches(spark, edge_source, tmp_path):
+    t = frames(spark, EDGE)
+    query = run_summary_stream(spark, f"{edge_source}/order_items.parquet", t["customer_orders"], t["products"], t["customers"],
+                               str(tmp_path / "table"), str(tmp_path / "sums"), str(tmp_path / "cp"))
+    assert query.lastProgress["stateOperators"] == []
