@@ -14,7 +14,9 @@ Where that leaves a bucket in several components, links between its members may
 still be missing. They are found by rare shingles: with shingles in
 one order, rarest first, two similar sets share one of the first few of each. A
 passage that many otherwise unrelated documents hold is frequent and comes last,
-so it brings none of them together. All links that could join components are
+so it brings none of them together. Where texts are little more than such a
+passage, the number of rarer shingles before it tells which of them have too much
+of their own to be similar. All links that could join components are
 tried, while the work grows in proportion to the documents, for a large group of
 near copies as well.
 """
@@ -131,21 +133,33 @@ def _other_centres(labelled: DataFrame) -> DataFrame:
     return labelled.join(largest, "bucket").where("label <> largest.label").select("largest.a", F.col("node").alias("b"))
 
 
+def _reaches(size: Column, before: Column, other: Column, percent: int) -> Column:
+    """Whether a set can be similar to one of size ``other`` if its first ``before`` shingles aren't shared."""
+    return (100 + percent) * (size - before) >= percent * (size + other)
+
+
 def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``shingle``, one row for each of a set's rarest shingles.
+    """``node``, ``shingle`` and ``before``, one row for each of a set's rarest shingles.
 
     Of two sets that are similar enough, each lacks at most ``100 - percent``
     of 100 shingles of the other, so one more than these must include a shared
     one. Shingles that no other set holds are the rarest and meet nothing;
-    sets with enough of them have no row.
+    sets with enough of them have no row. ``before`` counts the set's rarer
+    shingles. At the first one that two sets share they share none of those, so
+    a row goes if that leaves too little for even the smallest holder.
     """
     own = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     shared = own.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     held = own.join(shared, "shingle").groupBy("node", "size").agg(
         F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("held"))
-    needed = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1 - (F.col("size") - F.size("held"))
-    return held.withColumn("needed", needed).where("needed > 0").select(
-        "node", F.explode(F.slice("held", 1, F.col("needed"))["shingle"]).alias("shingle"))
+    alone = F.col("size") - F.size("held")
+    needed = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1 - alone
+    rare = stored(held.withColumn("alone", alone).withColumn("needed", needed).where("needed > 0").select(
+        "node", "size", "alone", F.posexplode(F.slice("held", 1, F.col("needed"))["shingle"]).alias("place", "shingle"))
+        .select("node", "size", "shingle", (F.col("alone") + F.col("place")).cast("long").alias("before")), "rare")
+    least = rare.groupBy("shingle").agg(F.min("size").alias("least"))
+    return rare.join(least, "shingle").where(_reaches(F.col("size"), F.col("before"), F.col("least"), percent)).select(
+        "node", "shingle", "before")
 
 
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -196,7 +210,12 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     divided = labelled.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most")
     loose = stored(labelled.join(divided, "bucket", "semi").select("node", "label").distinct(), "loose")
     rare = _rare_shingles(sets.join(loose, "node", "semi"), percent).join(loose, "node").join(outlines, "node")
-    pairs = pairs_across(rare, "shingle", lambda x, y: _can_link(x, y, percent))
+
+    def fits(x: Column, y: Column) -> Column:
+        return (_reaches(x["size"], x["before"], y["size"], percent) & _reaches(y["size"], y["before"], x["size"], percent)
+                & _can_link(x, y, percent))
+
+    pairs = pairs_across(rare, "shingle", fits)
     more = _linked(stored(pairs, "pairs"), sets, percent)
     joined = components(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(more))
     ids = smallest_members(nodes, joined)

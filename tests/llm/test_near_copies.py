@@ -96,3 +96,10 @@ def test_a_shared_passage_brings_no_unrelated_documents_together(spark):
     rows.append((300, len(twin), twin.view(np.int64).tolist()))
     frame = spark.createDataFrame(rows, "node long, size int, shingles array<long>")
     assert {r.node for r in _rare_shingles(frame, 80).collect()} == {0, 300}
+
+
+def test_texts_of_a_passage_and_too_much_of_their_own_are_not_compared(spark):
+    passage = words(9, 100)
+    sets = shingle_sets([" ".join([f"own{i}x{k}" for k in range(20)] + passage).encode() for i in range(300)], 4)
+    rows = [(i, len(x), x.view(np.int64).tolist()) for i, x in enumerate(sets)]
+    assert _rare_shingles(spark.createDataFrame(rows, "node long, size int, shingles array<long>"), 80).count() == 0
