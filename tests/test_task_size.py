@@ -39,6 +39,7 @@ QUERIES = [
 LARGE_CATALOGUE = [
     "category_revenue",
     "check_revenue_positive",
+    "csv_sink",
 ]
 
 
