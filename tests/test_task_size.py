@@ -41,6 +41,7 @@ LARGE_CATALOGUE = [
     "check_revenue_positive",
     "csv_sink",
     "customer_analytics_etl",
+    "customer_summary",
 ]
 
 
