@@ -42,6 +42,7 @@ LARGE_CATALOGUE = [
     "csv_sink",
     "customer_analytics_etl",
     "customer_summary",
+    "etl_pipeline",
 ]
 
 
