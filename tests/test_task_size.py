@@ -44,6 +44,7 @@ LARGE_CATALOGUE = [
     "customer_summary",
     "etl_pipeline",
     "incremental_customer_summary",
+    "table_sink",
 ]
 
 
