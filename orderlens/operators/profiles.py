@@ -16,7 +16,7 @@ from orderlens.functions.columns import is_plausible_quantity, is_revenue_status
 from orderlens.operators.aggregates import customer_summary
 from orderlens.operators.dedup import distinct_rows
 from orderlens.operators.filters import revenue_orders
-from orderlens.operators.joins import surviving_lines
+from orderlens.operators.joins import join_catalogue, surviving_lines
 from orderlens.schemas import CANCELLED, MAX_PLAUSIBLE_QUANTITY, MONEY
 
 
@@ -84,9 +84,7 @@ def revenue_reconciliation(customers: DataFrame, products: DataFrame, orders: Da
     o = distinct_rows(orders, ["order_id", "customer_id", "status"]) \
         .where(is_revenue_status("status")).select("order_id", "customer_id", F.lit(True).alias("_order_ok"))
     p = distinct_rows(products, ["product_id", "unit_price"]).withColumn("_product_ok", F.lit(True))
-    lines = (distinct_rows(items)
-             .join(o, "order_id", "left")
-             .join(p, "product_id", "left"))
+    lines = join_catalogue(distinct_rows(items).join(o, "order_id", "left"), p, items, "left")
     survives = (F.col("_order_ok").isNotNull() & F.col("_product_ok").isNotNull()
                 & is_plausible_quantity("quantity", max_quantity))
     per_customer = lines.groupBy("customer_id").agg(

@@ -47,6 +47,7 @@ LARGE_CATALOGUE = [
     "table_sink",
     "two_sink_consistent_load",
     "validation_report",
+    "revenue_reconciliation",
 ]
 
 
@@ -110,3 +111,12 @@ def test_a_query_spreads_best_sellers_of_a_large_catalogue(spark, edge_source, o
     monkeypatch.setattr(joins, "_dealt", lambda df, key, tasks: keys.append(key) or deal(df, key, tasks))
     getattr(q, name)(spark, edge_source)
     assert keys.count(["product_id", "slice"]) >= 2
+
+
+def test_reconciled_revenue_is_the_same_with_a_large_catalogue(spark, edge_source, monkeypatch):
+    expected, keys, deal = q.revenue_reconciliation(spark, edge_source).first(), [], joins._dealt
+    monkeypatch.setattr(joins, "CATALOGUE_BYTES", 0, raising=False)
+    monkeypatch.setattr(joins, "SLICE_LINES", 1, raising=False)
+    monkeypatch.setattr(joins, "_dealt", lambda df, key, tasks: keys.append(key) or deal(df, key, tasks))
+    assert q.revenue_reconciliation(spark, edge_source).first() == expected
+    assert keys.count(["product_id", "slice"]) == 4  # of the summary and of all lines
