@@ -49,6 +49,7 @@ LARGE_CATALOGUE = [
     "validation_report",
     "revenue_reconciliation",
     "summary_projection",
+    "top_category",
 ]
 
 
