@@ -50,6 +50,7 @@ LARGE_CATALOGUE = [
     "revenue_reconciliation",
     "summary_projection",
     "top_category",
+    "avg_order_value",
 ]
 
 
