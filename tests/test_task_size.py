@@ -52,6 +52,7 @@ LARGE_CATALOGUE = [
     "top_category",
     "avg_order_value",
     "customer_rfm_scores",
+    "stale_customers",
 ]
 
 
