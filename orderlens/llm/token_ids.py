@@ -63,7 +63,7 @@ class WordEncoder:
     PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
     SPELLING = {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*PRINTED}))}
 
-    def __init__(self, path: str, words: int = 1 << 20):
+    def __init__(self, path: str, words: int = 1 << 18):
         self.tokenizer = Tokenizer.from_file(path)
         self.bits = max(1, (2 * words - 1).bit_length())
         self.table = np.zeros(1 << self.bits, np.int32)

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-PIECE = 1 << 20  # bytes hashed at once
+PIECE = 1 << 18  # bytes hashed at once; their numbers take many times as much memory
 FACTOR = 0x9E3779B97F4A7C15  # odd, hence invertible modulo 2**64
 BYTE_CODES = np.random.default_rng(11).integers(1, 2**64, 256, dtype=np.uint64)
 BYTE_CODES[32] = 0

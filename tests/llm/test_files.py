@@ -34,6 +34,11 @@ def test_remembered_words_encode_like_whole_texts(texts):
     assert SMALL.encode(texts) == [direct(t) for t in texts]
 
 
+def test_an_encoder_reserves_little_memory():
+    arrays = [x for x in vars(WordEncoder(PATH)).values() if isinstance(x, np.ndarray)]
+    assert sum(x.nbytes for x in arrays) < 20 * 2**20
+
+
 def test_token_ids_round_trip(spark):
     rows = [(900 - i, " ".join(words(i, i % 90))) for i in range(200)] + [(5, None), (6, ""), (6, "again"), (None, "first"),
                                                                         (7, "long " * 50_000), (8, "<|endoftext|>")]
